@@ -9,9 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelkit.operators import aggregates as A
+from panelkit.operators import dedup as D
+from panelkit.operators import features as FE
+from panelkit.operators import places as PL
+from panelkit.operators import profile as P
+from panelkit.operators import sampling as S
+from panelkit.operators import timeseries as TS
+from panelkit.operators import updates as U
+from panelkit.operators import validation as V
 from panelkit.operators.cleaning import clean_panel as _clean
+from panelkit.operators.dedup import keyed_panel as keyed_panel_of
+from panelkit.plans import experiments as E
+from panelkit.plans import models as M
 from panelkit.plans import reports as R
-from panelkit.sources.tables import read_panel
+from panelkit.sources.tables import read_countries, read_panel, read_places, read_updates
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +97,238 @@ def highest_excess_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lowest_excess_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.lowest_excess_mortality(_clean_panel(spark, data_dir))
+
+
+# ---------------------------------------------------- duplicates and keys
+
+
+def _keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keyed_panel_of(read_panel(spark, data_dir))
+
+
+def keyed_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _keyed(spark, data_dir)
+
+
+def panel_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.exact_dedup(_raw(spark, data_dir))
+
+
+def panel_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.key_conflicts(_raw(spark, data_dir))
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = _clean_panel(spark, data_dir)
+    rest = [c for c in clean.columns if c not in ("location", "date")]
+    return clean.orderBy("location", "date", *rest).limit(20)
+
+
+def panel_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.validation_counts(_raw(spark, data_dir))
+
+
+# --------------------------------------------------------------- profile
+
+
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.table_shape(_raw(spark, data_dir))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.column_profile(_raw(spark, data_dir))
+
+
+def type_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.type_census(_raw(spark, data_dir))
+
+
+def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.describe_columns(_raw(spark, data_dir))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.null_counts(_raw(spark, data_dir))
+
+
+def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.distinct_values(_raw(spark, data_dir))
+
+
+def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.histogram(_raw(spark, data_dir))
+
+
+def pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.pair_density(_raw(spark, data_dir))
+
+
+def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_measure_quantiles(_clean_panel(spark, data_dir))
+
+
+def approx_distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_distinct_places(_raw(spark, data_dir))
+
+
+def country_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.country_monthly_totals(_keyed(spark, data_dir))
+
+
+# ----------------------------------------------------------- time series
+
+
+def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.lag_features(_keyed(spark, data_dir))
+
+
+def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.moving_average(_keyed(spark, data_dir))
+
+
+def days_since_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.days_since_start(_keyed(spark, data_dir)).select("location", "date", "days_since_start")
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.reporting_gaps(_keyed(spark, data_dir))
+
+
+# ------------------------------------------------ sampling and features
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.with_split(_keyed(spark, data_dir), 0.7, 42).select("location", "date", "u", "split")
+
+
+def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.sample_rows(_keyed(spark, data_dir), 0.1, 42).select("location", "date", "u")
+
+
+def category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.category_encoding(_keyed(spark, data_dir))
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.correlation_matrix(_keyed(spark, data_dir))
+
+
+def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.target_correlations(_keyed(spark, data_dir), "total_deaths")
+
+
+def select_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.select_correlated(FE.correlation_frame(_keyed(spark, data_dir)), "total_deaths", 0.4)
+
+
+def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    split = S.with_split(_keyed(spark, data_dir), 0.7, 42)
+    return M.regression_metrics(split, "new_cases", "new_cases_smoothed")
+
+
+# ------------------------------------------------------ correction feed
+
+
+def latest_indicator_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.latest_values(read_updates(spark, data_dir))
+
+
+def orphan_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.orphan_updates(read_updates(spark, data_dir), read_places(spark, data_dir))
+
+
+def update_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.lateness_report(read_updates(spark, data_dir))
+
+
+def panel_from_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    latest = U.latest_values(read_updates(spark, data_dir))
+    return U.wide_feed(latest, read_places(spark, data_dir))
+
+
+def apply_indicator_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    keyed, quarantine = D.keyed_with_quarantine(read_panel(spark, data_dir))
+    latest = U.latest_values(read_updates(spark, data_dir))
+    return U.apply_updates(keyed, quarantine, latest, read_places(spark, data_dir))
+
+
+def place_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PL.resolve_place_names(_raw(spark, data_dir), read_places(spark, data_dir))
+
+
+def panel_with_place_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PL.with_place_attributes(_raw(spark, data_dir), read_places(spark, data_dir), read_countries(spark, data_dir))
+
+
+# ----------------------------------------------------------- experiments
+
+
+def deaths_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.deaths_linear(_keyed(spark, data_dir)).metrics
+
+
+def deaths_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.deaths_tree(_keyed(spark, data_dir)).metrics
+
+
+def deaths_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.deaths_forest(_keyed(spark, data_dir)).metrics
+
+
+def deaths_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.deaths_ridge(_keyed(spark, data_dir)).metrics
+
+
+def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.coefficients(E.deaths_linear(_keyed(spark, data_dir)).fitted)
+
+
+def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.feature_importances(E.deaths_forest(_keyed(spark, data_dir)).fitted)
+
+
+def tree_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
+    exp = E.deaths_tree(_keyed(spark, data_dir))
+    return M.tree_leaves(exp.fitted, exp.train)
+
+
+def score_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.score_panel(E.deaths_linear(_keyed(spark, data_dir)))
+
+
+def next_day_cases_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelkit.plans.models import linear
+
+    return E.next_day_cases(_keyed(spark, data_dir), linear(), "next_day_cases_linear").metrics
+
+
+def next_day_cases_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelkit.plans.models import tree
+
+    return E.next_day_cases(_keyed(spark, data_dir), tree(), "next_day_cases_tree").metrics
+
+
+def smoothed_cases_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.smoothed_cases_forest(_keyed(spark, data_dir)).metrics
+
+
+def same_day_cases_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.same_day_cases_linear(_keyed(spark, data_dir)).metrics
+
+
+def same_day_cases_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.same_day_cases_tree(_keyed(spark, data_dir)).metrics
+
+
+def same_day_cases_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.same_day_cases_forest(_keyed(spark, data_dir)).metrics
+
+
+def same_day_cases_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.same_day_cases_boosted(_keyed(spark, data_dir))
+
+
+def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelkit.plans.models import linear
+
+    return E.prediction_sample(E.vaccinations(_keyed(spark, data_dir), linear(), "vaccinations_linear"))
