@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import unicodedata
 
-import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,7 @@ _SPACES = re.compile(r"\s+")
 
 
 def normal_name(text: str | None) -> str | None:
+    """The matching form of a name (the same rule the UDF applies)."""
     if text is None:
         return None
     t = unicodedata.normalize("NFC", text)
@@ -25,6 +26,20 @@ def normal_name(text: str | None) -> str | None:
     return t.casefold()
 
 
-@F.pandas_udf(T.StringType())
-def name_key(names: pd.Series) -> pd.Series:
-    return names.map(normal_name, na_action="ignore")
+def name_key(col) -> Column:
+    """Column of normal names. The UDF body uses only the standard library and
+    pandas, so Python workers need nothing of this package."""
+
+    def normalise(names):
+        import re
+        import unicodedata
+
+        spaces = re.compile(r"\s+")
+
+        def one(text):
+            return spaces.sub(" ", unicodedata.normalize("NFC", text).strip()).casefold()
+
+        return names.map(one, na_action="ignore")
+
+    udf = F.pandas_udf(normalise, T.StringType())
+    return udf(F.col(col) if isinstance(col, str) else col)

@@ -55,11 +55,13 @@ def run(
     metrics: Sequence[str] = ("rmse", "r2"),
     splits: Sequence[str] = TRAIN_TEST,
     keep_cached: bool = False,
+    category: str | None = None,
+    levels: Sequence[str] | None = None,
 ) -> Experiment:
     """Fit ``estimator`` on the frame's training rows and score every row."""
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fitted = M.fit(frame.where(F.col("split") == "train"), features, label, estimator)
+        fitted = M.fit(frame.where(F.col("split") == "train"), features, label, estimator, category, levels)
     finally:
         if not keep_cached:
             frame.unpersist()
@@ -80,7 +82,7 @@ def deaths_features(frame: DataFrame, label: str = "total_deaths", threshold: fl
     return [r.feature for r in chosen]
 
 
-def lagged_frame(keyed: DataFrame, fraction: float = 0.8, seed: int = 42) -> tuple[DataFrame, list[str]]:
+def lagged_frame(keyed: DataFrame, fraction: float = 0.8, seed: int = 42) -> tuple[DataFrame, list[str], list[str]]:
     """Previous-row values of every double column, the day count and location slots.
 
     Each location's first row (no previous row) is dropped; days_since_start
@@ -93,9 +95,12 @@ def lagged_frame(keyed: DataFrame, fraction: float = 0.8, seed: int = 42) -> tup
     lagged = days_since_start(lagged).withColumn("days_since_start", F.col("days_since_start").cast("double"))
     indexer = StringIndexer(inputCol="location", outputCol="location_index", stringOrderType="frequencyDesc")
     encoder = OneHotEncoder(inputCol="location_index", outputCol="location_encoded", dropLast=True)
-    indexed = indexer.fit(lagged).transform(lagged)
+    index_model = indexer.fit(lagged)
+    indexed = index_model.transform(lagged)
     encoded = encoder.fit(indexed).transform(indexed)
-    return with_split(encoded, fraction, seed), prev + ["days_since_start", "location_encoded"]
+    # Locations with a one-hot slot: all but the last in frequency order.
+    levels = list(index_model.labels)[:-1]
+    return with_split(encoded, fraction, seed), prev + ["days_since_start", "location_encoded"], levels
 
 
 def smoothed_frame(keyed: DataFrame, frame_rows=(-2, 0), fraction: float = 0.7, seed: int = 42):
@@ -193,8 +198,8 @@ def deaths_models(keyed: DataFrame, label: str = "total_deaths", threshold: floa
 
 
 def next_day_cases(keyed: DataFrame, estimator, name: str) -> Experiment:
-    frame, feats = lagged_frame(keyed)
-    return run(name, frame, feats, "new_cases", estimator)
+    frame, feats, levels = lagged_frame(keyed)
+    return run(name, frame, feats, "new_cases", estimator, category="location", levels=levels)
 
 
 def smoothed_cases_forest(keyed: DataFrame) -> Experiment:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
@@ -25,15 +26,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelkit.plans.least_squares import LeastSquaresModel, fit_least_squares
+
 SEED = 42
 
 
-def linear(reg: float = 0.0) -> LinearRegression:
+class ExactLeastSquares:
+    """Marker estimator: ordinary least squares fitted by distributed QR.
+
+    Used instead of MLlib's solver so that collinear features still give the
+    exact least-squares predictions (see ``panelkit.plans.least_squares``).
+    """
+
+
+def linear(reg: float = 0.0):
     """Least squares with intercept; ``reg > 0`` gives ridge (pure L2 penalty).
 
-    Spark standardises features and solves
-    ``(C + (reg / sd(y)) * diag(C)) b = cov(X, y)`` with population moments.
+    Plain least squares uses the exact QR fit. Ridge uses MLlib, which
+    standardises features and solves ``(C + (reg / sd(y)) * diag(C)) b = cov(X, y)``
+    with population moments; the penalty makes that system non-singular.
     """
+    if reg == 0.0:
+        return ExactLeastSquares()
     return LinearRegression(regParam=reg, elasticNetParam=0.0, maxIter=100)
 
 
@@ -54,25 +68,48 @@ def boosted(iterations: int = 20, max_depth: int = 5, max_bins: int = 255, seed:
 
 @dataclass
 class FittedModel:
-    """A fitted pipeline with its feature names and label."""
+    """A fitted model with its feature names and label.
 
-    pipeline: PipelineModel
+    ``pipeline`` is an MLlib ``PipelineModel`` or, for exact least squares, a
+    ``LeastSquaresModel``.
+    """
+
+    pipeline: object
     features: list[str]
     label: str
 
     @property
     def model(self):
+        if isinstance(self.pipeline, LeastSquaresModel):
+            return self.pipeline
         return self.pipeline.stages[-1]
 
     def score(self, df: DataFrame) -> DataFrame:
+        if isinstance(self.pipeline, LeastSquaresModel):
+            return self.pipeline.score(df)
         return self.pipeline.transform(df)
 
 
-def fit(train: DataFrame, features: Sequence[str], label: str, estimator) -> FittedModel:
-    """Assemble ``features`` into a vector and fit ``estimator`` on ``train``."""
+def fit(
+    train: DataFrame,
+    features: Sequence[str],
+    label: str,
+    estimator,
+    category: str | None = None,
+    levels: Sequence[str] | None = None,
+) -> FittedModel:
+    """Fit ``estimator`` on ``train``.
+
+    MLlib estimators get a ``VectorAssembler`` stage in a ``Pipeline``. For
+    exact least squares, ``category``/``levels`` give one-hot slots of a text
+    column directly (a vector feature of that encoding is then left out).
+    """
     features = list(features)
     if not features:
         raise ValueError("no features to fit on")
+    if isinstance(estimator, ExactLeastSquares):
+        dense = [f for f in features if not isinstance(train.schema[f].dataType, VectorUDT)]
+        return FittedModel(fit_least_squares(train, dense, label, category, levels), features, label)
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
     estimator = estimator.setFeaturesCol("features").setLabelCol(label).setPredictionCol("prediction")
     pipe = Pipeline(stages=[assembler, estimator])
@@ -115,8 +152,11 @@ def coefficients(fitted: FittedModel) -> DataFrame:
     """(term, value): one row per feature plus 'intercept' of a linear model."""
     spark = _spark()
     lm = fitted.model
-    rows = [(name, float(v)) for name, v in zip(fitted.features, lm.coefficients.toArray())]
-    rows.append(("intercept", float(lm.intercept)))
+    if isinstance(lm, LeastSquaresModel):
+        rows = [(name, float(v)) for name, v in lm.terms()]
+    else:
+        rows = [(name, float(v)) for name, v in zip(fitted.features, lm.coefficients.toArray())]
+        rows.append(("intercept", float(lm.intercept)))
     schema = T.StructType([T.StructField("term", T.StringType(), False), T.StructField("value", T.DoubleType(), True)])
     return spark.createDataFrame(rows, schema)
 

@@ -23,7 +23,11 @@ from panelkit.operators.dedup import keyed_panel as keyed_panel_of
 from panelkit.plans import experiments as E
 from panelkit.plans import models as M
 from panelkit.plans import reports as R
+from panelkit.plans import jobs as J
+from panelkit.session import work_path
+from panelkit.sources import panel_files as PF
 from panelkit.sources.tables import read_countries, read_panel, read_places, read_updates
+from panelkit.streaming import jobs as ST
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,3 +336,89 @@ def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelkit.plans.models import linear
 
     return E.prediction_sample(E.vaccinations(_keyed(spark, data_dir), linear(), "vaccinations_linear"))
+
+
+# ----------------------------------------------- files, tables and jobs
+#
+# These queries write tables. Their output folders live under the shared
+# folder named by ``spark.checkpoint.dir`` (a fresh folder per call).
+
+
+def panel_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PF.load_panel_files(spark, data_dir, fmt="parquet", name_filter="daily_panel.parquet").loaded
+
+
+def clean_panel_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.write_clean_panel(read_panel(spark, data_dir), work_path(spark, "clean_panel"))
+
+
+def incremental_panel_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = work_path(spark, "raw_panel")
+    ST.append_panel_files(spark, data_dir, f"{base}/table", f"{base}/checkpoint", name_filter="daily_panel.parquet")
+    return ST.read_appended(spark, f"{base}/table")
+
+
+def streaming_monthly_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = work_path(spark, "monthly_status")
+    ST.run_monthly_status(spark, data_dir, f"{base}/table", f"{base}/checkpoint", name_filter="daily_panel.parquet")
+    cols = ["continent", "year", "month", "total_tests", "total_cases", "total_vaccinations",
+            "avg_positive_rate", "avg_vaccinations_per_hundred", "test_positivity_status", "vaccination_status"]
+    return spark.read.parquet(f"{base}/table").select(*cols)
+
+
+def updates_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = work_path(spark, "latest_values")
+    ST.run_updates_upsert(spark, data_dir, f"{base}/table", f"{base}/checkpoint", name_filter="indicator_updates.parquet")
+    return ST.read_state_table(spark, f"{base}/table")
+
+
+def streaming_daily_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = work_path(spark, "daily_update_counts")
+    ST.run_daily_update_counts(spark, data_dir, f"{base}/table", f"{base}/checkpoint", name_filter="indicator_updates.parquet")
+    return ST.daily_update_counts(spark.read.parquet(f"{base}/table"))
+
+
+def late_update_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = work_path(spark, "late_update_totals")
+    ST.run_late_drop(spark, data_dir, f"{base}/table", f"{base}/checkpoint", name_filter="indicator_updates.parquet")
+    return spark.read.parquet(f"{base}/table").select("date", "n_messages", "sum_value")
+
+
+def preprocessing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.preprocessing(spark, data_dir, work_path(spark, "preprocessing"))
+
+
+def excess_mortality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.excess_mortality(spark, data_dir, work_path(spark, "excess_mortality"))
+
+
+def hospital_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.hospital_load(spark, data_dir, work_path(spark, "hospital_load"))
+
+
+def reproduction_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.reproduction_rate(spark, data_dir, work_path(spark, "reproduction_rate"))
+
+
+def vaccination_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.vaccination_share(spark, data_dir, work_path(spark, "vaccination_share"))
+
+
+def vaccinations_linear_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.vaccinations_linear(spark, data_dir, work_path(spark, "vaccinations_linear"))
+
+
+def vaccinations_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.vaccinations_tree(spark, data_dir, work_path(spark, "vaccinations_tree"))
+
+
+def vaccinations_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.vaccinations_forest(spark, data_dir, work_path(spark, "vaccinations_forest"))
+
+
+def deaths_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.deaths_models(spark, data_dir, work_path(spark, "deaths_models"))
+
+
+def new_cases_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.new_cases_models(spark, data_dir, work_path(spark, "new_cases_models"))
