@@ -12,12 +12,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelkit.functions.expressions import safe_corr_from_moments
 from panelkit.operators.ranking import busiest_entities, dense_index
 from panelkit.operators.sampling import with_split
 from panelkit.operators.timeseries import days_since_start, double_columns
-from panelkit.schema import DEFAULT_SPEC, PanelSpec
+from panelkit.schema import DEFAULT_SPEC, DOUBLE_COLUMNS, PanelSpec
 
 
 def category_encoding(df: DataFrame, col: str = "location") -> DataFrame:
@@ -38,27 +39,87 @@ def category_encoding(df: DataFrame, col: str = "location") -> DataFrame:
     )
 
 
+def _standardized_gram(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(i, j, s, n) for i <= j: the sum over rows of z_i * z_j with z the
+    column standardised by its global mean and population deviation.
+
+    One aggregate gives the means and deviations; then every partition forms
+    its k x k cross-product matrix with NumPy (one BLAS call per Arrow batch)
+    and emits k(k+1)/2 partial sums, which a small aggregate adds up. The work
+    is one pass over the rows whatever the number of pairs, and centring
+    before multiplying keeps large cumulative counts from losing precision.
+    """
+    cols = list(cols)
+    k = len(cols)
+    stats = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
+        *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(cols)],
+    ).first()
+    n = int(stats["n"])
+    means = [float(stats[f"m{i}"]) if stats[f"m{i}"] is not None else 0.0 for i in range(k)]
+    sds = [float(stats[f"s{i}"]) if stats[f"s{i}"] else 0.0 for i in range(k)]
+    names = [f"_c{i}" for i in range(k)]
+    schema = T.StructType(
+        [T.StructField("i", T.IntegerType(), False), T.StructField("j", T.IntegerType(), False), T.StructField("s", T.DoubleType(), False)]
+    )
+
+    # Uses only NumPy and pandas, so Python workers need nothing of this package.
+    def partial_gram(batches):
+        import numpy as np
+        import pandas as pd
+
+        mu = np.asarray(means)
+        sd = np.asarray(sds)
+        scale = np.where(sd > 0, sd, 1.0)
+        g = np.zeros((k, k))
+        for pdf in batches:
+            z = (pdf[names].to_numpy(dtype=float) - mu) / scale
+            g += z.T @ z
+        iu, ju = np.triu_indices(k)
+        yield pd.DataFrame({"i": iu.astype("int32"), "j": ju.astype("int32"), "s": g[iu, ju]})
+
+    sel = df.select(*[F.col(c).cast("double").alias(a) for c, a in zip(cols, names)])
+    gram = sel.mapInPandas(partial_gram, schema).groupBy("i", "j").agg(F.sum("s").alias("s"))
+    sd_arr = F.array(*[F.lit(v) for v in sds])
+    return gram.withColumns(
+        {
+            "n": F.lit(n),
+            "sd_i": F.element_at(sd_arr, F.col("i") + 1),
+            "sd_j": F.element_at(sd_arr, F.col("j") + 1),
+        }
+    )
+
+
+def _gram_corr():
+    r = F.try_divide(F.col("s"), F.col("n").cast("double"))
+    clipped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    ok = (F.col("sd_i") > 0) & (F.col("sd_j") > 0)
+    return F.when(ok & (F.col("i") == F.col("j")), F.lit(1.0)).when(ok, clipped)
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, diagonal included.
 
     NULL where either column is constant; symmetric by construction.
     """
     cols = list(cols) if cols is not None else double_columns(df)
-    aggs = [F.stddev_pop(c).alias(f"sd{i}") for i, c in enumerate(cols)]
-    for i in range(len(cols)):
-        for j in range(i + 1, len(cols)):
-            aggs.append(F.covar_pop(cols[i], cols[j]).alias(f"cv{i}_{j}"))
-    stats = df.agg(*aggs)
-    cells = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if i == j:
-                r = F.when(F.col(f"sd{i}") > 0, F.lit(1.0))
-            else:
-                lo, hi = min(i, j), max(i, j)
-                r = safe_corr_from_moments(F.col(f"cv{lo}_{hi}"), F.col(f"sd{i}"), F.col(f"sd{j}"))
-            cells.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), r.cast("double").alias("corr")))
-    return stats.select(F.inline(F.array(*cells)))
+    gram = _standardized_gram(df, cols).withColumn("corr", _gram_corr())
+    name = F.array(*[F.lit(c) for c in cols])
+    pairs = gram.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("i").alias("a"), F.col("j").alias("b"), "corr"),
+                F.struct(F.col("j").alias("a"), F.col("i").alias("b"), "corr"),
+            )
+        ).alias("p")
+    ).select("p.*")
+    pairs = pairs.dropDuplicates(["a", "b"])
+    return pairs.select(
+        F.element_at(name, F.col("a") + 1).alias("feature_a"),
+        F.element_at(name, F.col("b") + 1).alias("feature_b"),
+        F.col("corr").cast("double").alias("corr"),
+    )
 
 
 def target_correlations(
@@ -101,7 +162,8 @@ def with_location_encoded(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, name: s
 def correlated_candidates(df: DataFrame, label: str) -> list[str]:
     """Candidate features in order: double columns except the label, then
     days_since_start and location_encoded."""
-    return [c for c in double_columns(df) if c not in (label, "days_since_start", "location_encoded")] + [
+    panel = [c for c in DOUBLE_COLUMNS if c in df.columns]
+    return [c for c in panel if c != label] + [
         "days_since_start",
         "location_encoded",
     ]

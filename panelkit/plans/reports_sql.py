@@ -235,3 +235,16 @@ EXCESS_MORTALITY_SIDES = over_clean(
     "SELECT 'highest' AS side, * FROM (" + _EXCESS.format(dir="DESC") + ")\nUNION ALL\n"
     "SELECT 'lowest' AS side, * FROM (" + _EXCESS.format(dir="ASC") + ")"
 )
+
+# The clean panel with its year and month partition columns, as written.
+CLEAN_PANEL_WRITE = over_clean(
+    "SELECT *, CAST(year(date) AS INT) AS year, CAST(month(date) AS INT) AS month FROM clean"
+)
+
+# NULLs per column before cleaning and after (none remain after).
+NULL_AUDIT = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count_if({c} IS NULL) AS n_null_raw, 0::BIGINT AS n_null_clean FROM daily_panel"
+    for c in ["iso_code", "continent", "location", "date"] + _HEAD + ["tests_units"] + _TAIL
+)
+
+RAW_PANEL = "SELECT * FROM daily_panel"
