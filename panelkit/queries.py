@@ -381,7 +381,7 @@ def streaming_daily_update_counts(spark: SparkSession, data_dir: str) -> DataFra
 def late_update_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_path(spark, "late_update_totals")
     ST.run_late_drop(spark, data_dir, f"{base}/table", f"{base}/checkpoint", name_filter="indicator_updates.parquet")
-    return spark.read.parquet(f"{base}/table").select("date", "n_messages", "sum_value")
+    return ST.late_drop_totals(spark, f"{base}/table")
 
 
 def preprocessing_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from panelkit.operators.cleaning import clean_panel
 from panelkit.operators.updates import known_indicators, normalize_indicator
 from panelkit.plans.reports import _testing_vaccination_aggs, add_status_bands
 from panelkit.schema import PANEL_SCHEMA, UPDATES_SCHEMA
-from panelkit.sources.sinks import upsert_partitioned, with_year_month
+from panelkit.sources.sinks import read_if_exists, upsert_partitioned, with_year_month, write_partitioned
 
 
 def file_stream(
@@ -198,34 +198,57 @@ def daily_update_counts(per_place: DataFrame) -> DataFrame:
     )
 
 
-def late_drop_stream(stream: DataFrame, lateness: str = "30 days") -> DataFrame:
-    """Daily totals of corrections that drop messages too far behind the newest day.
-
-    The watermark trails the latest panel day seen by ``lateness``; messages
-    for days older than that are discarded and the state of closed days is
-    released, so the state stays bounded on an endless feed.
-    """
-    msgs = stream.withColumn("_day", F.col("date").cast("timestamp")).withWatermark("_day", lateness)
-    return msgs.groupBy("_day").agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.sum("value").alias("sum_value"),
-    ).select(F.col("_day").cast("date").alias("date"), "n_messages", "sum_value")
-
-
 def run_late_drop(
     spark: SparkSession,
     source: str,
     table_path: str,
     checkpoint: str,
     name_filter: str | None = None,
-    lateness: str = "30 days",
+    lateness_days: int = 30,
     max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    totals = late_drop_stream(file_stream(spark, source, UPDATES_SCHEMA, name_filter, max_files=max_files), lateness)
+    """Daily totals of corrections, discarding messages too far behind the newest day.
+
+    A message is dropped when its panel day is more than ``lateness_days``
+    before the newest day seen in earlier micro-batches. Spark's event-time
+    watermark does not promise to drop late rows, so the rule is explicit:
+    each batch records the newest day seen so far in a small table keyed by
+    batch id, and writes its per-day contribution under its own batch id.
+    Replaying a batch after a failure reads the same earlier rows and
+    overwrites its own partition, so totals stay exactly-once.
+    """
+    stream = file_stream(spark, source, UPDATES_SCHEMA, name_filter, max_files=max_files)
+    newest_path, contrib_path = f"{table_path}/newest", f"{table_path}/contributions"
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        earlier = read_if_exists(session, newest_path)
+        newest = None
+        if earlier is not None:
+            newest = earlier.where(F.col("batch_id") < batch_id).agg(F.max("newest_day")).first()[0]
+        kept = batch
+        if newest is not None:
+            kept = batch.where(F.col("date") >= F.date_sub(F.lit(newest), lateness_days))
+        contrib = kept.groupBy("date").agg(
+            F.count(F.lit(1)).alias("n_messages"),
+            F.sum("value").alias("sum_value"),
+            F.count("value").alias("n_values"),
+        ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        write_partitioned(contrib, contrib_path, ["batch_id"])
+        seen = batch.agg(F.max("date").alias("d")).first()[0]
+        day = max(d for d in (newest, seen) if d is not None) if (newest or seen) else None
+        marker = session.createDataFrame([(batch_id, day)], "batch_id bigint, newest_day date")
+        write_partitioned(marker, newest_path, ["batch_id"])
+
+    writer = stream.writeStream.foreachBatch(add_batch)
+    return _start(writer, checkpoint, available_now)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitioned(with_year_month(batch), table_path, ["date"])
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
-    return _start(writer, checkpoint, available_now)
+def late_drop_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """Per-day totals of the messages kept by ``run_late_drop``."""
+    contrib = spark.read.parquet(f"{table_path}/contributions")
+    return contrib.groupBy("date").agg(
+        F.sum("n_messages").cast("bigint").alias("n_messages"),
+        F.when(F.sum("n_values") > 0, F.sum("sum_value")).alias("sum_value"),
+    )
