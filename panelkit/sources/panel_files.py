@@ -60,6 +60,8 @@ def load_panel_files(spark: SparkSession, path: str, fmt: str = "csv", name_filt
             .option("dateFormat", "yyyy-MM-dd")
             .option("nanValue", "NaN")
             .option("enforceSchema", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
         )
         if name_filter:
             reader = reader.option("pathGlobFilter", name_filter)
@@ -87,5 +89,7 @@ def write_panel_csv(df: DataFrame, path: str) -> None:
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
