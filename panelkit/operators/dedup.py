@@ -1,9 +1,12 @@
 """Duplicate handling: exact repeats, key conflicts and the keyed panel.
 
 The keyed panel is the input of every window, feature and model query. It is
-built with a single shuffle: the panel is hash-partitioned by (location,
-date), a distribution that satisfies both the whole-row DISTINCT and the
-per-key window that finds conflicting versions.
+built with a single shuffle: the panel is hash-partitioned by location, a
+distribution that satisfies the whole-row DISTINCT, the per-key window that
+finds conflicting versions, and every later per-location window (lags, moving
+averages, gaps), which then run without another exchange. A location's rows
+are a bounded group: the panel grows by adding places over a fixed span of
+days, so no partition holds more than a few thousand rows of one place.
 """
 
 from __future__ import annotations
@@ -50,7 +53,7 @@ def keyed_with_quarantine(raw: DataFrame, entity: str = "location", time: str =
     clean = clean_panel(raw)
     w = Window.partitionBy(entity, time)
     versions = (
-        clean.repartition(entity, time)
+        clean.repartition(entity)
         .dropDuplicates()
         .withColumn("_n_versions", F.count(F.lit(1)).over(w))
     )

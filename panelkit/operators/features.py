@@ -127,26 +127,39 @@ def target_correlations(
 ) -> DataFrame:
     """Correlation of each column with ``target``: (feature, position, corr).
 
-    ``position`` is the column's 1-based position in ``df`` unless a mapping
-    is given.
+    Rows are unpivoted into (feature, x, target) triples and grouped by
+    feature, so the aggregate stays three small statistics per group however
+    many candidate columns there are. ``position`` is the column's 1-based
+    position in ``df`` unless a mapping is given.
     """
     if cols is None:
         cols = [c for c in double_columns(df) if c != target]
+    cols = list(cols)
     if positions is None:
         positions = {c: i + 1 for i, c in enumerate(df.columns)}
-    aggs = [F.stddev_pop(target).alias("_sdt")]
-    for i, c in enumerate(cols):
-        aggs += [F.stddev_pop(c).alias(f"sd{i}"), F.covar_pop(c, target).alias(f"cv{i}")]
-    stats = df.agg(*aggs)
-    cells = [
-        F.struct(
-            F.lit(c).alias("feature"),
-            F.lit(positions[c]).cast("int").alias("position"),
-            safe_corr_from_moments(F.col(f"cv{i}"), F.col(f"sd{i}"), F.col("_sdt")).cast("double").alias("corr"),
+    triples = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("feature"),
+                        F.lit(positions[c]).cast("int").alias("position"),
+                        F.col(c).cast("double").alias("x"),
+                        F.col(target).cast("double").alias("y"),
+                    )
+                    for c in cols
+                ]
+            )
         )
-        for i, c in enumerate(cols)
-    ]
-    return stats.select(F.inline(F.array(*cells)))
+    )
+    stats = triples.groupBy("feature", "position").agg(
+        F.covar_pop("x", "y").alias("_cv"), F.stddev_pop("x").alias("_sx"), F.stddev_pop("y").alias("_sy")
+    )
+    return stats.select(
+        "feature",
+        "position",
+        safe_corr_from_moments(F.col("_cv"), F.col("_sx"), F.col("_sy")).cast("double").alias("corr"),
+    )
 
 
 def with_location_encoded(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, name: str = "location_encoded") -> DataFrame:

@@ -55,33 +55,23 @@ def type_census(df: DataFrame) -> DataFrame:
 def describe_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample stddev, min and max of every double column, typed.
 
-    NaN counts as a value and sorts above every number, so a column holding NaN
-    has NaN mean, stddev and max.
+    Rows are unpivoted into (column_name, value) pairs and grouped by column:
+    five small aggregates whatever the width of the table. NaN counts as a
+    value and sorts above every number, so a column holding NaN has NaN mean,
+    stddev and max.
     """
     if cols is None:
         cols = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [
-            F.count(c).alias(f"n{i}"),
-            F.avg(c).alias(f"m{i}"),
-            F.stddev_samp(c).alias(f"s{i}"),
-            F.min(c).alias(f"lo{i}"),
-            F.max(c).alias(f"hi{i}"),
-        ]
-    stats = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").cast("bigint").alias("count"),
-            F.col(f"m{i}").cast("double").alias("mean"),
-            F.col(f"s{i}").cast("double").alias("stddev"),
-            F.col(f"lo{i}").cast("double").alias("min"),
-            F.col(f"hi{i}").cast("double").alias("max"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    return _long(stats, structs)
+    values = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols]))
+    )
+    return values.groupBy("column_name").agg(
+        F.count("v").alias("count"),
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("stddev"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+    )
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -171,26 +161,64 @@ def pair_density(df: DataFrame, cols: Sequence[str] = SCATTER_COLUMNS, bins: int
     """Two-dimensional bin counts for every column pair (x before y).
 
     The data of a scatter matrix, computed over every row instead of a driver
-    sample. Each row yields one cell per pair where both values are present;
-    partial aggregation collapses them to at most pairs * bins^2 keys per task.
+    sample. The column ranges come from one aggregate; then every partition
+    bins its rows and counts the cells of all pairs with NumPy, emitting at
+    most pairs * bins^2 partial counts, which a small aggregate adds up. Work
+    is one pass over the rows; nothing is exploded per row.
     """
     cols = list(cols)
-    ranges = column_ranges(df, cols)
-    binned = df.select(*cols).crossJoin(F.broadcast(ranges)).select(
-        *[_bin(c, i, bins).alias(f"b{i}") for i, c in enumerate(cols)]
+    k = len(cols)
+    r = column_ranges(df, cols).first()
+    lows = [r[f"_min{i}"] for i in range(k)]
+    highs = [r[f"_max{i}"] for i in range(k)]
+    names = [f"_c{i}" for i in range(k)]
+    schema = T.StructType(
+        [
+            T.StructField("p", T.IntegerType(), False),
+            T.StructField("cell", T.IntegerType(), False),
+            T.StructField("n", T.LongType(), False),
+        ]
     )
-    cells = []
-    for i in range(len(cols)):
-        for j in range(i + 1, len(cols)):
-            cells.append(
-                F.struct(
-                    F.lit(cols[i]).alias("col_x"),
-                    F.lit(cols[j]).alias("col_y"),
-                    F.col(f"b{i}").alias("bin_x"),
-                    F.col(f"b{j}").alias("bin_y"),
-                )
-            )
-    exploded = binned.select(F.inline(F.array(*cells))).where(
-        F.col("bin_x").isNotNull() & F.col("bin_y").isNotNull()
+
+    # Uses only NumPy and pandas, so Python workers need nothing of this package.
+    def count_cells(batches):
+        import numpy as np
+        import pandas as pd
+
+        square = bins * bins
+        pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
+        totals = np.zeros((len(pairs), square), dtype=np.int64)
+        for pdf in batches:
+            x = pdf[names].to_numpy(dtype=float)
+            b = np.zeros(x.shape, dtype=np.int64)
+            ok = ~np.isnan(x)
+            for c in range(k):
+                lo, hi = lows[c], highs[c]
+                if lo is None:
+                    ok[:, c] = False
+                    continue
+                if hi == lo:
+                    b[:, c] = 1
+                else:
+                    with np.errstate(invalid="ignore"):
+                        raw = np.floor((x[:, c] - lo) / (hi - lo) * bins) + 1
+                    b[:, c] = np.where(ok[:, c], np.minimum(raw, bins), 0).astype(np.int64)
+            for p, (i, j) in enumerate(pairs):
+                both = ok[:, i] & ok[:, j]
+                code = (b[both, i] - 1) * bins + (b[both, j] - 1)
+                totals[p] += np.bincount(code, minlength=square)
+        pp, cc = np.nonzero(totals)
+        yield pd.DataFrame({"p": pp.astype("int32"), "cell": cc.astype("int32"), "n": totals[pp, cc]})
+
+    sel = df.select(*[F.col(c).cast("double").alias(a) for c, a in zip(cols, names)])
+    counts = sel.mapInPandas(count_cells, schema).groupBy("p", "cell").agg(F.sum("n").alias("n"))
+    pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
+    xs = F.array(*[F.lit(cols[i]) for i, _ in pairs])
+    ys = F.array(*[F.lit(cols[j]) for _, j in pairs])
+    return counts.select(
+        F.element_at(xs, F.col("p") + 1).alias("col_x"),
+        F.element_at(ys, F.col("p") + 1).alias("col_y"),
+        ((F.col("cell") / bins).cast("int") + 1).alias("bin_x"),
+        (F.col("cell") % bins + 1).cast("int").alias("bin_y"),
+        F.col("n").cast("bigint").alias("n"),
     )
-    return exploded.groupBy("col_x", "col_y", "bin_x", "bin_y").agg(F.count(F.lit(1)).alias("n"))

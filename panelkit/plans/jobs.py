@@ -4,9 +4,7 @@ A job reads the raw panel with the declared schema, cleans it, writes its
 side outputs as Parquet tables under the output folder and returns its main
 result. Run from the command line:
 
-    spark-submit -m panelkit.plans.jobs preprocessing --input DIR --output DIR
-
-(or ``python -m panelkit.plans.jobs ...`` with a local Spark).
+    python -m panelkit.plans.jobs preprocessing --input DIR --output DIR
 """
 
 from __future__ import annotations
@@ -156,7 +154,42 @@ def new_cases_models(spark: SparkSession, input_dir: str, output_dir: str) -> Da
     return spark.read.parquet(_out(output_dir, "metrics"))
 
 
+def apply_feed(spark: SparkSession, input_dir: str, table_path: str) -> DataFrame:
+    """Merge the latest correction-feed values into the keyed panel table in place.
+
+    The table (partitioned by year and month) is created from the keyed panel
+    when missing. Only the (location, date) rows the feed updates or inserts
+    are upserted, rewriting just the month partitions they fall in; orphan
+    messages are written beside the table. Rerunning with the same feed
+    leaves the table unchanged. Returns the table read back.
+    """
+    from panelkit.operators.updates import apply_updates, latest_values, orphan_updates
+    from panelkit.schema import PANEL_COLUMNS
+    from panelkit.sources.sinks import read_if_exists, upsert_partitioned
+    from panelkit.sources.tables import read_places, read_updates
+
+    raw = read_panel(spark, input_dir)
+    keyed, quarantine = D.keyed_with_quarantine(raw)
+    panel_table = f"{table_path.rstrip('/')}/panel"
+    if read_if_exists(spark, panel_table) is None:
+        write_partitioned(with_year_month(keyed), panel_table)
+    updates, places = read_updates(spark, input_dir), read_places(spark, input_dir)
+    latest = latest_values(updates)
+    # Keys the feed touches (outside quarantine); their current rows are
+    # re-read from the table, so a rerun starts from the values in place.
+    touched = apply_updates(keyed.limit(0), quarantine, latest, places).select("location", "date")
+    current = spark.read.parquet(panel_table).select(*PANEL_COLUMNS)
+    changed = apply_updates(
+        current.join(touched, ["location", "date"], "left_semi"), quarantine, latest, places
+    )
+    upsert_partitioned(with_year_month(changed), panel_table, ["location", "date"])
+    orphan_updates(updates, places).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/orphan_updates")
+    quarantine.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/quarantine")
+    return spark.read.parquet(panel_table).select(*PANEL_COLUMNS)
+
+
 JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
+    "apply_feed": apply_feed,
     "preprocessing": preprocessing,
     "excess_mortality": excess_mortality,
     "hospital_load": hospital_load,

@@ -251,9 +251,8 @@ def panel_from_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_indicator_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    keyed, quarantine = D.keyed_with_quarantine(read_panel(spark, data_dir))
-    latest = U.latest_values(read_updates(spark, data_dir))
-    return U.apply_updates(keyed, quarantine, latest, read_places(spark, data_dir))
+    """The keyed panel table after merging the feed into it in place."""
+    return J.apply_feed(spark, data_dir, work_path(spark, "keyed_panel_table"))
 
 
 def place_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

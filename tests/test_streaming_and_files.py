@@ -151,3 +151,21 @@ def test_parquet_load_equals_the_table(spark, fmt):
     loaded = load_panel_files(spark, SMALL, fmt=fmt, name_filter="daily_panel.parquet")
     assert loaded.quarantine.count() == 0
     assert loaded.loaded.count() == read_panel(spark, SMALL).count()
+
+
+def test_feed_merge_in_place_is_idempotent(spark, scratch):
+    from panelkit.operators.dedup import keyed_with_quarantine
+    from panelkit.operators.updates import apply_updates
+    from panelkit.plans.jobs import apply_feed
+    from panelkit.sources.tables import read_places
+
+    folder = data_dir("odd")
+    first = norm_rows(apply_feed(spark, folder, f"{scratch}/t").collect())
+    second = norm_rows(apply_feed(spark, folder, f"{scratch}/t").collect())
+    assert first == second
+    keyed, quarantine = keyed_with_quarantine(read_panel(spark, folder))
+    updates = read_updates(spark, folder)
+    want = apply_updates(keyed, quarantine, latest_values(updates), read_places(spark, folder))
+    assert first == norm_rows(want.collect())
+    keys = [(r[2], r[3]) for r in first]
+    assert len(keys) == len(set(keys))
