@@ -89,3 +89,30 @@ def reporting_gaps(df: DataFrame, min_gap: int = 2, spec: PanelSpec = DEFAULT_SP
         .where(F.col("gap_days") >= min_gap)
         .select(spec.entity, "prev_date", spec.time, "gap_days")
     )
+
+
+def series_completeness(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per location: first and last day, rows, days spanned, share of spanned
+    days that have a row, and the longest gap between consecutive rows.
+
+    The lag runs on the panel's location partitioning and the summary is one
+    partial + final aggregate per location.
+    """
+    prev = F.lag(spec.time).over(_series(spec))
+    steps = df.select(spec.entity, spec.time, F.datediff(F.col(spec.time), prev).alias("_step"))
+    out = steps.groupBy(spec.entity).agg(
+        F.min(spec.time).alias("first_date"),
+        F.max(spec.time).alias("last_date"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.max("_step").cast("int").alias("longest_gap_days"),
+    )
+    span = (F.datediff(F.col("last_date"), F.col("first_date")) + 1).cast("int")
+    return out.select(
+        spec.entity,
+        "first_date",
+        "last_date",
+        "n_rows",
+        span.alias("span_days"),
+        (F.col("n_rows") / span).alias("completeness"),
+        "longest_gap_days",
+    )

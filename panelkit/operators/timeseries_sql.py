@@ -33,3 +33,12 @@ SELECT location, prev_date, date, gap_days FROM (
          CAST(date - lag(date) {_W} AS INTEGER) AS gap_days
   FROM keyed) WHERE gap_days > 1
 """)
+
+SERIES_COMPLETENESS = over_keyed(f"""
+WITH s AS (SELECT location, date, CAST(date - lag(date) {_W} AS INTEGER) AS step FROM keyed)
+SELECT location, min(date) AS first_date, max(date) AS last_date, count(*) AS n_rows,
+       CAST(max(date) - min(date) + 1 AS INTEGER) AS span_days,
+       count(*) / (max(date) - min(date) + 1) AS completeness,
+       CAST(max(step) AS INTEGER) AS longest_gap_days
+FROM s GROUP BY location
+""")

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB) for the correction-feed operators in ``updates``."""
 
+from panelkit.operators.dedup_sql import over_keyed
 from panelkit.schema import DOUBLE_COLUMNS, FEED_INDICATORS
 
 _KNOWN = ", ".join(f"'{c}'" for c in DOUBLE_COLUMNS)
@@ -35,3 +36,17 @@ SELECT l.place_id, p.location, l.date,
 FROM latest l JOIN places p USING (place_id)
 GROUP BY l.place_id, p.location, l.date
 """
+
+
+FEED_COVERAGE = over_keyed("""
+WITH t AS (SELECT DISTINCT u.source, p.location, u.date
+           FROM indicator_updates u JOIN places p USING (place_id)
+           WHERE (p.location, u.date) IN (SELECT (location, date) FROM keyed)),
+c AS (SELECT source, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+             count(*) AS n_corrected_days FROM t GROUP BY ALL),
+m AS (SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+             count(*) AS n_panel_days FROM keyed GROUP BY ALL)
+SELECT c.source, c.year, c.month, m.n_panel_days, c.n_corrected_days,
+       c.n_corrected_days / m.n_panel_days AS coverage
+FROM c JOIN m USING (year, month)
+""")

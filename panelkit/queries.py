@@ -198,6 +198,14 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return TS.reporting_gaps(_keyed(spark, data_dir))
 
 
+def series_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TS.series_completeness(_keyed(spark, data_dir))
+
+
+def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.feed_coverage(_keyed(spark, data_dir), read_updates(spark, data_dir), read_places(spark, data_dir))
+
+
 # ------------------------------------------------ sampling and features
 
 

@@ -53,6 +53,8 @@ PAIRS = {
     "moving_average": (q.moving_average, tq.MOVING_AVERAGE),
     "days_since_start": (q.days_since_start, tq.DAYS_SINCE_START),
     "reporting_gaps": (q.reporting_gaps, tq.REPORTING_GAPS),
+    "series_completeness": (q.series_completeness, tq.SERIES_COMPLETENESS),
+    "feed_coverage": (q.feed_coverage, uq.FEED_COVERAGE),
     "train_test_split": (q.train_test_split, sq.TRAIN_TEST_SPLIT),
     "sample_rows": (q.sample_rows, sq.SAMPLE_ROWS),
     "category_encoding": (q.category_encoding, fq.CATEGORY_ENCODING),
