@@ -1,9 +1,10 @@
 """Feature engineering and correlation statistics for the panel models.
 
-Correlations are computed with Spark's streaming co-moment aggregates
-(``covar_pop``, ``stddev_pop``) in a single pass, all pairs side by side, so
-the cost is one scan whatever the number of columns, and the statistics are
-numerically stable for large cumulative counts.
+Correlations with one target use Spark's co-moment aggregates (``covar_pop``,
+``stddev_pop``) over rows unpivoted by feature; the all-pairs matrix is a
+standardized cross-product matrix summed from per-partition NumPy products.
+Both are one pass over the rows and centre values before multiplying, so large
+cumulative counts lose no precision.
 """
 
 from __future__ import annotations

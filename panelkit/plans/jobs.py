@@ -188,7 +188,39 @@ def apply_feed(spark: SparkSession, input_dir: str, table_path: str) -> DataFram
     return spark.read.parquet(panel_table).select(*PANEL_COLUMNS)
 
 
+def validation(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Count raw panel rows breaking each data-quality rule; write the report."""
+    from panelkit.operators.validation import validation_counts
+
+    _save(validation_counts(read_panel(spark, input_dir)), output_dir, "validation_report")
+    return spark.read.parquet(_out(output_dir, "validation_report"))
+
+
+def keyed(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Write the keyed panel (partitioned by year and month) and its quarantine of
+    location-days with conflicting versions."""
+    keyed_rows, quarantine = D.keyed_with_quarantine(read_panel(spark, input_dir))
+    write_partitioned(with_year_month(keyed_rows), _out(output_dir, "keyed_panel"))
+    _save(quarantine, output_dir, "quarantine")
+    return spark.read.parquet(_out(output_dir, "keyed_panel"))
+
+
+def load_files(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "csv") -> DataFrame:
+    """Load delivered panel files with the declared schema; write the loaded rows,
+    the quarantined lines with their reason, and the read/loaded/quarantined counts."""
+    from panelkit.sources.panel_files import load_panel_files
+
+    result = load_panel_files(spark, input_dir, fmt=fmt)
+    _save(result.loaded, output_dir, "loaded")
+    _save(result.quarantine, output_dir, "quarantine")
+    _save(result.report(), output_dir, "load_report")
+    return spark.read.parquet(_out(output_dir, "load_report"))
+
+
 JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
+    "validation": validation,
+    "keyed_panel": keyed,
+    "load_files": load_files,
     "apply_feed": apply_feed,
     "preprocessing": preprocessing,
     "excess_mortality": excess_mortality,

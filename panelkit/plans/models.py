@@ -13,7 +13,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import (
@@ -29,6 +29,9 @@ from pyspark.sql import types as T
 from panelkit.plans.least_squares import LeastSquaresModel, fit_least_squares
 
 SEED = 42
+# Histogram memory per tree-growing pass: more nodes are split per pass over
+# the data, which changes the schedule but not the fitted trees.
+TREE_MEMORY_MB = 1024
 
 
 class ExactLeastSquares:
@@ -52,18 +55,32 @@ def linear(reg: float = 0.0):
 
 
 def tree(max_depth: int = 5, max_bins: int = 32, seed: int = SEED) -> DecisionTreeRegressor:
-    return DecisionTreeRegressor(maxDepth=max_depth, maxBins=max_bins, seed=seed)
+    return DecisionTreeRegressor(maxDepth=max_depth, maxBins=max_bins, seed=seed, maxMemoryInMB=TREE_MEMORY_MB)
 
 
 def forest(trees: int = 20, max_depth: int = 5, max_bins: int = 32, seed: int = SEED) -> RandomForestRegressor:
     """Bootstrap rows, a third of the features per split, mean of the trees."""
     return RandomForestRegressor(
-        numTrees=trees, maxDepth=max_depth, maxBins=max_bins, seed=seed, featureSubsetStrategy="onethird", bootstrap=True
+        numTrees=trees,
+        maxDepth=max_depth,
+        maxBins=max_bins,
+        seed=seed,
+        featureSubsetStrategy="onethird",
+        bootstrap=True,
+        maxMemoryInMB=TREE_MEMORY_MB,
     )
 
 
 def boosted(iterations: int = 20, max_depth: int = 5, max_bins: int = 255, seed: int = SEED) -> GBTRegressor:
-    return GBTRegressor(maxIter=iterations, maxDepth=max_depth, maxBins=max_bins, stepSize=0.1, lossType="squared", seed=seed)
+    return GBTRegressor(
+        maxIter=iterations,
+        maxDepth=max_depth,
+        maxBins=max_bins,
+        stepSize=0.1,
+        lossType="squared",
+        seed=seed,
+        maxMemoryInMB=TREE_MEMORY_MB,
+    )
 
 
 @dataclass

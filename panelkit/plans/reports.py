@@ -19,7 +19,7 @@ from panelkit.functions.expressions import (
     percent_of,
     threshold_band,
 )
-from panelkit.operators.ranking import busiest_entities, sized_broadcast
+from panelkit.operators.ranking import busiest_entities
 from panelkit.schema import RISK_FACTORS
 
 POSITIVITY_CUTS = (0.05, 0.1)
@@ -127,7 +127,7 @@ def monthly_fatality_rate(clean: DataFrame) -> DataFrame:
     )
 
 
-def _testing_vaccination_aggs():
+def testing_vaccination_aggs():
     return [
         F.sum("total_tests").alias("total_tests"),
         F.sum("total_cases").alias("total_cases"),
@@ -154,7 +154,7 @@ def testing_vaccination_status(clean: DataFrame) -> DataFrame:
     The original builds two aggregates of the same table and joins them; here
     it is one aggregate, which scans once and shuffles once.
     """
-    grouped = clean.groupBy("continent", *_year_month()).agg(*_testing_vaccination_aggs())
+    grouped = clean.groupBy("continent", *_year_month()).agg(*testing_vaccination_aggs())
     return add_status_bands(grouped)
 
 
@@ -174,7 +174,7 @@ def entity_testing_vaccination(clean: DataFrame, entity: str | None = None, raw:
     smallest name in byte order).
     """
     rows = _entity_rows(clean, entity, raw)
-    grouped = rows.groupBy(*_year_month()).agg(*_testing_vaccination_aggs())
+    grouped = rows.groupBy(*_year_month()).agg(*testing_vaccination_aggs())
     return add_status_bands(grouped)
 
 

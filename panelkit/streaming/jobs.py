@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelkit.operators.cleaning import clean_panel
 from panelkit.operators.updates import known_indicators, normalize_indicator
-from panelkit.plans.reports import _testing_vaccination_aggs, add_status_bands
+from panelkit.plans.reports import testing_vaccination_aggs, add_status_bands
 from panelkit.schema import PANEL_SCHEMA, UPDATES_SCHEMA
 from panelkit.sources.sinks import read_if_exists, upsert_partitioned, with_year_month, write_partitioned
 
@@ -78,7 +78,7 @@ def monthly_status_stream(stream: DataFrame) -> DataFrame:
     """Streaming form of the monthly testing and vaccination status report."""
     grouped = clean_panel(stream).groupBy(
         "continent", F.year("date").cast("int").alias("year"), F.month("date").cast("int").alias("month")
-    ).agg(*_testing_vaccination_aggs())
+    ).agg(*testing_vaccination_aggs())
     return add_status_bands(grouped)
 
 
