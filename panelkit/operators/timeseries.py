@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelkit.operators.aggregates import attach_scalar
 from panelkit.schema import DEFAULT_SPEC, PanelSpec
 
 
@@ -72,9 +73,8 @@ def days_since_start(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, name: str =
     The minimum is a one-row aggregate joined back by broadcast, so it stays in
     the plan instead of making a round trip through the driver.
     """
-    start = df.agg(F.min(spec.time).alias("_start"))
     return (
-        df.crossJoin(F.broadcast(start))
+        attach_scalar(df, F.min(spec.time), "_start")
         .withColumn(name, F.datediff(F.col(spec.time), F.col("_start")).cast("int"))
         .drop("_start")
     )

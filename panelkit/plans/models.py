@@ -232,3 +232,30 @@ def _spark():
     from pyspark.sql import SparkSession
 
     return SparkSession.getActiveSession()
+
+
+def parameter_sweep(frame: DataFrame, features, label: str, make_estimator, values, split: str = "split") -> DataFrame:
+    """Fit one model per parameter value on the 'train' rows and score the 'test' rows.
+
+    ``make_estimator(value)`` builds the estimator for a value. Returns
+    (value, r2, is_best): the best test r2 wins, the first value on a tie. The
+    frame should be persisted by the caller, as every fit passes over it.
+    """
+    train = frame.where(F.col(split) == "train")
+    test = frame.where(F.col(split) == "test")
+    results = []
+    for value in values:
+        fitted = fit(train, features, label, make_estimator(value))
+        r2 = regression_metrics(fitted.score(test).withColumn(split, F.lit("test")), label).first().r2
+        results.append((value, r2))
+    scored = [r for _, r in results if r is not None]
+    best = max(scored) if scored else None
+    best_value = next((v for v, r in results if r is not None and r == best), None)
+    schema = T.StructType(
+        [
+            T.StructField("value", T.DoubleType(), False),
+            T.StructField("r2", T.DoubleType(), True),
+            T.StructField("is_best", T.BooleanType(), False),
+        ]
+    )
+    return _spark().createDataFrame([(float(v), r, v == best_value) for v, r in results], schema)

@@ -19,6 +19,15 @@ from panelkit.functions.expressions import (
     percent_of,
     threshold_band,
 )
+from panelkit.operators.aggregates import sum_null_as_zero
+from panelkit.operators.filters import (
+    exclude_value,
+    filter_entity,
+    filter_nonzero,
+    filter_not_null,
+    filter_period,
+    filter_snapshot,
+)
 from panelkit.operators.ranking import busiest_entities
 from panelkit.schema import RISK_FACTORS
 
@@ -85,9 +94,9 @@ def deaths_by_group_year(raw: DataFrame) -> DataFrame:
     ``deaths_by_group_year_last`` for a death count.
     """
     return (
-        raw.where(F.col("continent").isNotNull() & F.col("location").isNotNull())
+        filter_not_null(raw, ["continent", "location"])
         .groupBy("continent", F.year("date").alias("year"))
-        .agg(F.sum(F.coalesce(F.col("total_deaths"), F.lit(0.0))).alias("total_deaths"))
+        .agg(sum_null_as_zero("total_deaths").alias("total_deaths"))
     )
 
 
@@ -101,7 +110,7 @@ def deaths_by_group_year_last(raw: DataFrame) -> DataFrame:
     """
     valid = F.col("total_deaths").isNotNull() & ~F.isnan("total_deaths")
     per_location = (
-        raw.where(F.col("continent").isNotNull() & F.col("location").isNotNull())
+        filter_not_null(raw, ["continent", "location"])
         .groupBy("continent", F.year("date").alias("year"), "location")
         .agg(F.max(F.when(valid, F.struct("date", "total_deaths"))).alias("_last"))
     )
@@ -164,7 +173,7 @@ def _entity_rows(clean: DataFrame, entity, raw: DataFrame | None) -> DataFrame:
             raise ValueError("pass the raw panel to find the busiest location")
         top = busiest_entities(raw, 1)
         return clean.join(F.broadcast(top), "location", "left_semi")
-    return clean.where(F.col("location") == F.lit(entity))
+    return filter_entity(clean, entity)
 
 
 def entity_testing_vaccination(clean: DataFrame, entity: str | None = None, raw: DataFrame | None = None) -> DataFrame:
@@ -236,8 +245,7 @@ def reproduction_by_group(
 ) -> DataFrame:
     """Mean reproduction rate per continent over a period, cleaned zeros included."""
     return (
-        clean.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-        .where(F.col("continent") != F.lit(exclude))
+        exclude_value(filter_period(clean, start, end), "continent", exclude)
         .groupBy("continent")
         .agg(F.avg("reproduction_rate").alias("avg_reproduction_rate"))
     )
@@ -256,7 +264,7 @@ def vaccination_coverage(
     for every location. ``populations`` optionally maps a name to a population;
     by default the largest population on the entity's rows in the period is used.
     """
-    rows = clean.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    rows = filter_period(clean, start, end)
     if isinstance(entities, DataFrame):
         rows = rows.join(F.broadcast(entities.select("location")), "location", "left_semi")
     elif entities is not None:
@@ -289,15 +297,13 @@ def nonzero_mean(c: str):
 
 def risk_factor_means(clean: DataFrame, day: str = SNAPSHOT_DAY, factors: Sequence[str] = RISK_FACTORS) -> DataFrame:
     """Non-zero means of the static risk factors over all rows of one day."""
-    return clean.where(F.col("date") == F.lit(day).cast("date")).agg(
+    return filter_snapshot(clean, day).agg(
         *[nonzero_mean(c).alias(f"mean_{c}") for c in factors]
     )
 
 
 def _excess_mortality_rank(clean, day, k, ascending, measure, factors):
-    rows = clean.where(F.col("date") == F.lit(day).cast("date"))
-    for c in factors:
-        rows = rows.where(F.col(c) != 0)
+    rows = filter_nonzero(filter_snapshot(clean, day), factors)
     m = F.col(measure).asc() if ascending else F.col(measure).desc()
     order = [m, F.col("location").asc()] + [F.col(c).asc() for c in factors]
     # TakeOrderedAndProject keeps k rows per partition, so only k * partitions

@@ -141,3 +141,12 @@ def test_boosting_prefix_equals_a_shorter_fit(step_frame):
     errors = long.model.evaluateEachIteration(long.pipeline.stages[0].transform(test), "squared")
     mse = short.score(test).agg(F.avg((F.col("prediction") - F.col("label")) ** 2)).first()[0]
     assert errors[2] == pytest.approx(mse, rel=1e-9, abs=1e-12)
+
+
+def test_parameter_sweep_marks_one_best(step_frame):
+    frame = step_frame.cache()
+    out = M.parameter_sweep(frame, ["a", "b"], "label", lambda d: M.tree(max_depth=int(d)), [1, 2])
+    rows = {r.value: r for r in out.collect()}
+    assert sum(r.is_best for r in rows.values()) == 1
+    assert rows[1.0].is_best  # both fit the step exactly; the first wins the tie
+    frame.unpersist()
