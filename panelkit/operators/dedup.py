@@ -1,12 +1,14 @@
 """Duplicate handling: exact repeats, key conflicts and the keyed panel.
 
-The keyed panel is the input of every window, feature and model query. It is
-built with a single shuffle: the panel is hash-partitioned by location, a
-distribution that satisfies the whole-row DISTINCT, the per-key window that
-finds conflicting versions, and every later per-location window (lags, moving
-averages, gaps), which then run without another exchange. A location's rows
-are a bounded group: the panel grows by adding places over a fixed span of
-days, so no partition holds more than a few thousand rows of one place.
+The keyed panel is the input of every window, feature and model query.
+Exact copies are collapsed first with a DISTINCT, whose partial aggregation
+runs before the shuffle, so even a group of copies holding a large share of
+all rows reaches the exchange as one row per map task. The distinct rows are
+then hash-partitioned by location once: that distribution serves the per-key
+window that finds conflicting versions and every later per-location window
+(lags, moving averages, gaps) without another exchange. A location's distinct
+rows are a bounded group: the panel grows by adding places over a fixed span
+of days.
 """
 
 from __future__ import annotations
@@ -25,19 +27,15 @@ def exact_dedup(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def _versions(df: DataFrame, entity: str, time: str) -> DataFrame:
-    """Distinct rows with their repeat count, clustered by the panel key."""
-    return (
-        df.repartition(entity, time)
-        .groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("_n_copies"))
-    )
+def _versions(df: DataFrame) -> DataFrame:
+    """Distinct rows with their repeat count (copies collapse before the shuffle)."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n_copies"))
 
 
 def key_conflicts(df: DataFrame, entity: str = "location", time: str = "date") -> DataFrame:
     """Keys holding more than one distinct row: n_versions and n_rows (repeats included)."""
     return (
-        _versions(df, entity, time)
+        _versions(df)
         .groupBy(entity, time)
         .agg(F.count(F.lit(1)).alias("n_versions"), F.sum("_n_copies").alias("n_rows"))
         .where(F.col("n_versions") > 1)
@@ -52,11 +50,7 @@ def keyed_with_quarantine(raw: DataFrame, entity: str = "location", time: str =
     """
     clean = clean_panel(raw)
     w = Window.partitionBy(entity, time)
-    versions = (
-        clean.repartition(entity)
-        .dropDuplicates()
-        .withColumn("_n_versions", F.count(F.lit(1)).over(w))
-    )
+    versions = clean.dropDuplicates().repartition(entity).withColumn("_n_versions", F.count(F.lit(1)).over(w))
     keyed = versions.where(F.col("_n_versions") == 1).drop("_n_versions")
     quarantine = (
         versions.where(F.col("_n_versions") > 1)

@@ -46,18 +46,22 @@ def validation_counts(raw: DataFrame, entity: str = "location", time: str = "dat
         F.count_if(F.col("continent").isNull()).alias("missing_continent"),
         F.count_if(F.col("population").isNull()).alias("missing_population"),
     )
-    versions = raw.repartition(entity, time).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = versions.groupBy(entity, time).agg(F.count(F.lit(1)).alias("_versions"))
     dup_rules = per_key.agg(
         F.sum("_versions").alias("_distinct"),
         F.coalesce(F.sum(F.when(F.col("_versions") > 1, F.col("_versions"))), F.lit(0)).alias("key_conflict"),
     )
+    # The running maximum runs over distinct (location, day, total_cases)
+    # values carrying their row counts, so repeated rows collapse in partial
+    # aggregation before the per-location window and still count each time.
     day = F.unix_date(F.col(time))
-    w = Window.partitionBy(entity).orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(entity).orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
+    distinct_values = raw.groupBy(entity, day.alias("_day"), "total_cases").agg(F.count(F.lit(1)).alias("_rows"))
     earlier_max = F.max("total_cases").over(w)
-    cumulative = raw.select(entity, time, "total_cases").select(
-        F.coalesce(F.col("total_cases") < earlier_max, F.lit(False)).alias("_dec")
-    ).agg(F.count_if("_dec").alias("cumulative_decrease"))
+    cumulative = distinct_values.select(
+        "_rows", F.coalesce(F.col("total_cases") < earlier_max, F.lit(False)).alias("_dec")
+    ).agg(F.coalesce(F.sum(F.when(F.col("_dec"), F.col("_rows"))), F.lit(0)).alias("cumulative_decrease"))
     joined = row_rules.crossJoin(dup_rules).crossJoin(cumulative)
     counts = {
         "exact_repeat": F.col("_rows") - F.col("_distinct"),

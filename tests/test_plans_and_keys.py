@@ -49,7 +49,12 @@ def test_report_reads_only_its_columns_and_pushes_dates(spark):
 
 def test_keyed_windows_share_one_shuffle(spark):
     text = plan_text(q.lag_features(spark, SMALL))
-    assert nodes(text, "Exchange") == 1
+    # One exchange for the DISTINCT (after a map-side partial aggregate, so
+    # copies collapse before shuffling) and one by location shared by both windows.
+    assert nodes(text, "Exchange") == 2
+    order = [line.split(") ", 1)[-1] for line in text.splitlines() if line.startswith("(")]
+    assert order.index("HashAggregate") < order.index("Exchange")
+    assert nodes(text, "Window") == 2
 
 
 def test_split_does_not_depend_on_partitioning(spark):
