@@ -104,29 +104,22 @@ def wide_feed(latest: DataFrame, places: DataFrame, indicators: Sequence[str] =
     )
 
 
-def apply_updates(
-    keyed: DataFrame,
-    quarantine: DataFrame,
-    latest: DataFrame,
-    places: DataFrame,
-    indicators: Sequence[str] = DOUBLE_COLUMNS,
+def feed_rows(
+    latest: DataFrame, places: DataFrame, quarantine: DataFrame, indicators: Sequence[str] = DOUBLE_COLUMNS
 ) -> DataFrame:
-    """Merge the latest feed values into the keyed panel.
-
-    Existing (location, date) keys get the new values of their updated
-    indicators (a retraction sets 0.0, as cleaning would); keys the panel lacks
-    become new rows built from the place record with every other measure 0.0.
-    Quarantined keys are neither updated nor inserted, and unknown place_ids
-    are skipped. Derived columns are not recomputed. Applying the same feed
-    twice gives the same table.
-    """
+    """Latest feed values pivoted to one row per (location, date) of a known place,
+    with a flag per updated indicator; quarantined keys and orphans are left out."""
     place_cols = sized_broadcast(
         places.select("place_id", "location", F.col("iso_code").alias("_p_iso"), F.col("continent").alias("_p_cont"))
     )
     named = latest.join(place_cols, "place_id")
     wide = _pivot(named, ["location", "date", "_p_iso", "_p_cont"], indicators, with_flags=True)
     wide = wide.withColumnsRenamed({c: f"_new_{c}" for c in indicators})
-    wide = wide.join(quarantine.select("location", "date"), ["location", "date"], "left_anti")
+    return wide.join(quarantine.select("location", "date"), ["location", "date"], "left_anti")
+
+
+def merge_feed(keyed: DataFrame, wide: DataFrame, indicators: Sequence[str] = DOUBLE_COLUMNS) -> DataFrame:
+    """Full outer merge of panel rows with pivoted feed rows (see ``apply_updates``)."""
     merged = keyed.withColumn("_exists", F.lit(True)).join(wide, ["location", "date"], "full_outer")
     exists = F.col("_exists").isNotNull()
     out = []
@@ -149,34 +142,20 @@ def apply_updates(
     return merged.select(*out)
 
 
-def feed_coverage(keyed: DataFrame, updates: DataFrame, places: DataFrame) -> DataFrame:
-    """Share of each month's panel location-days that received at least one
-    correction, per sending system.
+def apply_updates(
+    keyed: DataFrame,
+    quarantine: DataFrame,
+    latest: DataFrame,
+    places: DataFrame,
+    indicators: Sequence[str] = DOUBLE_COLUMNS,
+) -> DataFrame:
+    """Merge the latest feed values into the keyed panel.
 
-    Messages are reduced to distinct (source, place_id, date) triples with
-    partial aggregation, mapped to locations through the (broadcast, size
-    checked) place table, matched to panel keys by a semi join, and counted
-    per (source, year, month) against the month's panel rows.
+    Existing (location, date) keys get the new values of their updated
+    indicators (a retraction sets 0.0, as cleaning would); keys the panel lacks
+    become new rows built from the place record with every other measure 0.0.
+    Quarantined keys are neither updated nor inserted, and unknown place_ids
+    are skipped. Derived columns are not recomputed. Applying the same feed
+    twice gives the same table.
     """
-    touched = updates.select("source", "place_id", "date").distinct()
-    named = touched.join(sized_broadcast(places.select("place_id", "location")), "place_id")
-    keys = keyed.select("location", "date")
-    corrected = (
-        named.join(keys, ["location", "date"], "left_semi")
-        .select("source", "location", "date")
-        .distinct()
-        .groupBy("source", F.year("date").alias("year"), F.month("date").alias("month"))
-        .agg(F.count(F.lit(1)).alias("n_corrected_days"))
-    )
-    month_rows = keys.groupBy(F.year("date").alias("year"), F.month("date").alias("month")).agg(
-        F.count(F.lit(1)).alias("n_panel_days")
-    )
-    # One row per calendar month of the fixed span: a bounded broadcast.
-    return corrected.join(F.broadcast(month_rows), ["year", "month"]).select(
-        "source",
-        "year",
-        "month",
-        "n_panel_days",
-        "n_corrected_days",
-        (F.col("n_corrected_days") / F.col("n_panel_days")).alias("coverage"),
-    )
+    return merge_feed(keyed, feed_rows(latest, places, quarantine, indicators), indicators)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def write_clean_panel(raw: DataFrame, table_path: str) -> DataFrame:
     Only the months present in the input are replaced, so reruns and runs
     after a crash part way leave no duplicate or partial partition.
     """
-    write_partitioned(with_year_month(clean_panel(raw)), table_path)
+    write_partitioned(with_year_month(clean_panel(raw)), table_path, order=("date", "location"))
     spark = raw.sparkSession
     back = spark.read.parquet(table_path)
     return back.select(*raw.columns, F.col("year").cast("int"), F.col("month").cast("int"))
@@ -115,9 +116,25 @@ def vaccinations_forest(spark: SparkSession, input_dir: str, output_dir: str) ->
     return _vaccinations(spark, input_dir, output_dir, M.forest(20, 5), "vaccinations_forest")
 
 
+def _persisted_keyed(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The keyed panel kept (memory, then disk) while a job fits several models on it.
+
+    Lost blocks are recomputed from the Parquet input, so a lost executor only
+    costs time.
+    """
+    return D.keyed_panel(read_panel(spark, input_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def deaths_models(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Linear, tree, forest and ridge models of deaths on one split, as one table."""
-    keyed = D.keyed_panel(read_panel(spark, input_dir))
+    keyed = _persisted_keyed(spark, input_dir)
+    try:
+        return _deaths_models(spark, keyed, output_dir)
+    finally:
+        keyed.unpersist()
+
+
+def _deaths_models(spark: SparkSession, keyed: DataFrame, output_dir: str) -> DataFrame:
     exps = E.deaths_models(keyed)
     _save(M.coefficients(exps["linear"].fitted), output_dir, "linear_coefficients")
     _save(M.coefficients(exps["ridge"].fitted), output_dir, "ridge_coefficients")
@@ -133,7 +150,14 @@ def deaths_models(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
 
 def new_cases_models(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """All new-case experiments in one table: (experiment, split, metric, value)."""
-    keyed = D.keyed_panel(read_panel(spark, input_dir))
+    keyed = _persisted_keyed(spark, input_dir)
+    try:
+        return _new_cases_models(spark, keyed, output_dir)
+    finally:
+        keyed.unpersist()
+
+
+def _new_cases_models(spark: SparkSession, keyed: DataFrame, output_dir: str) -> DataFrame:
     runs = {
         "next_day_cases_linear": E.next_day_cases(keyed, M.linear(), "next_day_cases_linear").metrics,
         "next_day_cases_tree": E.next_day_cases(keyed, M.tree(), "next_day_cases_tree").metrics,
@@ -163,7 +187,7 @@ def apply_feed(spark: SparkSession, input_dir: str, table_path: str) -> DataFram
     messages are written beside the table. Rerunning with the same feed
     leaves the table unchanged. Returns the table read back.
     """
-    from panelkit.operators.updates import apply_updates, latest_values, orphan_updates
+    from panelkit.operators.updates import feed_rows, latest_values, merge_feed, orphan_updates
     from panelkit.schema import PANEL_COLUMNS
     from panelkit.sources.sinks import read_if_exists, upsert_partitioned
     from panelkit.sources.tables import read_places, read_updates
@@ -172,17 +196,17 @@ def apply_feed(spark: SparkSession, input_dir: str, table_path: str) -> DataFram
     keyed, quarantine = D.keyed_with_quarantine(raw)
     panel_table = f"{table_path.rstrip('/')}/panel"
     if read_if_exists(spark, panel_table) is None:
-        write_partitioned(with_year_month(keyed), panel_table)
+        write_partitioned(with_year_month(keyed), panel_table, order=("date", "location"))
     updates, places = read_updates(spark, input_dir), read_places(spark, input_dir)
-    latest = latest_values(updates)
-    # Keys the feed touches (outside quarantine); their current rows are
-    # re-read from the table, so a rerun starts from the values in place.
-    touched = apply_updates(keyed.limit(0), quarantine, latest, places).select("location", "date")
-    current = spark.read.parquet(panel_table).select(*PANEL_COLUMNS)
-    changed = apply_updates(
-        current.join(touched, ["location", "date"], "left_semi"), quarantine, latest, places
-    )
-    upsert_partitioned(with_year_month(changed), panel_table, ["location", "date"])
+    wide = feed_rows(latest_values(updates), places, quarantine).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Only the keys the feed touches are merged; their current rows are
+        # re-read from the table, so a rerun starts from the values in place.
+        current = spark.read.parquet(panel_table).select(*PANEL_COLUMNS)
+        touched = current.join(wide.select("location", "date"), ["location", "date"], "left_semi")
+        upsert_partitioned(with_year_month(merge_feed(touched, wide)), panel_table, ["location", "date"])
+    finally:
+        wide.unpersist()
     orphan_updates(updates, places).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/orphan_updates")
     quarantine.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/quarantine")
     return spark.read.parquet(panel_table).select(*PANEL_COLUMNS)
@@ -200,7 +224,7 @@ def keyed(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write the keyed panel (partitioned by year and month) and its quarantine of
     location-days with conflicting versions."""
     keyed_rows, quarantine = D.keyed_with_quarantine(read_panel(spark, input_dir))
-    write_partitioned(with_year_month(keyed_rows), _out(output_dir, "keyed_panel"))
+    write_partitioned(with_year_month(keyed_rows), _out(output_dir, "keyed_panel"), order=("date", "location"))
     _save(quarantine, output_dir, "quarantine")
     return spark.read.parquet(_out(output_dir, "keyed_panel"))
 

@@ -21,8 +21,19 @@ def with_year_month(df: DataFrame, time: str = "date", names: tuple[str, str] =
     return df.withColumns({names[0]: F.year(time).cast("int"), names[1]: F.month(time).cast("int")})
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str] = ("year", "month")) -> None:
-    """Replace the partitions present in ``df`` under ``path``; keep all others."""
+def write_partitioned(
+    df: DataFrame, path: str, partition_cols: Sequence[str] = ("year", "month"), order: Sequence[str] = ()
+) -> None:
+    """Replace the partitions present in ``df`` under ``path``; keep all others.
+
+    With ``order`` (key columns), rows are first range-partitioned by the
+    partition columns and those keys: each task then covers a narrow slice of
+    months and writes one file per month it touches, instead of every task
+    writing a small file into every month. Range boundaries come from a sample,
+    so tasks stay balanced however large one month is.
+    """
+    if order:
+        df = df.repartitionByRange(*partition_cols, *order)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -67,4 +78,4 @@ def upsert_partitioned(
     else:
         merged = updates
     merged = merged.checkpoint(eager=True)
-    write_partitioned(merged, path, partition_cols)
+    write_partitioned(merged, path, partition_cols, order=keys)
