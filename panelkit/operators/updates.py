@@ -159,3 +159,36 @@ def apply_updates(
     twice gives the same table.
     """
     return merge_feed(keyed, feed_rows(latest, places, quarantine, indicators), indicators)
+
+
+def feed_coverage(keyed: DataFrame, updates: DataFrame, places: DataFrame) -> DataFrame:
+    """Share of each month's panel location-days that received at least one
+    correction, per sending system.
+
+    Messages are reduced to distinct (source, place_id, date) triples with
+    partial aggregation, mapped to locations through the (broadcast, size
+    checked) place table, matched to panel keys by a semi join, and counted
+    per (source, year, month) against the month's panel rows.
+    """
+    touched = updates.select("source", "place_id", "date").distinct()
+    named = touched.join(sized_broadcast(places.select("place_id", "location")), "place_id")
+    keys = keyed.select("location", "date")
+    corrected = (
+        named.join(keys, ["location", "date"], "left_semi")
+        .select("source", "location", "date")
+        .distinct()
+        .groupBy("source", F.year("date").alias("year"), F.month("date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n_corrected_days"))
+    )
+    month_rows = keys.groupBy(F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_panel_days")
+    )
+    # One row per calendar month of the fixed span: a bounded broadcast.
+    return corrected.join(F.broadcast(month_rows), ["year", "month"]).select(
+        "source",
+        "year",
+        "month",
+        "n_panel_days",
+        "n_corrected_days",
+        (F.col("n_corrected_days") / F.col("n_panel_days")).alias("coverage"),
+    )
