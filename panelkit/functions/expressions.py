@@ -40,7 +40,7 @@ def guarded_ratio(num, den) -> Column:
 def threshold_band(x, cuts: Sequence[float], labels: Sequence[str]) -> Column:
     """Band a value: ``x < cuts[0]`` gets labels[0], ..., anything else the last label.
 
-    A NULL falls through to the last label, as in the original reports.
+    A NULL falls through to the last label.
     """
     if len(labels) != len(cuts) + 1:
         raise ValueError("need one label more than cut points")

@@ -114,7 +114,8 @@ def same_day_frame(keyed: DataFrame, label: str = "new_cases", leak: bool = True
     """Every same-day double column as a feature.
 
     With ``leak=True`` the label and a copy of it are features, as in the
-    original analysis (a perfect fit); otherwise the label is left out.
+    established experiment (it shows the leak as a perfect fit); otherwise the
+    label is left out.
     """
     cols = double_columns(keyed)
     if leak:

@@ -2,8 +2,9 @@
 
 Each report is one declarative plan: filters on raw columns reach the Parquet
 scan, each report is a single partial + final hash aggregate, and sorting (if
-any) is left to the caller. Reports keep the original arithmetic, including
-summing cumulative columns over days; corrected forms are separate functions.
+any) is left to the caller. Reports keep their established arithmetic, including
+summing cumulative columns over days, so figures stay comparable from run to
+run; corrected forms are separate functions.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ POSITIVITY_LABELS = ("Low Positivity", "Medium Positivity", "High Positivity")
 VACCINATION_CUTS = (10.0, 30.0)
 VACCINATION_LABELS = ("Low Vaccination", "Medium Vaccination", "High Vaccination")
 
-# Default periods and day of the original analyses.
+# Default periods and snapshot day of the standard reports.
 SUMMER_PERIODS = (("2020-05-28", "2020-08-28"), ("2021-05-28", "2021-08-28"))
 REPRODUCTION_PERIOD = ("2020-07-03", "2022-08-05")
 VACCINATION_PERIOD = ("2021-01-05", "2024-01-05")
@@ -51,8 +52,8 @@ def yearly_peak(raw: DataFrame, k: int = 1) -> DataFrame:
     """Per year, the location(s) with the highest daily new cases per million.
 
     ``total_population_in_millions`` sums population over the group's daily rows
-    and divides by 1000, as the original report does; it is kept although it is
-    no population. Ties for the lead are all kept. With ``k == 1`` the leader is
+    and divides by 1000; the column keeps that established definition although
+    it is no population. Ties for the lead are all kept. With ``k == 1`` the leader is
     found by joining each group to its year's maximum, which avoids funnelling a
     whole year into one window task.
     """
@@ -90,7 +91,7 @@ def deaths_by_group_year(raw: DataFrame) -> DataFrame:
     """Sum of total_deaths per continent and year, NULL counted as 0.
 
     Rows without continent or location are left out. This adds cumulative
-    values over days, as the original report does; see
+    values over days (the established report); see
     ``deaths_by_group_year_last`` for a death count.
     """
     return (
@@ -160,8 +161,8 @@ def add_status_bands(df: DataFrame) -> DataFrame:
 def testing_vaccination_status(clean: DataFrame) -> DataFrame:
     """Monthly testing and vaccination sums and means per continent, with bands.
 
-    The original builds two aggregates of the same table and joins them; here
-    it is one aggregate, which scans once and shuffles once.
+    All measures come from one aggregate (not two aggregates joined on the
+    group keys), which scans once and shuffles once.
     """
     grouped = clean.groupBy("continent", *_year_month()).agg(*testing_vaccination_aggs())
     return add_status_bands(grouped)

@@ -38,8 +38,8 @@ class LoadResult:
 def _reason():
     missing = [F.when(F.col(c).isNull(), F.lit(f"missing {c}")) for c in REQUIRED]
     # The CSV parser only reports bad fields among the columns a plan reads, so
-    # the rule references a hash of every column: each plan (a count, a filter,
-    # a full select) then parses whole rows and quarantines the same rows.
+    # the rule reads every column: each plan (a count, a filter, a full
+    # select) then parses whole rows and quarantines the same rows.
     no_value = F.coalesce(*[F.col(c).cast("string") for c in PANEL_COLUMNS]).isNull()
     corrupt = F.when(F.col(CORRUPT).isNotNull() | no_value, F.lit("unparseable row"))
     return F.coalesce(corrupt, *missing)
