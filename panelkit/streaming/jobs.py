@@ -113,14 +113,17 @@ def run_monthly_status(
 def latest_values_stream(stream: DataFrame) -> DataFrame:
     """Streaming latest value per (place_id, date, indicator).
 
-    The state per key is the winning (received_at, update_id, value) and the
-    set of update_ids seen for the key (a handful per key), so redeliveries
-    and out-of-order arrivals leave the result unchanged.
+    Redelivered copies are dropped first by a streaming de-duplication on
+    update_id (its state is spread over executors by id); the aggregate then
+    keeps, per key, only the winning (received_at, update_id, value) and a
+    message count, so a key that receives many messages still holds constant
+    state and is pre-aggregated before the shuffle. Arrival order never
+    changes the winner.
     """
-    msgs = known_indicators(stream)
+    msgs = known_indicators(stream.dropDuplicates(["update_id"]))
     agg = msgs.groupBy("place_id", "date", "indicator").agg(
         F.max(F.struct("received_at", "update_id", "value")).alias("_w"),
-        F.collect_set("update_id").alias("_ids"),
+        F.count(F.lit(1)).alias("n_messages"),
     )
     return agg.select(
         "place_id",
@@ -129,7 +132,7 @@ def latest_values_stream(stream: DataFrame) -> DataFrame:
         F.col("_w.value").alias("value"),
         F.col("_w.received_at").alias("received_at"),
         F.col("_w.update_id").alias("update_id"),
-        F.size("_ids").cast("bigint").alias("n_messages"),
+        F.col("n_messages").cast("bigint").alias("n_messages"),
     )
 
 
