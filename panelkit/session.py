@@ -2,12 +2,15 @@
 
 Intermediate tables, streaming checkpoints and job outputs that have no
 caller-given location live under the folder the cluster names in
-``spark.checkpoint.dir``. It must be a shared file system (HDFS, object
-store, NFS); nothing is ever written to a machine-local temporary folder.
+``spark.checkpoint.dir``. On a cluster it must be a shared file system
+(HDFS, object store, NFS), and nothing is written to a machine-local folder;
+only a single-machine session without the setting falls back to a fresh
+temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,11 +36,15 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is unset: a cluster job must name its shared folder.
+    On a cluster it must be set: executors and the driver need one shared
+    folder. Only a single-machine session (a ``local`` master) without the
+    setting gets a fresh folder of its own in the temporary directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="run-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for "
