@@ -82,17 +82,20 @@ def deaths_features(frame: DataFrame, label: str = "total_deaths", threshold: fl
     return [r.feature for r in chosen]
 
 
-def lagged_frame(keyed: DataFrame, fraction: float = 0.8, seed: int = 42) -> tuple[DataFrame, list[str], list[str]]:
+def lagged_frame(keyed: DataFrame, fraction: float = 0.8, seed: int = 42):
     """Previous-row values of every double column, the day count and location slots.
 
     Each location's first row (no previous row) is dropped; days_since_start
-    and the one-hot location slots are computed on the remaining rows.
+    and the one-hot location slots are computed on the remaining rows. The
+    lagged rows are persisted (the indexer fit and the model fit both read
+    them); the persisted frame is returned last so the caller can free it.
     """
     cols = double_columns(keyed)
     lagged = lag_features(keyed, cols)
     prev = [f"{c}_prev_day" for c in cols]
     lagged = lagged.dropna(subset=prev)
     lagged = days_since_start(lagged).withColumn("days_since_start", F.col("days_since_start").cast("double"))
+    lagged = lagged.persist(StorageLevel.MEMORY_AND_DISK)
     indexer = StringIndexer(inputCol="location", outputCol="location_index", stringOrderType="frequencyDesc")
     encoder = OneHotEncoder(inputCol="location_index", outputCol="location_encoded", dropLast=True)
     index_model = indexer.fit(lagged)
@@ -100,7 +103,7 @@ def lagged_frame(keyed: DataFrame, fraction: float = 0.8, seed: int = 42) -> tup
     encoded = encoder.fit(indexed).transform(indexed)
     # Locations with a one-hot slot: all but the last in frequency order.
     levels = list(index_model.labels)[:-1]
-    return with_split(encoded, fraction, seed), prev + ["days_since_start", "location_encoded"], levels
+    return with_split(encoded, fraction, seed), prev + ["days_since_start", "location_encoded"], levels, lagged
 
 
 def smoothed_frame(keyed: DataFrame, frame_rows=(-2, 0), fraction: float = 0.7, seed: int = 42):
@@ -199,8 +202,11 @@ def deaths_models(keyed: DataFrame, label: str = "total_deaths", threshold: floa
 
 
 def next_day_cases(keyed: DataFrame, estimator, name: str) -> Experiment:
-    frame, feats, levels = lagged_frame(keyed)
-    return run(name, frame, feats, "new_cases", estimator, category="location", levels=levels)
+    frame, feats, levels, base = lagged_frame(keyed)
+    try:
+        return run(name, frame, feats, "new_cases", estimator, category="location", levels=levels)
+    finally:
+        base.unpersist()
 
 
 def smoothed_cases_forest(keyed: DataFrame) -> Experiment:
