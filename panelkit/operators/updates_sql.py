@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the correction-feed operators in ``updates``."""
 
 from panelkit.operators.dedup_sql import over_keyed
-from panelkit.schema import DOUBLE_COLUMNS, FEED_INDICATORS
+from panelkit.schema import DOUBLE_COLUMNS, FEED_INDICATORS, PANEL_COLUMNS
 
 _KNOWN = ", ".join(f"'{c}'" for c in DOUBLE_COLUMNS)
 
@@ -50,3 +50,44 @@ SELECT c.source, c.year, c.month, m.n_panel_days, c.n_corrected_days,
        c.n_corrected_days / m.n_panel_days AS coverage
 FROM c JOIN m USING (year, month)
 """)
+
+
+def _merge_column(c: str) -> str:
+    if c in ("location", "date"):
+        return f"coalesce(k.{c}, w.{c}) AS {c}"
+    if c == "iso_code":
+        return "CASE WHEN k.location IS NOT NULL THEN k.iso_code ELSE w.p_iso END AS iso_code"
+    if c == "continent":
+        return "CASE WHEN k.location IS NOT NULL THEN k.continent ELSE coalesce(w.p_cont, 'OWID') END AS continent"
+    if c == "tests_units":
+        return "CASE WHEN k.location IS NOT NULL THEN k.tests_units ELSE 'no_info' END AS tests_units"
+    new = f"CASE WHEN w.new_{c} IS NULL OR isnan(w.new_{c}) THEN 0.0 ELSE w.new_{c} END"
+    keep = f"CASE WHEN k.location IS NOT NULL THEN k.{c} ELSE 0.0 END"
+    return f"CASE WHEN w.has_{c} THEN {new} ELSE {keep} END AS {c}"
+
+
+# The keyed panel after merging the latest feed values: updated keys take the
+# new values (a retraction gives 0.0), missing keys are inserted from the
+# place record, quarantined keys and unknown places are left alone.
+APPLY_INDICATOR_UPDATES = over_keyed(
+    """
+WITH latest AS ({latest}),
+quarantined AS (SELECT DISTINCT location, date FROM counted WHERE _versions > 1),
+named AS (SELECT l.*, p.location, p.iso_code AS p_iso, p.continent AS p_cont
+          FROM latest l JOIN places p USING (place_id)),
+wide AS (
+  SELECT location, date, any_value(p_iso) AS p_iso, any_value(p_cont) AS p_cont, {pivots}
+  FROM named
+  WHERE (location, date) NOT IN (SELECT (location, date) FROM quarantined)
+  GROUP BY location, date)
+SELECT {columns}
+FROM keyed k FULL OUTER JOIN wide w ON k.location = w.location AND k.date = w.date
+""".format(
+        latest=LATEST_INDICATOR_VALUES,
+        pivots=", ".join(
+            f"bool_or(indicator = '{c}') AS has_{c}, max(CASE WHEN indicator = '{c}' THEN value END) AS new_{c}"
+            for c in DOUBLE_COLUMNS
+        ),
+        columns=", ".join(_merge_column(c) for c in PANEL_COLUMNS),
+    )
+)

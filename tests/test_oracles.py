@@ -66,6 +66,7 @@ PAIRS = {
     "orphan_updates": (q.orphan_updates, uq.ORPHAN_UPDATES),
     "update_lateness_report": (q.update_lateness_report, uq.UPDATE_LATENESS_REPORT),
     "panel_from_updates": (q.panel_from_updates, uq.PANEL_FROM_UPDATES),
+    "apply_indicator_updates": (q.apply_indicator_updates, uq.APPLY_INDICATOR_UPDATES),
     "place_name_resolution": (q.place_name_resolution, plq.PLACE_NAME_RESOLUTION),
     "panel_with_place_attributes": (q.panel_with_place_attributes, plq.PANEL_WITH_PLACE_ATTRIBUTES),
     "panel_file_load": (q.panel_file_load, rs.RAW_PANEL),
