@@ -91,3 +91,12 @@ FROM keyed k FULL OUTER JOIN wide w ON k.location = w.location AND k.date = w.da
         columns=", ".join(_merge_column(c) for c in PANEL_COLUMNS),
     )
 )
+
+# Per day and normalised indicator (unknown names kept): distinct messages,
+# distinct places, and the sum of values over distinct messages.
+STREAMING_DAILY_UPDATE_COUNTS = """
+WITH m AS (SELECT DISTINCT update_id, place_id, date, lower(trim(indicator)) AS indicator, value
+           FROM indicator_updates)
+SELECT date, indicator, count(*) AS n_messages, count(DISTINCT place_id) AS n_places, sum(value) AS sum_value
+FROM m GROUP BY date, indicator
+"""

@@ -74,6 +74,7 @@ PAIRS = {
     "incremental_panel_append": (q.incremental_panel_append, rs.RAW_PANEL),
     "streaming_monthly_status": (q.streaming_monthly_status, rs.TESTING_VACCINATION_STATUS),
     "updates_stream_upsert": (q.updates_stream_upsert, uq.LATEST_INDICATOR_VALUES),
+    "streaming_daily_update_counts": (q.streaming_daily_update_counts, uq.STREAMING_DAILY_UPDATE_COUNTS),
     "preprocessing_job": (q.preprocessing_job, rs.NULL_AUDIT),
     "excess_mortality_job": (q.excess_mortality_job, rs.EXCESS_MORTALITY_SIDES),
     "hospital_load_job": (q.hospital_load_job, rs.HOSPITAL_LOAD_BY_PERIOD),
