@@ -169,3 +169,14 @@ def test_feed_merge_in_place_is_idempotent(spark, scratch):
     assert first == norm_rows(want.collect())
     keys = [(r[2], r[3]) for r in first]
     assert len(keys) == len(set(keys))
+
+
+def test_job_command_line_writes_its_tables(spark, scratch):
+    from panelkit.plans.jobs import main
+
+    out = f"{scratch}/validation"
+    main(["validation", "--input", SMALL, "--output", out])
+    report = {r.rule: r.n_rows for r in spark.read.parquet(f"{out}/validation_report").collect()}
+    assert len(report) == 8 and report["missing_continent"] >= 0
+    main(["excess_mortality", "--input", SMALL, "--output", f"{scratch}/excess"])
+    assert spark.read.parquet(f"{scratch}/excess/risk_factor_means").count() == 1
