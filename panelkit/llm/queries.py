@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelkit.llm.mixing import mix_sources
+from panelkit.llm.near_duplicates import near_duplicate_groups
 from panelkit.llm.packing import pack_documents
 from panelkit.llm.quality_rules import apply_rules
+from panelkit.llm.repeated_passages import remove_repeated_passages
 from panelkit.llm.sharding import shard_documents
 
 
@@ -31,6 +34,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(_table(spark, data_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document and how many stand in passages of 35 words or more that recur.
+
+    ``kept_sha256`` is the digest of the words that stay, joined by single spaces.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
+    return remove_repeated_passages(docs, window=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256")
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document under a shingle similarity of 0.85 or more."""
+    return near_duplicate_groups(_table(spark, data_dir, "documents"), percent=85)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token pieces in sequences of at most 1024 tokens."""
     return pack_documents(_table(spark, data_dir, "documents"), vocabulary_path(), length=1024, end_id=2)
