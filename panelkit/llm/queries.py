@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.llm.licenses import find_licenses
 from panelkit.llm.mixing import mix_sources
 from panelkit.llm.near_duplicates import near_duplicate_groups
+from panelkit.llm.neighbours import nearest_neighbours
 from panelkit.llm.packing import pack_documents
 from panelkit.llm.quality_rules import apply_rules
 from panelkit.llm.repeated_passages import remove_repeated_passages
@@ -65,3 +67,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shard_documents(_table(spark, data_dir, "documents"), shards=8).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "cast(null AS int) AS grown_shard"
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors by cosine for every fiftieth vector, searched among all."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names or grants."""
+    return find_licenses(_table(spark, data_dir, "documents"))
