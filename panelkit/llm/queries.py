@@ -12,6 +12,8 @@ from panelkit.llm.mixing import mix_sources
 from panelkit.llm.near_duplicates import near_duplicate_groups
 from panelkit.llm.neighbours import nearest_neighbours
 from panelkit.llm.packing import pack_documents
+from panelkit.llm.page_text import extract_text
+from panelkit.llm.quality_classifier import classify_quality
 from panelkit.llm.quality_rules import apply_rules
 from panelkit.llm.repeated_passages import remove_repeated_passages
 from panelkit.llm.sharding import shard_documents
@@ -78,3 +80,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that every document names or grants."""
     return find_licenses(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article text of every web page."""
+    return extract_text(_table(spark, data_dir, "pages"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score and verdict of every document, learnt from the labelled ones."""
+    return classify_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
