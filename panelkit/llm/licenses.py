@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.words import word_bytes, words_of
+from panelkit.llm.words import small_batches, word_bytes, words_of
 
 #: Words are runs of digits, a-z (after lowering A-Z) and all characters beyond ASCII.
 LETTERS = word_bytes(bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]))
@@ -60,7 +60,7 @@ def token_counts(docs: DataFrame, tokens: np.ndarray) -> dict[int, int]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(tokens), np.int64)
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             h = words_of(batch.column(0), LETTERS, lower=True).hash
             at = np.minimum(np.searchsorted(tokens, h), len(tokens) - 1)
             total += np.bincount(at[tokens[at] == h], minlength=len(tokens))
@@ -113,7 +113,7 @@ def find_licenses(docs: DataFrame, threshold: float = 0.9, notices: dict[str, st
         return found
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             words = words_of(batch.column(1), LETTERS, lower=True)
             at = np.minimum(np.searchsorted(tokens, words.hash), len(tokens) - 1)
             token = np.where(tokens[at] == words.hash, at, -1)

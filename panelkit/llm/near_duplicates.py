@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.components import components
 from panelkit.llm.ranks import stored
-from panelkit.llm.words import mix, words_of
+from panelkit.llm.words import mix, small_batches, words_of
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 40, 8
@@ -70,7 +70,7 @@ def band_keys(values: np.ndarray) -> np.ndarray:
 
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         n, a, b, bands = [], [], [], []
         for s in shingle_sets(batch.column(1)):
             n.append(len(s))
@@ -88,7 +88,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, text, cluster, blocks) to shingle sets, once for every pair of blocks that the document is in."""
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         rows: list[list] = [[], [], [], [], []]
         ids, clusters, blocks = (batch.column(i).to_pylist() for i in (0, 2, 3))
         for doc_id, cluster, n, s in zip(ids, clusters, blocks, shingle_sets(batch.column(1))):

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.words import Words, word_bytes, words_of
+from panelkit.llm.words import small_batches, text_bytes, word_bytes, words_of
 
 TEXT_FEATURES, META_FEATURES = 1 << 16, 1 << 12
 _SYMBOLS = word_bytes(bytes(c for c in range(128) if chr(c) not in "#*$%&|<>!"))
@@ -38,14 +38,12 @@ class Examples:
 
 def text_examples(texts: pa.Array) -> Examples:
     """Hashed distinct words of each text, and shape features: shares of symbols, capitals and distinct words, each in steps."""
-    words: Words = words_of(texts)
-    lowered = words_of(texts, lower=True)
-    n = np.maximum(words.counts, 1)
-    edge = np.append(words.start, len(words.data))[words.first]
-    share = lambda table: np.diff(np.concatenate([[0], np.cumsum(table[words.data])])[edge]) / np.maximum(np.diff(edge), 1)
-    own_words = [np.unique(lowered.hash[a:b]) for a, b in zip(words.first, words.first[1:])]
+    data, offsets = text_bytes(texts)
+    words = words_of(texts, lower=True)
+    share = lambda table: np.diff(np.concatenate([[0], np.cumsum(table[data])])[offsets]) / np.maximum(np.diff(offsets), 1)
+    own_words = [np.unique(words.hash[a:b]) for a, b in zip(words.first, words.first[1:])]
     counts = np.array([len(x) for x in own_words], np.int64)
-    distinct = counts / n
+    distinct = counts / np.maximum(words.counts, 1)
     steps = [np.minimum(20 * x, 19).astype(np.int64) for x in (share(_SYMBOLS) * 2, share(_CAPITALS), distinct)]
     sizes = counts + 3 * 8  # the shape weighs as much as eight words each
     bounds = np.concatenate([[0], np.cumsum(sizes)])
@@ -176,7 +174,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, labelled: int = 8000, u
     described = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), metadata_features().alias("metadata"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             found = text_examples(batch.column(1))
             ids = [found.ids[a:b].astype(np.int32).tobytes() for a, b in zip(found.bounds, found.bounds[1:])]
             yield pa.record_batch([batch.column(0), batch.column(3), batch.column(2), pa.array(ids, pa.binary())], ["doc_id", "target", "metadata", "words"])
@@ -197,7 +195,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, labelled: int = 8000, u
     model = co_train(text, _metadata_examples(sample.column("metadata")), targets)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             chance = model.score(text_examples(batch.column(1)), _metadata_examples(batch.column(2)))
             yield pa.record_batch([batch.column(0), pa.array(chance), pa.array(chance >= least)], ["doc_id", "score", "kept"])
 

@@ -9,12 +9,16 @@ the batch or the process.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SEGMENT_BYTES = 1 << 20
+#: Text that is turned into arrays at a time.
+BATCH_BYTES = 4 << 20
 
 _random = np.random.RandomState(20240229)
 _BYTE_VALUE = _random.randint(0, 1 << 63, 256, dtype=np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -94,7 +98,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 _UP, _DOWN = _powers(_BASE, SEGMENT_BYTES + 1), _powers(_BASE_INVERSE, SEGMENT_BYTES + 1)
 
 
-def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, null ones empty, and their offsets."""
     texts = texts.fill_null("")
     _, offsets, data = texts.buffers()
@@ -104,6 +108,17 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about BATCH_BYTES of text in ``column``, so that arrays over them stay small."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        group = np.cumsum(sizes, dtype=np.int64) // BATCH_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(batch)]
+        for low, high in zip(cuts, cuts[1:]):
+            if low < high:
+                yield batch.slice(low, high - low)
+
+
 def _lowered(data: np.ndarray) -> np.ndarray:
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
@@ -120,7 +135,7 @@ def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 def words_of(texts: pa.Array, table: np.ndarray = SPACED, lower: bool = False) -> Words:
     """Words of all texts; ``lower`` first turns A-Z into a-z."""
-    data, offsets = _buffers(texts)
+    data, offsets = text_bytes(texts)
     if lower:
         data = _lowered(data)
     inside = table[data]
