@@ -85,8 +85,8 @@ def fit_logistic(examples: Examples, target: np.ndarray, size: int, steps: int =
         slope = np.bincount(examples.ids, np.repeat(error * examples.weight, sizes), size) - penalty * weights
         speed[:-1] += slope**2
         speed[-1] += error.sum() ** 2
-        weights += 0.5 * slope / np.sqrt(speed[:-1])
-        bias += 0.5 * error.sum() / np.sqrt(speed[-1])
+        weights += 2.0 * slope / np.sqrt(speed[:-1])
+        bias += 2.0 * error.sum() / np.sqrt(speed[-1])
     return weights, bias
 
 
