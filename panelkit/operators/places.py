@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.names import name_key
-from panelkit.operators.ranking import sized_broadcast
 
 
 def place_names(places: DataFrame) -> DataFrame:
@@ -56,5 +55,5 @@ def with_place_attributes(panel: DataFrame, places: DataFrame, countries: DataFr
         F.first("median_age").alias("median_age"),
         F.first("population").alias("country_population"),
     )
-    out = panel.join(sized_broadcast(by_name), "location", "left").join(sized_broadcast(by_code), "iso_code", "left")
+    out = panel.join(by_name, "location", "left").join(by_code, "iso_code", "left")
     return out.select(*panel.columns, "place_id", "place_type", "country_name", "income_group", "median_age", "country_population")

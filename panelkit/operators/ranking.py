@@ -13,17 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    Meant for dimension tables (places, countries, per-key statistics): the
-    count is one cheap job on a small table. Beyond the bound the plain
-    DataFrame is returned and Spark falls back to a shuffle join.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def busiest_entities(raw: DataFrame, n: int, entity: str = "location") -> DataFrame:
     """The ``n`` entities with the most rows; ties to the smaller name in byte order."""
     counts = raw.groupBy(entity).agg(F.count(F.lit(1)).alias("_rows"))

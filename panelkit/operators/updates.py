@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.expressions import utc_day
-from panelkit.operators.ranking import sized_broadcast
 from panelkit.schema import CATEGORY_FILLS, DOUBLE_COLUMNS, FEED_INDICATORS, PANEL_COLUMNS
 
 KEY = ("place_id", "date", "indicator")
@@ -57,7 +56,7 @@ def latest_values(updates: DataFrame, known: Sequence[str] = DOUBLE_COLUMNS) ->
 
 def orphan_updates(updates: DataFrame, places: DataFrame) -> DataFrame:
     """One row per distinct update_id whose place_id has no row in places."""
-    ids = sized_broadcast(places.select("place_id").distinct())
+    ids = places.select("place_id").distinct()
     return (
         updates.join(ids, "place_id", "left_anti")
         .dropDuplicates(["update_id"])
@@ -98,7 +97,7 @@ def _pivot(latest: DataFrame, keys: Sequence[str], indicators: Sequence[str], wi
 def wide_feed(latest: DataFrame, places: DataFrame, indicators: Sequence[str] = FEED_INDICATORS) -> DataFrame:
     """One wide row per (place_id, date) of known places with the latest value
     of each feed indicator; NULL if none or retracted."""
-    named = latest.join(sized_broadcast(places.select("place_id", "location")), "place_id")
+    named = latest.join(places.select("place_id", "location"), "place_id")
     return _pivot(named, ["place_id", "location", "date"], indicators).select(
         "place_id", "location", "date", *indicators
     )
@@ -109,7 +108,7 @@ def feed_rows(
 ) -> DataFrame:
     """Latest feed values pivoted to one row per (location, date) of a known place,
     with a flag per updated indicator; quarantined keys and orphans are left out."""
-    place_cols = sized_broadcast(
+    place_cols = (
         places.select("place_id", "location", F.col("iso_code").alias("_p_iso"), F.col("continent").alias("_p_cont"))
     )
     named = latest.join(place_cols, "place_id")
@@ -171,7 +170,7 @@ def feed_coverage(keyed: DataFrame, updates: DataFrame, places: DataFrame) -> Da
     per (source, year, month) against the month's panel rows.
     """
     touched = updates.select("source", "place_id", "date").distinct()
-    named = touched.join(sized_broadcast(places.select("place_id", "location")), "place_id")
+    named = touched.join(places.select("place_id", "location"), "place_id")
     keys = keyed.select("location", "date")
     corrected = (
         named.join(keys, ["location", "date"], "left_semi")

@@ -195,8 +195,10 @@ def apply_feed(spark: SparkSession, input_dir: str, table_path: str) -> DataFram
     raw = read_panel(spark, input_dir)
     keyed, quarantine = D.keyed_with_quarantine(raw)
     panel_table = f"{table_path.rstrip('/')}/panel"
-    if read_if_exists(spark, panel_table) is None:
+    created = f"{table_path.rstrip('/')}/created"  # written after the table, so a first write that stopped is done again
+    if read_if_exists(spark, created) is None:
         write_partitioned(with_year_month(keyed), panel_table, order=("date", "location"))
+        spark.range(1).write.mode("overwrite").parquet(created)
     updates, places = read_updates(spark, input_dir), read_places(spark, input_dir)
     wide = feed_rows(latest_values(updates), places, quarantine).persist(StorageLevel.MEMORY_AND_DISK)
     try:

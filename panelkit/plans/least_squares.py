@@ -23,7 +23,6 @@ condition number is not squared.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -37,7 +36,7 @@ _R_SCHEMA = T.StructType([T.StructField("r", T.ArrayType(T.DoubleType(), False),
 # Singular values below this share of the largest are treated as zero.
 _RCOND = 1e-10
 # R factors merged per task in the second reduction pass.
-_MERGE_FANOUT = 32
+_MERGE_TASKS = 32
 
 
 def _r_factor(blocks: list[np.ndarray], width: int) -> np.ndarray:
@@ -165,8 +164,8 @@ def fit_least_squares(
             yield pd.DataFrame({"r": [r.ravel().tolist() + [float(r.shape[0])]]})
 
     partials = train.select(*select).mapInPandas(per_partition, _R_SCHEMA)
-    n_parts = max(1, math.ceil(partials.rdd.getNumPartitions() / _MERGE_FANOUT))
-    merged = partials.coalesce(n_parts).mapInPandas(merge, _R_SCHEMA)
+    # Only the small factors move; the scan and the factorization keep the input's partitions.
+    merged = partials.repartition(_MERGE_TASKS).mapInPandas(merge, _R_SCHEMA)
     blocks = []
     for row in merged.collect():
         arr = np.asarray(row.r, dtype=float)

@@ -69,6 +69,7 @@ def load_panel_files(spark: SparkSession, path: str, fmt: str = "csv", name_filt
             .option("columnNameOfCorruptRecord", CORRUPT)
             .option("dateFormat", "yyyy-MM-dd")
             .option("nanValue", "NaN")
+            .option("escape", '"')
             .option("enforceSchema", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
@@ -98,6 +99,7 @@ def write_panel_csv(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", "")
+        .option("escape", '"')
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

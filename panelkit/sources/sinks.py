@@ -43,13 +43,17 @@ def write_partitioned(
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The table at ``path``, or None if there is none; any other failure is raised."""
     try:
         reader = spark.read
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as missing:
+        # No folder, or one in which no write has been committed yet.
+        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def upsert_partitioned(

@@ -25,8 +25,12 @@ from panelkit.sources.sinks import read_if_exists, upsert_partitioned, with_year
 def file_stream(
     spark: SparkSession, folder: str, schema, name_filter: str | None = None, fmt: str = "parquet", max_files: int | None = None
 ) -> DataFrame:
-    """A stream of the files delivered into ``folder`` (optionally filtered by name)."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    """A stream of the files delivered into ``folder`` (optionally filtered by name).
+
+    ``folder`` may also be a single file. A file counts as new however old its modification
+    time is; by default Spark would skip files a week older than the newest one.
+    """
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", "36500d")
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
     if max_files:

@@ -180,3 +180,29 @@ def test_job_command_line_writes_its_tables(spark, scratch):
     assert len(report) == 8 and report["missing_continent"] >= 0
     main(["excess_mortality", "--input", SMALL, "--output", f"{scratch}/excess"])
     assert spark.read.parquet(f"{scratch}/excess/risk_factor_means").count() == 1
+
+
+def test_a_table_in_parts_with_an_old_file_is_read_whole(spark, scratch):
+    """Part files, one of them with an old modification time, all reach loads and streams."""
+    import glob
+    import shutil
+
+    from panelkit import queries
+
+    spark.read.parquet(f"{SMALL}/daily_panel.parquet").repartition(4).write.parquet(f"{scratch}/daily_panel.parquet")
+    old = sorted(glob.glob(f"{scratch}/daily_panel.parquet/part-*"))[0]
+    os.utime(old, (1_000_000_000, 1_000_000_000))
+    shutil.copy(f"{SMALL}/indicator_updates.parquet", scratch)
+    rows = spark.read.parquet(f"{SMALL}/daily_panel.parquet").count()
+    assert queries.panel_file_load(spark, scratch).count() == rows
+    assert queries.incremental_panel_append(spark, scratch).count() == rows
+
+
+def test_a_first_write_that_stopped_is_completed(spark, scratch):
+    """The keyed panel table is filled although a part of it is there already."""
+    from panelkit.plans.jobs import apply_feed
+
+    whole = apply_feed(spark, SMALL, f"{scratch}/whole").count()
+    half = spark.read.parquet(f"{scratch}/whole/panel").where("year = 2020")
+    half.write.partitionBy("year", "month").parquet(f"{scratch}/half/panel")
+    assert apply_feed(spark, SMALL, f"{scratch}/half").count() == whole
