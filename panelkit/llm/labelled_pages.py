@@ -16,29 +16,29 @@ CONTAINERS = [
     ("<article>", "</article>"), ("<main>", "</main>"), ("<main><article>", "</article></main>"),
     ('<div class="content">', "</div>"), ('<div id="article-body">', "</div>"), ('<div class="post entry">', "</div>"),
     ('<section class="story">', "</section>"), ('<div itemprop="articleBody">', "</div>"), ("<div>", "</div>"),
-]
+]
 #: Parts of an article; T is a title, S a sentence, P a paragraph.
 ARTICLE = ["<p>P</p>"] * 8 + [
     "<p>S</p>", "<p><b>S<br>", "<h2>T</h2><p>P</p>", "<h3>T</h3>", "<ul><li>S</li><li>S</li></ul>", "<ol><li>T</li></ol>",
     "<blockquote>P</blockquote>", "<p>P <a href='#'>T</a> S</p>", "<figure><figcaption>S</figcaption></figure>", "<pre>S</pre>",
     "<table><tr><td>T</td><td>T</td></tr></table>", "<div>P</div>", "P",
-]
+]
 #: Parts that are no article text. Those of the first list also interrupt articles.
 INSERTS = [
     '<div class="C">P</div>', '<div class="C"><p>S</p></div>', '<aside>P</aside>', '<aside><h3>T</h3><p>S</p></aside>',
     '<section id="C"><p>P</p><p>S</p></section>', '<form><label>T</label><input><p>S</p></form>', '<nav><a href="#">T</a></nav>',
     '<div class="C"><ul><li><a href="#">T</a></li><li><a href="#">T</a></li></ul></div>', '<div id="C">S</div>',
-]
+]
 FRAMES = [
     '<nav><ul><li><a href="#">T</a></li><li><a href="#">T</a></li><li><a href="#">T</a></li></ul></nav>',
     "<header>S</header>", '<header><a href="#">T</a><p>T</p></header>', '<div class="header">T</div>',
     '<ul class="menu"><li><a href="#">T</a></li><li><a href="#">T</a></li></ul>',
-]
+]
 ENDS = [
     "<footer>&copy; T &middot; S</footer>", "<footer><p>P</p></footer>", '<div class="footer"><a href="#">T</a> &copy; T</div>',
     '<section class="comments"><h3>T</h3><div class="comment"><p>P</p></div><div class="comment"><p>S</p></div></section>',
     '<div id="comments"><ul><li><p>P</p></li><li><p>S</p></li></ul></div>',
-]
+]
 CLASSES = (
     "ad ads advert advertisement sponsored promo banner sidebar widget related share social cookie consent notice alert "
     "newsletter subscribe signup popup comment comments reply discussion breadcrumb menu toolbar disclaimer"

@@ -41,7 +41,7 @@ NOTICES = {
     "Licensed under CC BY-SA 4.0": "cc-by-sa",
     "Licensed under CC BY-NC 4.0": "cc-by-nc",
     "This is free and unencumbered software released into the public domain": "unlicense",
-}
+}
 #: Text blocks have twice so many words and overlap by half, so a notice up to this long lies in one whole.
 BLOCK_WORDS = 64
 
@@ -142,7 +142,7 @@ def find_licenses(docs: DataFrame, threshold: float = 0.9, notices: dict[str, st
                     "labels": ",".join(sorted(base_labels | {name for name, _ in own})),
                     "score": 1.0 if places else max(own.values(), default=0.0),
                     "notices": [{"label": n, "first_word": s, "containment": c} for (n, s), c in sorted(own.items())],
-                })
+                })
             yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
     notice = pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("containment", pa.float64())])
@@ -150,5 +150,5 @@ def find_licenses(docs: DataFrame, threshold: float = 0.9, notices: dict[str, st
     arrow_schema = pa.schema([
         ("doc_id", number), ("n_words", number), ("n_base", number), ("first_word", number), ("last_word", number),
         ("base_labels", text), ("labels", text), ("score", pa.float64()), ("notices", pa.list_(notice)),
-    ])
+    ])
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(label, FOUND)

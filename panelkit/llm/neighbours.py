@@ -124,7 +124,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
         vectors.filter(usable).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
         .withColumn("place", ranked).filter(F.col("place") <= k + 1)
         .groupBy("embedding").agg(F.sort_array(F.collect_list(F.col("vec_id").cast("long"))).alias("ids"))
-    )
+    )
     asked = stored(queries.filter(usable).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")))
     shards = math.ceil(points.count() / SHARD_VECTORS) or 1
     blocks = math.ceil(asked.count() / QUERY_BLOCK) or 1
@@ -146,7 +146,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
             "members": [np.hstack([members, held]).tobytes()],
             "vectors": [wide.tobytes()],
             "graph": [build_graph(_units(wide)).tobytes()],
-        })
+        })
 
     def search(index: pa.Table, asked: pa.Table) -> pa.Table:
         out: list[tuple[int, int, float]] = []

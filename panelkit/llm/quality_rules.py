@@ -17,7 +17,7 @@ STOP_WORDS = (
     "der", "die", "das", "und", "ein", "eine", "zu", "von", "den", "mit",
     "le", "la", "les", "de", "des", "et", "un", "une", "en", "que",
     "el", "los", "las", "y", "del", "se", "por", "con",
-)
+)
 
 
 @dataclass(frozen=True)

@@ -102,7 +102,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
             "chunk": pa.array([key] * len(filled), pa.int64()),
             "probes": pa.array([probes[at[b] : at[b + 1]].astype(kind).tobytes() for b in filled], pa.binary()),
             "anchors": pa.array([anchors[also[b] : also[b + 1]].tobytes() for b in filled], pa.binary()),
-        })
+        })
 
     def probe(key: tuple, table: pa.Table) -> pa.Table:
         _, hashes, aligned = _anchors(words_of(_texts(table)), block)

@@ -68,7 +68,7 @@ def test_rule_measures(docs):
         repeated = {i + k for i, w in enumerate(zip(words, words[1:], words[2:])) if windows[w] > 1 for k in range(3)}
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
             len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(repeated),
-        )
+        )
         assert r.base_failed == (len(words) < 50 or 2 * len(repeated) > len(words))
         assert not (r.kept and r.base_failed)
 
@@ -226,7 +226,7 @@ def test_empty_tables(spark):
         apply_rules(empty), mix_sources(empty), remove_repeated_passages(empty), near_duplicate_groups(empty), find_licenses(empty),
         shard_documents(empty), pack_documents(empty, path), nearest_neighbours(vectors, vectors),
         classify_quality(empty, spark.createDataFrame([], "doc_id long, quality int, toxic int")),
-    ]
+    ]
     assert [df.count() for df in results] == [0] * len(results)
 
 
