@@ -417,6 +417,11 @@ def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 # folder named by ``spark.checkpoint.dir`` (a fresh folder per call).
 
 
+def _delivered(data_dir: str, table: str) -> str:
+    """A pattern for the table's path, which a stream reads whether it is one file or a folder of parts."""
+    return f"{data_dir}/{{{table}}}.parquet"
+
+
 def panel_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel files read with the declared schema, unparseable rows set aside."""
     return PF.load_panel_files(spark, f"{data_dir}/daily_panel.parquet", fmt="parquet").loaded
@@ -430,14 +435,14 @@ def clean_panel_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_panel_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel files appended once each to the raw table by a stream, read back."""
     base = work_path(spark, "raw_panel")
-    ST.append_panel_files(spark, f"{data_dir}/daily_panel.parquet", f"{base}/table", f"{base}/checkpoint")
+    ST.append_panel_files(spark, _delivered(data_dir, "daily_panel"), f"{base}/table", f"{base}/checkpoint")
     return ST.read_appended(spark, f"{base}/table")
 
 
 def streaming_monthly_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly status report kept current by a stream over panel files."""
     base = work_path(spark, "monthly_status")
-    ST.run_monthly_status(spark, f"{data_dir}/daily_panel.parquet", f"{base}/table", f"{base}/checkpoint")
+    ST.run_monthly_status(spark, _delivered(data_dir, "daily_panel"), f"{base}/table", f"{base}/checkpoint")
     cols = ["continent", "year", "month", "total_tests", "total_cases", "total_vaccinations",
             "avg_positive_rate", "avg_vaccinations_per_hundred", "test_positivity_status", "vaccination_status"]
     return spark.read.parquet(f"{base}/table").select(*cols)
@@ -446,21 +451,21 @@ def streaming_monthly_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def updates_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest feed values kept current by a stream upserting a state table."""
     base = work_path(spark, "latest_values")
-    ST.run_updates_upsert(spark, f"{data_dir}/indicator_updates.parquet", f"{base}/table", f"{base}/checkpoint")
+    ST.run_updates_upsert(spark, _delivered(data_dir, "indicator_updates"), f"{base}/table", f"{base}/checkpoint")
     return ST.read_state_table(spark, f"{base}/table")
 
 
 def streaming_daily_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-day, per-indicator feed counts kept by a stream."""
     base = work_path(spark, "daily_update_counts")
-    ST.run_daily_update_counts(spark, f"{data_dir}/indicator_updates.parquet", f"{base}/table", f"{base}/checkpoint")
+    ST.run_daily_update_counts(spark, _delivered(data_dir, "indicator_updates"), f"{base}/table", f"{base}/checkpoint")
     return ST.daily_update_counts(spark.read.parquet(f"{base}/table"))
 
 
 def late_update_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily feed totals from a stream that drops messages far behind the newest day."""
     base = work_path(spark, "late_update_totals")
-    ST.run_late_drop(spark, f"{data_dir}/indicator_updates.parquet", f"{base}/table", f"{base}/checkpoint")
+    ST.run_late_drop(spark, _delivered(data_dir, "indicator_updates"), f"{base}/table", f"{base}/checkpoint")
     return ST.late_drop_totals(spark, f"{base}/table")
 
 

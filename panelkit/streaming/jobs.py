@@ -27,7 +27,7 @@ def file_stream(
 ) -> DataFrame:
     """A stream of the files delivered into ``folder`` (optionally filtered by name).
 
-    ``folder`` may also be a single file. A file counts as new however old its modification
+    ``folder`` may also be a pattern that matches a single file. A file counts as new however old its modification
     time is; by default Spark would skip files a week older than the newest one.
     """
     reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", "36500d")
