@@ -10,52 +10,97 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.words import small_batches, text_bytes, word_bytes, words_of
+from panelkit.llm.words import Words, mix, openings, small_batches, text_bytes, word_bytes, words_of
 
 TEXT_FEATURES, META_FEATURES = 1 << 16, 1 << 12
+#: The first text features: three shares in 20 steps each, then the number of cues, from 0 to 4 or more.
+SHAPE_FEATURES, CUE_STEPS = 60, 5
 _SYMBOLS = word_bytes(bytes(c for c in range(128) if chr(c) not in "#*$%&|<>!"))
 _CAPITALS = word_bytes(bytes(c for c in range(256) if not 65 <= c <= 90))
 
 
 @dataclass
 class Examples:
-    """Sparse rows: the features of row i are ids[bounds[i]:bounds[i + 1]], all with the row's weight."""
+    """Sparse rows: row i has the features ids[bounds[i]:bounds[i + 1]] with the values beside them."""
 
     ids: np.ndarray
     bounds: np.ndarray
-    weight: np.ndarray
+    values: np.ndarray
 
     def scores(self, weights: np.ndarray, bias: float) -> np.ndarray:
-        sums = np.concatenate([[0.0], np.cumsum(weights[self.ids])])
-        return np.diff(sums[self.bounds]) * self.weight + bias
+        sums = np.concatenate([[0.0], np.cumsum(weights[self.ids] * self.values)])
+        return np.diff(sums[self.bounds]) + bias
 
     def take(self, rows: np.ndarray) -> Examples:
         sizes = np.diff(self.bounds)[rows]
         bounds = np.concatenate([[0], np.cumsum(sizes)])
         at = np.arange(bounds[-1]) - np.repeat(bounds[:-1] - self.bounds[rows], sizes)
-        return Examples(self.ids[at], bounds, self.weight[rows])
+        return Examples(self.ids[at], bounds, self.values[at])
 
 
-def text_examples(texts: pa.Array) -> Examples:
-    """Hashed distinct words of each text, and shape features: shares of symbols, capitals and distinct words, each in steps."""
+def _text_values(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Shape and cues count whole however long the text is; its words share one unit of length."""
+    values = np.repeat(1 / np.sqrt(np.maximum(np.diff(bounds), 1)), np.diff(bounds))
+    values[ids < SHAPE_FEATURES + CUE_STEPS] = 1.0
+    return values.astype(np.float32)
+
+
+def _cue_counts(words: Words, cues: np.ndarray) -> np.ndarray:
+    """How many different cues each text holds."""
+    row = np.repeat(np.arange(len(words.counts)), words.counts)
+    hits = []
+    for opening in openings(words):
+        at = np.flatnonzero(np.isin(opening, cues))
+        hits.append(np.stack([row[at].astype(np.uint64), opening[at]]))
+    return np.bincount(np.unique(np.concatenate(hits, axis=1), axis=1)[0].astype(np.int64), minlength=len(words.counts))
+
+
+def text_examples(texts: pa.Array, cues: np.ndarray) -> Examples:
+    """Hashed distinct words of each text, its number of cues, and its shares of symbols, capitals and distinct words in steps."""
     data, offsets = text_bytes(texts)
     words = words_of(texts, lower=True)
     share = lambda table: np.diff(np.concatenate([[0], np.cumsum(table[data])])[offsets]) / np.maximum(np.diff(offsets), 1)
     own_words = [np.unique(words.hash[a:b]) for a, b in zip(words.first, words.first[1:])]
     counts = np.array([len(x) for x in own_words], np.int64)
     distinct = counts / np.maximum(words.counts, 1)
-    steps = [np.minimum(20 * x, 19).astype(np.int64) for x in (share(_SYMBOLS) * 2, share(_CAPITALS), distinct)]
-    sizes = counts + 3 * 8  # the shape weighs as much as eight words each
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    steps = [20 * k + np.minimum(20 * x, 19).astype(np.int64) for k, x in enumerate((share(_SYMBOLS) * 2, share(_CAPITALS), distinct))]
+    steps.append(cue_feature(_cue_counts(words, cues)))
+    bounds = np.concatenate([[0], np.cumsum(counts + len(steps))])
     ids = np.empty(bounds[-1], np.int64)
     own = np.ones(len(ids), bool)
     for k, step in enumerate(steps):
-        for repeat in range(8):
-            at = bounds[1:] - 1 - (8 * k + repeat)
-            ids[at], own[at] = 20 * k + step, False
+        at = bounds[1:] - len(steps) + k  # the cues come last
+        ids[at], own[at] = step, False
     hashes = np.concatenate([np.zeros(0, np.uint64), *own_words])
-    ids[own] = 60 + (hashes % np.uint64(TEXT_FEATURES - 60)).astype(np.int64)
-    return Examples(ids, bounds, 1 / np.sqrt(sizes))
+    first = SHAPE_FEATURES + CUE_STEPS
+    ids[own] = first + (hashes % np.uint64(TEXT_FEATURES - first)).astype(np.int64)
+    return Examples(ids, bounds, _text_values(ids, bounds))
+
+
+def cue_feature(counts: np.ndarray) -> np.ndarray:
+    return SHAPE_FEATURES + np.minimum(counts, CUE_STEPS - 1)
+
+
+def find_cues(found: list[np.ndarray], target: np.ndarray, support: int = 6, purity: float = 0.9) -> np.ndarray:
+    """Word openings that mark bad documents, so that one insult tells in a text of any length and in any inflection.
+
+    ``found`` holds the distinct openings of each text. A cue occurs in ``support`` bad texts or
+    more, which are at least ``purity`` of all texts that have it. Near copies would make cues of
+    all their words; so of the texts that share their smallest hash among the rarer openings, one counts.
+    """
+    ids, sizes = np.concatenate([np.zeros(0, np.uint64), *found]), np.array([len(x) for x in found], np.int64)
+    names, place, texts = np.unique(ids, return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(found)), sizes)
+    sketch = np.full(len(found), np.iinfo(np.uint64).max)
+    rare = texts[place] <= max(2, len(found) // 50)
+    np.minimum.at(sketch, row[rare], mix(ids[rare]))
+    common = np.setdiff1d(np.arange(len(found)), row[rare])  # texts without rarer openings are told apart by all they have
+    sketch[common] = [mix(found[i]).sum(dtype=np.uint64) for i in common]
+    counted = np.zeros(len(found), bool)
+    counted[np.unique(sketch, return_index=True)[1]] = True
+    use = counted[row]
+    bad = np.bincount(place[use], target[row[use]] == 0, len(names))
+    return names[(bad >= support) & (bad >= purity * np.bincount(place[use], minlength=len(names)))]
 
 
 def metadata_features() -> F.Column:
@@ -72,17 +117,20 @@ def metadata_features() -> F.Column:
 def _metadata_examples(column: pa.Array) -> Examples:
     lists = column.to_pylist()
     bounds = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int64)
-    return Examples(np.array([i for x in lists for i in x], np.int64), bounds, np.full(len(lists), 0.5))
+    return Examples(np.array([i for x in lists for i in x], np.int64), bounds, np.full(bounds[-1], 0.5))
 
 
 def fit_logistic(examples: Examples, target: np.ndarray, size: int, steps: int = 80, penalty: float = 1e-6) -> tuple[np.ndarray, float]:
-    """Logistic regression with both classes weighted alike, by gradient steps of adaptive size."""
+    """Logistic regression with both classes weighted alike, by gradient steps of adaptive size.
+
+    The steps of features that few rows have start small, so that the many rare words don't learn the rows by heart.
+    """
     balance = np.where(target > 0, 0.5 / max(target.sum(), 1), 0.5 / max((1 - target).sum(), 1))
     sizes = np.diff(examples.bounds)
-    weights, bias, speed = np.zeros(size), 0.0, np.full(size + 1, 1e-12)
+    weights, bias, speed = np.zeros(size), 0.0, np.full(size + 1, 1e-4)
     for _ in range(steps):
         error = (target - 1 / (1 + np.exp(-np.clip(examples.scores(weights, bias), -30, 30)))) * balance
-        slope = np.bincount(examples.ids, np.repeat(error * examples.weight, sizes), size) - penalty * weights
+        slope = np.bincount(examples.ids, np.repeat(error, sizes) * examples.values, size) - penalty * weights
         speed[:-1] += slope**2
         speed[-1] += error.sum() ** 2
         weights += 2.0 * slope / np.sqrt(speed[:-1])
@@ -113,7 +161,7 @@ class QualityModel:
 
     def score(self, text: Examples, metadata: Examples) -> np.ndarray:
         """Chance that each document is good."""
-        views = np.column_stack([text.scores(*self.text), metadata.scores(*self.metadata), np.ones(len(text.weight))])
+        views = np.column_stack([text.scores(*self.text), metadata.scores(*self.metadata), np.ones(len(text.bounds) - 1)])
         return 1 / (1 + np.exp(-np.clip(views @ self.combine, -30, 30)))
 
 
@@ -125,6 +173,12 @@ def sure_from(scores: np.ndarray, target: np.ndarray, precision: float) -> float
     return scores[order][enough[-1] + 19] if len(enough) else np.inf
 
 
+def held_and_taught(target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every fourth labelled row is held back; the others teach."""
+    labelled = np.flatnonzero(target >= 0)
+    return labelled[::4], np.setdiff1d(labelled, labelled[::4])
+
+
 def co_train(
     text: Examples, metadata: Examples, target: np.ndarray, rounds: int = 2, share: float = 0.3, precision: float = 0.98
 ) -> QualityModel:
@@ -135,8 +189,7 @@ def co_train(
     wanted ``precision`` on held-back rows, a quarter of the labelled ones. These also calibrate
     the views and their sum in the end.
     """
-    labelled = np.flatnonzero(target >= 0)
-    held, taught = labelled[::4], np.setdiff1d(labelled, labelled[::4])
+    held, taught = held_and_taught(target)
     pool = np.flatnonzero(target < 0)
     views, sizes = (text, metadata), (TEXT_FEATURES, META_FEATURES)
     lessons, known = [target.astype(float), target.astype(float)], [taught, taught]
@@ -159,7 +212,8 @@ def co_train(
 def classify_quality(docs: DataFrame, labels: DataFrame, labelled: int = 8000, unlabelled: int = 4000, least: float = 0.5) -> DataFrame:
     """Score every document and keep those that are good with a chance of ``least`` or more.
 
-    Good means labelled quality 1 and not toxic. The model is fitted on the driver to at most
+    Good means labelled quality 1 and not toxic. Cues, the openings of words that only bad labelled
+    documents have, count whole in texts of any length. The model is fitted on the driver to at most
     ``labelled`` labelled and ``unlabelled`` other documents, those with the smallest hash of
     their id, as word hashes; it then scores whole texts of all documents. Returns doc_id, score
     and kept. Null texts count as empty. Rows without a quality label aren't used, and a missing
@@ -175,14 +229,20 @@ def classify_quality(docs: DataFrame, labels: DataFrame, labelled: int = 8000, u
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
-            found = text_examples(batch.column(1))
+            found = text_examples(batch.column(1), np.zeros(0, np.uint64))
             ids = [found.ids[a:b].astype(np.int32).tobytes() for a, b in zip(found.bounds, found.bounds[1:])]
-            yield pa.record_batch([batch.column(0), batch.column(3), batch.column(2), pa.array(ids, pa.binary())], ["doc_id", "target", "metadata", "words"])
+            words = words_of(batch.column(1), lower=True)
+            starts = openings(words)
+            own = [np.unique(np.concatenate([x[a:b] for x in starts])).tobytes() for a, b in zip(words.first, words.first[1:])]
+            yield pa.record_batch(
+                [batch.column(0), batch.column(3), batch.column(2), pa.array(ids, pa.binary()), pa.array(own, pa.binary())],
+                ["doc_id", "target", "metadata", "words", "openings"],
+            )
 
     sample = (
         described.join(F.broadcast(chosen), "doc_id")  # bounded by the two parameters
         .select("doc_id", "text", "metadata", "target")
-        .mapInArrow(read, "doc_id long, target int, metadata array<int>, words binary")
+        .mapInArrow(read, "doc_id long, target int, metadata array<int>, words binary, openings binary")
         .toArrow()
         .sort_by("doc_id")
     )
@@ -191,12 +251,17 @@ def classify_quality(docs: DataFrame, labels: DataFrame, labelled: int = 8000, u
         return docs.select("doc_id", F.lit(None).cast("double").alias("score"), F.lit(True).alias("kept"))
     rows = [np.frombuffer(x.as_py(), np.int32) for x in sample.column("words")]
     bounds = np.concatenate([[0], np.cumsum([len(x) for x in rows])])
-    text = Examples(np.concatenate(rows), bounds, 1 / np.sqrt(np.diff(bounds)))
+    ids = np.concatenate(rows)
+    starts = [np.frombuffer(x.as_py(), np.uint64) for x in sample.column("openings")]
+    taught = held_and_taught(targets)[1]
+    cues = find_cues([starts[i] for i in taught], targets[taught])
+    ids[bounds[1:] - 1] = cue_feature(np.array([np.isin(x, cues).sum() for x in starts]))
+    text = Examples(ids, bounds, _text_values(ids, bounds))
     model = co_train(text, _metadata_examples(sample.column("metadata")), targets)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
-            chance = model.score(text_examples(batch.column(1)), _metadata_examples(batch.column(2)))
+            chance = model.score(text_examples(batch.column(1), cues), _metadata_examples(batch.column(2)))
             yield pa.record_batch([batch.column(0), pa.array(chance), pa.array(chance >= least)], ["doc_id", "score", "kept"])
 
     return described.mapInArrow(score, "doc_id long, score double, kept boolean")

@@ -119,6 +119,18 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa
                 yield batch.slice(low, high - low)
 
 
+def openings(words: Words, sizes: tuple[int, ...] = (4, 5, 6)) -> list[np.ndarray]:
+    """The first bytes of every word as numbers, one array per size (8 at most); a shorter word counts whole."""
+    value, found = np.zeros(len(words.start), np.uint64), []
+    for k in range(max(sizes)):
+        at = words.start + k
+        byte = words.data[np.minimum(at, words.end - 1)].astype(np.uint64)
+        value = np.where(at < words.end, (value << np.uint64(8)) | byte, value)
+        if k + 1 in sizes:
+            found.append(value)
+    return found
+
+
 def _lowered(data: np.ndarray) -> np.ndarray:
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32

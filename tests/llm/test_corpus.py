@@ -19,7 +19,7 @@ from panelkit.llm.neighbours import nearest_neighbours
 from panelkit.llm.packing import pack_documents
 from panelkit.llm.page_text import blocks_of, extract_text, train_tagger
 from panelkit.llm.labelled_pages import MARK, labelled_page
-from panelkit.llm.quality_classifier import classify_quality
+from panelkit.llm.quality_classifier import classify_quality, find_cues
 from panelkit.llm.quality_rules import apply_rules
 from panelkit.llm.repeated_passages import remove_repeated_passages
 from panelkit.llm.sharding import best_fit_decreasing, shard_documents
@@ -218,6 +218,33 @@ def test_quality_classifier_on_held_out_documents(spark):
     assert all(r.kept and r.score is None for r in unlabelled)
 
 
+def test_quality_classifier_knows_insults_in_new_inflections(spark):
+    """Made-up prose; the bad third holds two made-up insults somewhere, whose endings and number of words vary."""
+    draw = random.Random(11)
+    syllable = ["ra", "to", "mi", "len", "dor", "sa", "ki", "vu"]
+    word = lambda: "".join(draw.choice(syllable) for _ in range(draw.randint(1, 4)))
+
+    def text(i: int) -> str:
+        words = [word() for _ in range(draw.choice([40, 300, 2000]))]
+        for _ in range(0 if i % 3 else 2):
+            words[draw.randrange(len(words))] = draw.choice(["grobn", "skwelf"]) + word()
+        return " ".join(words)
+
+    table = spark.createDataFrame([(i, text(i), "en", "s", 0) for i in range(600)], SCHEMA.split(", chunk")[0])
+    labels = spark.createDataFrame([(i, 1, int(i % 3 == 0)) for i in range(300)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id: r.kept for r in classify_quality(table, labels).collect()}
+    assert sum(kept[i] == (i % 3 > 0) for i in range(300, 600)) >= 290
+
+
+def test_near_copies_make_no_cues():
+    """Fifty copies of one bad text, each with a word of its own, count as one text."""
+    copies = [np.unique(np.array([*range(1000, 1100), 5000 + i], np.uint64)) for i in range(50)]
+    others = [np.array([7, 100 * i, 100 * i + 1], np.uint64) for i in range(100, 130)]
+    target = np.array([0] * 50 + [0] * 10 + [1] * 20)
+    assert not len(find_cues(copies + others, target))
+    assert find_cues(copies + others, np.array([0] * 80)).tolist() == [7]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
