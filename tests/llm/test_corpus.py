@@ -243,6 +243,7 @@ def test_near_copies_make_no_cues():
     target = np.array([0] * 50 + [0] * 10 + [1] * 20)
     assert not len(find_cues(copies + others, target))
     assert find_cues(copies + others, np.array([0] * 80)).tolist() == [7]
+    assert not len(find_cues([], np.zeros(0)))
 
 
 def test_empty_tables(spark):
