@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.words import Words, openings, small_batches, text_bytes, word_bytes, words_of
+from panelkit.llm.words import Words, mix, openings, small_batches, text_bytes, word_bytes, words_of
 
 TEXT_FEATURES, META_FEATURES = 1 << 16, 1 << 12
 #: The first text features: three shares in 20 steps each, then the number of cues, from 0 to 4 or more.
@@ -86,16 +86,21 @@ def find_cues(found: list[np.ndarray], target: np.ndarray, support: int = 6, pur
 
     ``found`` holds the distinct openings of each text. A cue occurs in ``support`` bad texts or
     more, which are at least ``purity`` of all texts that have it. Near copies would make cues of
-    all their words, so they don't count: texts that have half of their openings or more in common
-    with one earlier text, which was the last to have them.
+    all their words, so one text counts of those that share their smallest hash among the rarer
+    openings, and none that has half of its openings in common with the one text that had them last.
     """
     ids, sizes = np.concatenate([np.zeros(0, np.uint64), *found]), np.array([len(x) for x in found], np.int64)
-    names, place = np.unique(ids, return_inverse=True)
+    names, place, texts = np.unique(ids, return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(found)), sizes)
     order = np.argsort(place, kind="stable")
     again = np.flatnonzero(np.diff(place[order]) == 0)
     pairs, shared = np.unique(row[order[again + 1]] * len(found) + row[order[again]], return_counts=True)
-    counted = np.ones(len(found), bool)
+    sketch = np.array([mix(x).sum(dtype=np.uint64) for x in found], np.uint64)  # for texts without rarer openings
+    rare = texts[place] <= max(2, len(found) // 50)
+    sketch[row[rare]] = np.iinfo(np.uint64).max
+    np.minimum.at(sketch, row[rare], mix(ids[rare]))
+    counted = np.zeros(len(found), bool)
+    counted[np.unique(sketch, return_index=True)[1]] = True
     later = pairs // max(len(found), 1)
     counted[later[2 * shared >= sizes[later]]] = False
     use = counted[row]
