@@ -91,10 +91,12 @@ def find_cues(found: list[np.ndarray], target: np.ndarray, support: int = 6, pur
     """
     ids, sizes = np.concatenate([np.zeros(0, np.uint64), *found]), np.array([len(x) for x in found], np.int64)
     names, place, texts = np.unique(ids, return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(found)), sizes)
-    order = np.argsort(place, kind="stable")
-    again = np.flatnonzero(np.diff(place[order]) == 0)
-    pairs, shared = np.unique(row[order[again + 1]] * len(found) + row[order[again]], return_counts=True)
+    place, row = place.astype(np.int32), np.repeat(np.arange(len(found), dtype=np.int32), sizes)
+    order = np.argsort(place, kind="stable").astype(np.int32)
+    again = np.diff(place[order]) == 0
+    pairs = row[order[1:][again]].astype(np.int64) * len(found) + row[order[:-1][again]]
+    del order, again  # an entry for every opening of every text
+    pairs, shared = np.unique(pairs, return_counts=True)
     sketch = np.array([mix(x).sum(dtype=np.uint64) for x in found], np.uint64)  # for texts without rarer openings
     rare = texts[place] <= max(2, len(found) // 50)
     sketch[row[rare]] = np.iinfo(np.uint64).max
