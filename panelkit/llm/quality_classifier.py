@@ -89,25 +89,23 @@ def find_cues(found: list[np.ndarray], target: np.ndarray, support: int = 6, pur
     all their words, so one text counts of those that share their smallest hash among the rarer
     openings, and none that has half of its openings in common with the one text that had them last.
     """
-    ids, sizes = np.concatenate([np.zeros(0, np.uint64), *found]), np.array([len(x) for x in found], np.int64)
-    names, place, texts = np.unique(ids, return_inverse=True, return_counts=True)
-    place, row = place.astype(np.int32), np.repeat(np.arange(len(found), dtype=np.int32), sizes)
-    order = np.argsort(place, kind="stable").astype(np.int32)
-    again = np.diff(place[order]) == 0
-    pairs = row[order[1:][again]].astype(np.int64) * len(found) + row[order[:-1][again]]
-    del order, again  # an entry for every opening of every text
-    pairs, shared = np.unique(pairs, return_counts=True)
-    sketch = np.array([mix(x).sum(dtype=np.uint64) for x in found], np.uint64)  # for texts without rarer openings
-    rare = texts[place] <= max(2, len(found) // 50)
-    sketch[row[rare]] = np.iinfo(np.uint64).max
-    np.minimum.at(sketch, row[rare], mix(ids[rare]))
-    counted = np.zeros(len(found), bool)
-    counted[np.unique(sketch, return_index=True)[1]] = True
-    later = pairs // max(len(found), 1)
-    counted[later[2 * shared >= sizes[later]]] = False
-    use = counted[row]
-    bad = np.bincount(place[use], target[row[use]] == 0, len(names))
-    return names[(bad >= support) & (bad >= purity * np.bincount(place[use], minlength=len(names)))]
+    names, texts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+    places = [np.searchsorted(names, x).astype(np.int32) for x in found]
+    last = np.full(len(names), -1, np.int32)
+    sketch, copied = np.zeros(len(found), np.uint64), np.zeros(len(found), bool)
+    for i, (own, place) in enumerate(zip(found, places)):  # text by text, so that no step holds all openings again
+        rare = own[texts[place] <= max(2, len(found) // 50)]
+        sketch[i] = mix(rare).min() if len(rare) else mix(own).sum(dtype=np.uint64)
+        before = last[place]
+        shared = np.unique(before[before >= 0], return_counts=True)[1]
+        copied[i] = 2 * shared.max(initial=0) >= len(own)
+        last[place] = i
+    first = np.unique(sketch, return_index=True)[1]
+    having, bad = np.zeros(len(names), np.int32), np.zeros(len(names), np.int32)
+    for i in first[~copied[first]]:
+        having[places[i]] += 1
+        bad[places[i]] += target[i] == 0
+    return names[(bad >= support) & (bad >= purity * having)]
 
 
 def metadata_features() -> F.Column:
@@ -127,6 +125,11 @@ def _metadata_examples(column: pa.Array) -> Examples:
     return Examples(np.array([i for x in lists for i in x], np.int64), bounds, np.full(bounds[-1], 0.5))
 
 
+def _arrays(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    """The values of a binary column as arrays over its own memory."""
+    return [np.frombuffer(x.as_buffer(), kind) for x in column]
+
+
 def fit_logistic(examples: Examples, target: np.ndarray, size: int, steps: int = 80, penalty: float = 1e-6) -> tuple[np.ndarray, float]:
     """Logistic regression with both classes weighted alike, by gradient steps of adaptive size.
 
@@ -256,15 +259,17 @@ def classify_quality(docs: DataFrame, labels: DataFrame, labelled: int = 8000, u
     targets = sample.column("target").to_numpy()
     if not {0, 1} <= set(targets.tolist()):
         return docs.select("doc_id", F.lit(None).cast("double").alias("score"), F.lit(True).alias("kept"))
-    rows = [np.frombuffer(x.as_py(), np.int32) for x in sample.column("words")]
-    bounds = np.concatenate([[0], np.cumsum([len(x) for x in rows])])
-    ids = np.concatenate(rows)
-    starts = [np.frombuffer(x.as_py(), np.uint64) for x in sample.column("openings")]
+    metadata = _metadata_examples(sample.column("metadata"))
+    rows, starts = _arrays(sample.column("words"), np.int32), _arrays(sample.column("openings"), np.uint64)
+    del sample
     taught = held_and_taught(targets)[1]
     cues = find_cues([starts[i] for i in taught], targets[taught])
-    ids[bounds[1:] - 1] = cue_feature(np.array([np.isin(x, cues).sum() for x in starts]))
-    text = Examples(ids, bounds, _text_values(ids, bounds))
-    model = co_train(text, _metadata_examples(sample.column("metadata")), targets)
+    counts = np.array([np.isin(x, cues).sum() for x in starts])
+    del starts  # most of the sample's bytes
+    bounds = np.concatenate([[0], np.cumsum([len(x) for x in rows])])
+    ids = np.concatenate(rows)
+    ids[bounds[1:] - 1] = cue_feature(counts)
+    model = co_train(Examples(ids, bounds, _text_values(ids, bounds)), metadata, targets)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
