@@ -125,9 +125,10 @@ def _metadata_examples(column: pa.Array) -> Examples:
     return Examples(np.array([i for x in lists for i in x], np.int64), bounds, np.full(bounds[-1], 0.5))
 
 
-def _arrays(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    """The values of a binary column as arrays over its own memory."""
-    return [np.frombuffer(x.as_buffer(), kind) for x in column]
+def _arrays(column: pa.ChunkedArray, kind: type, order: np.ndarray) -> list[np.ndarray]:
+    """The values of a binary column in the given order, as arrays over its own memory."""
+    found = [np.frombuffer(x.as_buffer(), kind) for x in column]
+    return [found[i] for i in order]
 
 
 def fit_logistic(examples: Examples, target: np.ndarray, size: int, steps: int = 80, penalty: float = 1e-6) -> tuple[np.ndarray, float]:
@@ -254,13 +255,13 @@ def classify_quality(docs: DataFrame, labels: DataFrame, labelled: int = 8000, u
         .select("doc_id", "text", "metadata", "target")
         .mapInArrow(read, "doc_id long, target int, metadata array<int>, words binary, openings binary")
         .toArrow()
-        .sort_by("doc_id")
     )
-    targets = sample.column("target").to_numpy()
+    order = np.argsort(sample.column("doc_id").to_numpy(), kind="stable")
+    targets = sample.column("target").to_numpy()[order]
     if not {0, 1} <= set(targets.tolist()):
         return docs.select("doc_id", F.lit(None).cast("double").alias("score"), F.lit(True).alias("kept"))
-    metadata = _metadata_examples(sample.column("metadata"))
-    rows, starts = _arrays(sample.column("words"), np.int32), _arrays(sample.column("openings"), np.uint64)
+    metadata = _metadata_examples(sample.column("metadata").take(pa.array(order)))
+    rows, starts = _arrays(sample.column("words"), np.int32, order), _arrays(sample.column("openings"), np.uint64, order)
     del sample
     taught = held_and_taught(targets)[1]
     cues = find_cues([starts[i] for i in taught], targets[taught])
