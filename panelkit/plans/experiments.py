@@ -62,11 +62,13 @@ def run(
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = M.fit(frame.where(F.col("split") == "train"), features, label, estimator, category, levels)
+        scored = fitted.score(frame)
+        lazy = M.metrics_long(scored, label, metrics, splits)
+        errors = frame.sparkSession.createDataFrame(lazy.collect(), lazy.schema)  # a few rows, while the features are cached
     finally:
         if not keep_cached:
             frame.unpersist()
-    scored = fitted.score(frame)
-    return Experiment(name, fitted, frame, scored, M.metrics_long(scored, label, metrics, splits))
+    return Experiment(name, fitted, frame, scored, errors)
 
 
 # ------------------------------------------------------------ feature frames

@@ -181,15 +181,14 @@ def _new_cases_models(spark: SparkSession, keyed: DataFrame, output_dir: str) ->
 def apply_feed(spark: SparkSession, input_dir: str, table_path: str) -> DataFrame:
     """Merge the latest correction-feed values into the keyed panel table in place.
 
-    The table (partitioned by year and month) is created from the keyed panel
-    when missing. Only the (location, date) rows the feed updates or inserts
-    are upserted, rewriting just the month partitions they fall in; orphan
-    messages are written beside the table. Rerunning with the same feed
-    leaves the table unchanged. Returns the table read back.
+    The table is created from the keyed panel when missing. The (location, date)
+    rows the feed updates or inserts are added as a batch of new versions, so no
+    stop can lose a row; orphan messages are written beside the table. Rerunning
+    with the same feed gives the same rows. Returns the newest version of each.
     """
     from panelkit.operators.updates import feed_rows, latest_values, merge_feed, orphan_updates
     from panelkit.schema import PANEL_COLUMNS
-    from panelkit.sources.sinks import read_if_exists, upsert_partitioned
+    from panelkit.sources.sinks import read_if_exists, read_newest, write_batch
     from panelkit.sources.tables import read_places, read_updates
 
     raw = read_panel(spark, input_dir)
@@ -197,21 +196,22 @@ def apply_feed(spark: SparkSession, input_dir: str, table_path: str) -> DataFram
     panel_table = f"{table_path.rstrip('/')}/panel"
     created = f"{table_path.rstrip('/')}/created"  # written after the table, so a first write that stopped is done again
     if read_if_exists(spark, created) is None:
-        write_partitioned(with_year_month(keyed), panel_table, order=("date", "location"))
+        write_batch(keyed, panel_table, 0)
         spark.range(1).write.mode("overwrite").parquet(created)
     updates, places = read_updates(spark, input_dir), read_places(spark, input_dir)
     wide = feed_rows(latest_values(updates), places, quarantine).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Only the keys the feed touches are merged; their current rows are
         # re-read from the table, so a rerun starts from the values in place.
-        current = spark.read.parquet(panel_table).select(*PANEL_COLUMNS)
+        current = read_newest(spark, panel_table, ["location", "date"]).select(*PANEL_COLUMNS)
         touched = current.join(wide.select("location", "date"), ["location", "date"], "left_semi")
-        upsert_partitioned(with_year_month(merge_feed(touched, wide)), panel_table, ["location", "date"])
+        last = spark.read.parquet(panel_table).agg(F.max("batch_id")).first()[0]
+        write_batch(merge_feed(touched, wide), panel_table, last + 1)
     finally:
         wide.unpersist()
     orphan_updates(updates, places).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/orphan_updates")
     quarantine.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/quarantine")
-    return spark.read.parquet(panel_table).select(*PANEL_COLUMNS)
+    return read_newest(spark, panel_table, ["location", "date"]).select(*PANEL_COLUMNS)
 
 
 def validation(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

@@ -445,7 +445,7 @@ def streaming_monthly_status(spark: SparkSession, data_dir: str) -> DataFrame:
     ST.run_monthly_status(spark, _delivered(data_dir, "daily_panel"), f"{base}/table", f"{base}/checkpoint")
     cols = ["continent", "year", "month", "total_tests", "total_cases", "total_vaccinations",
             "avg_positive_rate", "avg_vaccinations_per_hundred", "test_positivity_status", "vaccination_status"]
-    return spark.read.parquet(f"{base}/table").select(*cols)
+    return ST.read_monthly_status(spark, f"{base}/table").select(*cols)
 
 
 def updates_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -459,7 +459,7 @@ def streaming_daily_update_counts(spark: SparkSession, data_dir: str) -> DataFra
     """Per-day, per-indicator feed counts kept by a stream."""
     base = work_path(spark, "daily_update_counts")
     ST.run_daily_update_counts(spark, _delivered(data_dir, "indicator_updates"), f"{base}/table", f"{base}/checkpoint")
-    return ST.daily_update_counts(spark.read.parquet(f"{base}/table"))
+    return ST.daily_update_counts(ST.read_daily_update_counts(spark, f"{base}/table"))
 
 
 def late_update_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Table sinks: partitioned writes that are safe to rerun, and keyed upserts.
+"""Table sinks: partitioned writes that are safe to rerun, and tables of keyed batches.
 
-Tables are plain Parquet folders partitioned by calendar year and month.
-Writes use dynamic partition overwrite: only the partitions present in the
-written rows are replaced, at job commit, so a rerun or a run after a crash
-part way leaves neither duplicates nor half-written partitions.
+Whole tables are Parquet folders partitioned by calendar year and month, written
+with dynamic partition overwrite: a rerun replaces the partitions it writes.
+Tables that change row by row keep every batch of new versions in a partition of
+its own, and readers take the newest version of each key.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from panelkit.session import checkpoint_root
-
 
 def with_year_month(df: DataFrame, time: str = "date", names: tuple[str, str] = ("year", "month")) -> DataFrame:
     return df.withColumns({names[0]: F.year(time).cast("int"), names[1]: F.month(time).cast("int")})
@@ -56,30 +54,21 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         raise
 
 
-def upsert_partitioned(
-    updates: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    partition_cols: Sequence[str] = ("year", "month"),
-) -> None:
-    """Insert or replace rows by key in a partitioned table.
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add new versions of rows to a table as one batch; nothing written before is touched.
+
+    The batch is a partition of its own, put in place by one rename, so a stop at any point loses
+    no earlier row. Writing the same batch again replaces it.
+    """
+    write_partitioned(rows.withColumn("batch_id", F.lit(batch_id).cast("int")), path, ["batch_id"])
+
+
+def read_newest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The newest version of every key in a table of batches, without the batch number.
 
-    Only the partitions touched by ``updates`` are read and rewritten: the
-    existing rows of those partitions whose key is not updated are kept, the
-    updated rows replace the rest. The merged rows are checkpointed to the
-    shared checkpoint folder before the overwrite, so the write never reads the
-    files it replaces. Replaying the same updates gives the same table.
+    To compact a table, write this to a new path.
     """
-    spark = updates.sparkSession
-    checkpoint_root(spark)
-    existing = read_if_exists(spark, path)
-    if existing is not None:
-        touched = updates.select(*partition_cols).distinct()
-        kept = existing.join(F.broadcast(touched), list(partition_cols), "left_semi").join(
-            updates.select(*keys), list(keys), "left_anti"
-        )
-        merged = kept.unionByName(updates.select(*existing.columns))
-    else:
-        merged = updates
-    merged = merged.checkpoint(eager=True)
-    write_partitioned(merged, path, partition_cols, order=keys)
+    table = spark.read.parquet(path)
+    values = [c for c in table.columns if c not in (*keys, "batch_id")]
+    newest = table.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("newest"))
+    return newest.select(*keys, "newest.*")

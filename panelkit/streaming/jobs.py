@@ -4,7 +4,7 @@ Every job reads a folder of delivered files with a declared schema, keeps its
 progress and state in a checkpoint folder (exactly-once across stops and
 restarts), and writes its result table through an idempotent sink: either
 Spark's file sink, whose commit log makes appends exactly-once, or a
-``foreachBatch`` upsert that replays to the same table after a restart.
+``foreachBatch`` batch of new row versions that a restart writes again in place.
 The ``run_*`` functions process everything available and stop, which is how a
 scheduler drives them; pass ``available_now=False`` to keep a query running.
 """
@@ -19,7 +19,7 @@ from panelkit.operators.cleaning import clean_panel
 from panelkit.operators.updates import known_indicators, normalize_indicator
 from panelkit.plans.reports import testing_vaccination_aggs, add_status_bands
 from panelkit.schema import PANEL_SCHEMA, UPDATES_SCHEMA
-from panelkit.sources.sinks import read_if_exists, upsert_partitioned, with_year_month, write_partitioned
+from panelkit.sources.sinks import read_if_exists, read_newest, write_batch, write_partitioned
 
 
 def file_stream(
@@ -49,6 +49,12 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return q
 
 
+def _keep_versions(changes: DataFrame, table_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Write the changed rows of each micro-batch under its batch number."""
+    writer = changes.writeStream.outputMode("update").foreachBatch(lambda rows, batch_id: write_batch(rows, table_path, batch_id))
+    return _start(writer, checkpoint, available_now)
+
+
 # ------------------------------------------------------------ raw panel
 
 
@@ -98,17 +104,16 @@ def run_monthly_status(
     """Keep the monthly status table current while panel files arrive.
 
     The state store holds the running sums and counts per (continent, year,
-    month); each batch's changed groups are upserted into the report table
-    partitioned by year and month, so late rows for old months update their
-    month in place.
+    month); each batch adds the new versions of its changed groups to the report
+    table, and ``read_monthly_status`` takes the newest of each.
     """
     report = monthly_status_stream(file_stream(spark, source, PANEL_SCHEMA, name_filter, fmt))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitioned(batch, table_path, ["continent", "year", "month"], ["year", "month"])
+    return _keep_versions(report, table_path, checkpoint, available_now)
 
-    writer = report.writeStream.outputMode("update").foreachBatch(upsert)
-    return _start(writer, checkpoint, available_now)
+
+def read_monthly_status(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_newest(spark, table_path, ["continent", "year", "month"])
 
 
 # ------------------------------------------------------- correction feed
@@ -151,15 +156,11 @@ def run_updates_upsert(
     """Upsert the latest feed value of every key into a state table as messages arrive."""
     latest = latest_values_stream(file_stream(spark, source, UPDATES_SCHEMA, name_filter))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitioned(with_year_month(batch), table_path, ["place_id", "date", "indicator"])
-
-    writer = latest.writeStream.outputMode("update").foreachBatch(upsert)
-    return _start(writer, checkpoint, available_now)
+    return _keep_versions(latest, table_path, checkpoint, available_now)
 
 
 def read_state_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(
+    return read_newest(spark, table_path, ["place_id", "date", "indicator"]).select(
         "place_id", "date", "indicator", "value", "received_at", "update_id", "n_messages"
     )
 
@@ -189,11 +190,11 @@ def run_daily_update_counts(
 ) -> StreamingQuery:
     counts = daily_update_counts_stream(file_stream(spark, source, UPDATES_SCHEMA, name_filter))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitioned(with_year_month(batch), table_path, ["date", "indicator", "place_id"])
+    return _keep_versions(counts, table_path, checkpoint, available_now)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
-    return _start(writer, checkpoint, available_now)
+
+def read_daily_update_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_newest(spark, table_path, ["date", "indicator", "place_id"])
 
 
 def daily_update_counts(per_place: DataFrame) -> DataFrame:

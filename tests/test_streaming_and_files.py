@@ -40,7 +40,7 @@ def test_monthly_status_survives_restart_and_late_rows(spark, scratch):
     deliver(raw, inbox, "part3", (F.col("date") >= "2022-01-01") & (F.col("date") < "2022-06-01"))
     ST.run_monthly_status(spark, f"{inbox}/*", table, ckpt)
     ST.run_monthly_status(spark, f"{inbox}/*", table, ckpt)  # a rerun with nothing new
-    got = spark.read.parquet(table).select(*R.testing_vaccination_status(clean_panel(raw)).columns)
+    got = ST.read_monthly_status(spark, table).select(*R.testing_vaccination_status(clean_panel(raw)).columns)
     want = R.testing_vaccination_status(clean_panel(raw))
     assert norm_rows(got.collect()) == norm_rows(want.collect())
 
@@ -69,7 +69,7 @@ def test_daily_update_counts_count_each_message_once(spark, scratch):
     deliver(updates, inbox, "b", F.col("date") >= "2022-01-01")
     deliver(updates, inbox, "c", F.col("date") < "2021-01-01")
     ST.run_daily_update_counts(spark, f"{inbox}/*", table, ckpt)
-    got = ST.daily_update_counts(spark.read.parquet(table))
+    got = ST.daily_update_counts(ST.read_daily_update_counts(spark, table))
     msgs = updates.dropDuplicates(["update_id"]).withColumn("indicator", F.lower(F.trim("indicator")))
     want = msgs.groupBy("date", "indicator").agg(
         F.count(F.lit(1)).alias("n_messages"),
@@ -203,6 +203,22 @@ def test_a_first_write_that_stopped_is_completed(spark, scratch):
     from panelkit.plans.jobs import apply_feed
 
     whole = apply_feed(spark, SMALL, f"{scratch}/whole").count()
-    half = spark.read.parquet(f"{scratch}/whole/panel").where("year = 2020")
-    half.write.partitionBy("year", "month").parquet(f"{scratch}/half/panel")
+    half = spark.read.parquet(f"{scratch}/whole/panel").where("batch_id = 0 AND year(date) = 2020")
+    half.write.partitionBy("batch_id").parquet(f"{scratch}/half/panel")
     assert apply_feed(spark, SMALL, f"{scratch}/half").count() == whole
+
+
+def test_a_batch_replaces_only_itself(spark, scratch):
+    """Small batches add files and leave earlier ones; writing one again changes nothing."""
+    import glob
+
+    from panelkit.sources.sinks import read_newest, write_batch
+
+    table = f"{scratch}/table"
+    write_batch(spark.createDataFrame([(1, "a"), (2, "b"), (None, None)], "k int, v string"), table, 0)
+    before = set(glob.glob(f"{table}/batch_id=0/*"))
+    for _ in range(2):
+        write_batch(spark.createDataFrame([(2, None), (3, "c")], "k int, v string"), table, 1)
+    assert before == set(glob.glob(f"{table}/batch_id=0/*"))
+    got = {tuple(r) for r in read_newest(spark, table, ["k"]).collect()}
+    assert got == {(1, "a"), (2, None), (3, "c"), (None, None)}
