@@ -17,16 +17,6 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def date_parts(date_col="date") -> list[Column]:
-    """Calendar year, month and day of a date, as ints."""
-    d = col(date_col)
-    return [
-        F.year(d).alias("year"),
-        F.month(d).alias("month"),
-        F.dayofmonth(d).alias("day"),
-    ]
-
-
 def percent_of(part, whole) -> Column:
     """``part / whole * 100``; NULL when ``whole`` is 0 or either is NULL."""
     return F.try_divide(col(part), col(whole)) * F.lit(100.0)
@@ -82,11 +72,6 @@ def hash_uniform(*parts) -> Column:
     return word.cast("double") / F.lit(4294967296.0)
 
 
-def nan_to_null(x) -> Column:
-    c = col(x)
-    return F.when(~F.isnan(c), c)
-
-
 def safe_corr_from_moments(cov, sd_a, sd_b) -> Column:
     """Pearson correlation from a covariance and two deviations.
 

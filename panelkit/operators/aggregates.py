@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,32 +42,6 @@ def approx_distinct_places(raw: DataFrame, entity: str = "location", rsd: float
     )
 
 
-def calendar_keys(grain: str = "month", time: str = "date") -> list:
-    """Grouping columns of a calendar grain: year, or year and month."""
-    keys = [F.year(time).alias("year")]
-    if grain == "month":
-        keys.append(F.month(time).alias("month"))
-    elif grain != "year":
-        raise ValueError("grain is 'year' or 'month'")
-    return keys
-
-
-def calendar_aggregate(df: DataFrame, keys: Sequence[str], grain: str, measures: dict) -> DataFrame:
-    """Group by ``keys`` and the calendar grain; ``measures`` maps an output name
-    to an aggregate column (sum, avg, max, ... or arithmetic on them)."""
-    return df.groupBy(*keys, *calendar_keys(grain)).agg(*[expr.alias(name) for name, expr in measures.items()])
-
-
-def grouped_sum(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Sum of each column per group."""
-    return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in cols])
-
-
-def grouped_mean(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Mean of each column per group, NULLs skipped."""
-    return df.groupBy(*keys).agg(*[F.avg(c).alias(f"avg_{c}") for c in cols])
-
-
 def sum_null_as_zero(c: str):
     """Sum in which NULL counts as 0, so an all-NULL group gives 0.0."""
     return F.sum(F.coalesce(F.col(c), F.lit(0.0)))
@@ -83,8 +55,3 @@ def attach_scalar(df: DataFrame, agg_expr, name: str) -> DataFrame:
     """
     one = df.agg(agg_expr.alias(name))
     return df.crossJoin(F.broadcast(one))
-
-
-def date_axis(df: DataFrame, time: str = "date") -> DataFrame:
-    """Sorted distinct dates of the frame."""
-    return df.select(time).distinct().orderBy(time)

@@ -19,28 +19,6 @@ def numeric_columns(df: DataFrame, types=(T.DoubleType,)) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, types)]
 
 
-def fill_categories(df: DataFrame, fills: Mapping[str, str]) -> DataFrame:
-    """Replace NULL in text columns with a sentinel per column."""
-    return df.select(
-        *[
-            F.coalesce(F.col(c), F.lit(fills[c])).alias(c) if c in fills else F.col(c)
-            for c in df.columns
-        ]
-    )
-
-
-def fill_numeric(df: DataFrame, value: float = 0.0) -> DataFrame:
-    """Replace NULL and NaN in every floating-point column; text and dates stay."""
-    floats = set(numeric_columns(df, (T.DoubleType, T.FloatType)))
-    out = []
-    for c in df.columns:
-        if c in floats:
-            out.append(F.nanvl(F.coalesce(F.col(c), F.lit(value)), F.lit(value)).alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
-
-
 def clean_panel(df: DataFrame, fills: Mapping[str, str] = CATEGORY_FILLS, value: float = 0.0) -> DataFrame:
     """The clean panel: no continent becomes 'OWID', no tests_units 'no_info',
     NULL or NaN measures 0.0. Same rows, same columns, same order.
@@ -55,8 +33,3 @@ def clean_panel(df: DataFrame, fills: Mapping[str, str] = CATEGORY_FILLS, value:
         else:
             out.append(F.col(c))
     return df.select(*out)
-
-
-def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows with a NULL in any of ``cols``."""
-    return df.dropna(subset=list(cols))

@@ -22,20 +22,6 @@ _TYPE_NAMES = {
 }
 
 
-def project_by_type(
-    df: DataFrame, types: Sequence[str], include: Sequence[str] = (), exclude: Sequence[str] = ()
-) -> DataFrame:
-    """Columns whose type is one of ``types`` (e.g. 'double', 'float', 'int'),
-    plus ``include`` and minus ``exclude``, in table order."""
-    wanted = tuple(_TYPE_NAMES[t] for t in types)
-    keep = [
-        f.name
-        for f in df.schema.fields
-        if (isinstance(f.dataType, wanted) or f.name in include) and f.name not in exclude
-    ]
-    return df.select(*keep)
-
-
 def filter_period(df: DataFrame, start: str, end: str, time: str = "date") -> DataFrame:
     """Rows dated from ``start`` to ``end``, both included."""
     return df.where(F.col(time).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
@@ -70,8 +56,3 @@ def filter_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     for c in cols:
         cond = F.col(c).isNotNull() if cond is None else (cond & F.col(c).isNotNull())
     return df if cond is None else df.where(cond)
-
-
-def filter_groups(aggregated: DataFrame, predicate: Column) -> DataFrame:
-    """Keep aggregated groups meeting ``predicate`` (a HAVING clause)."""
-    return aggregated.where(predicate)

@@ -19,27 +19,6 @@ def busiest_entities(raw: DataFrame, n: int, entity: str = "location") -> DataFr
     return counts.orderBy(F.col("_rows").desc(), F.col(entity).asc()).limit(n).select(entity)
 
 
-def top_k(df: DataFrame, by: str, k: int = 5, tie: Sequence[str] = ()) -> DataFrame:
-    """The ``k`` rows with the largest ``by``; ties broken by ``tie`` ascending."""
-    return df.orderBy(F.col(by).desc(), *[F.col(t).asc() for t in tie]).limit(k)
-
-
-def bottom_k(df: DataFrame, by: str, k: int = 5, tie: Sequence[str] = ()) -> DataFrame:
-    """The ``k`` rows with the smallest ``by``; ties broken by ``tie`` ascending."""
-    return df.orderBy(F.col(by).asc(), *[F.col(t).asc() for t in tie]).limit(k)
-
-
-def rank_in_group(df: DataFrame, keys: Sequence[str], by: str, name: str = "rank") -> DataFrame:
-    """Descending rank within each group; ties share a rank; NULLs last."""
-    w = Window.partitionBy(*keys).orderBy(F.col(by).desc_nulls_last())
-    return df.withColumn(name, F.rank().over(w).cast("int"))
-
-
-def top_per_group(df: DataFrame, keys: Sequence[str], by: str, k: int = 1) -> DataFrame:
-    """Rows ranked ``<= k`` within each group, ties kept (a WindowGroupLimit plan)."""
-    return rank_in_group(df, keys, by).where(F.col("rank") <= k)
-
-
 def dense_index(df: DataFrame, order: Sequence[Column], name: str = "index") -> DataFrame:
     """Attach a 0-based position in the global ``order`` without a single-task window.
 

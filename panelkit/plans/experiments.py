@@ -3,8 +3,7 @@
 Each experiment builds its feature frame with DataFrame operators, splits it
 with the repeatable key-hash split, fits an MLlib pipeline on the training
 rows and reports error measures per split from one aggregate. The feature
-frame is persisted while the estimator makes its passes and released after
-the fit; the returned metric frames are lazy.
+frame is persisted until the model is fitted and its errors are measured.
 """
 
 from __future__ import annotations

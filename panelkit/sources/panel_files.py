@@ -45,16 +45,6 @@ def _reason():
     return F.coalesce(corrupt, *missing)
 
 
-def infer_panel_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV with its header and types guessed from the data.
-
-    Costs an extra pass over the files, and a column written as whole numbers
-    or left empty is guessed as int or string; ``load_panel_files`` with the
-    declared schema is the default for that reason.
-    """
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
-
-
 def load_panel_files(spark: SparkSession, path: str, fmt: str = "csv", name_filter: str | None = None) -> LoadResult:
     """Read panel files (CSV with header, or Parquet) under ``path``.
 
