@@ -6,7 +6,7 @@ scan and with any filter or aggregate that follows; it adds no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -74,7 +74,8 @@ def load_panel_files(spark: SparkSession, path: str, fmt: str = "csv", name_filt
         parsed = reader.parquet(path).withColumn(CORRUPT, F.lit(None).cast("string"))
     tagged = parsed.withColumn("_reason", _reason())
     loaded = tagged.where(F.col("_reason").isNull()).select(*PANEL_COLUMNS)
-    raw_text = F.coalesce(F.col(CORRUPT), F.concat_ws(",", *[F.col(c).cast("string") for c in PANEL_COLUMNS]))
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in PANEL_COLUMNS]  # empty ones keep their place
+    raw_text = F.coalesce(F.col(CORRUPT), F.concat_ws(",", *fields))
     quarantine = tagged.where(F.col("_reason").isNotNull()).select(
         raw_text.alias("raw_line"), F.col("_reason").alias("reason")
     )

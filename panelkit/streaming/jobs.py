@@ -36,7 +36,7 @@ def file_stream(
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if fmt == "csv":
-        reader = reader.option("header", True).option("dateFormat", "yyyy-MM-dd")
+        reader = reader.option("header", True).option("dateFormat", "yyyy-MM-dd").option("escape", '"')
     return reader.load(folder)
 
 

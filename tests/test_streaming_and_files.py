@@ -143,6 +143,8 @@ def test_csv_load_quarantines_bad_rows(spark, scratch):
     assert report.rows_read == report.rows_loaded + report.rows_quarantined
     reasons = sorted(r.reason for r in result.quarantine.collect())
     assert reasons.count("unparseable row") == 3 and "missing location" in reasons
+    (no_place,) = result.quarantine.where("reason = 'missing location'").collect()
+    assert no_place.raw_line.split(",")[:4] == ["ABC", "Estoria", "", "2021-01-05"]
     assert norm_rows(result.loaded.collect()) == norm_rows(raw.collect())
 
 
