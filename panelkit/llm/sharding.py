@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +35,8 @@ def best_fit_decreasing(classes: list[tuple[int, int]], capacity: int) -> list[t
     return runs
 
 
-def even_shards(classes: list[tuple[int, int]], shards: int) -> list[tuple[int, int, int, int]]:
+def tightest_fit(classes: list[tuple[int, int]], shards: int) -> list[tuple[int, int, int, int]]:
     """Best fit with the smallest capacity found that needs at most ``shards`` bins."""
-    if not classes:
-        return []
     least = max(-(-sum(s * n for s, n in classes) // shards), max(s for s, _ in classes))
     attempt = lambda more: best_fit_decreasing(classes, least + more)
     fits = lambda runs: max(x[3] for x in runs) < shards
@@ -56,11 +55,45 @@ def even_shards(classes: list[tuple[int, int]], shards: int) -> list[tuple[int,
     return best
 
 
+def even_shards(classes: list[tuple[int, int]], shards: int) -> list[tuple[int, int, int, int]]:
+    """Deal groups into ``shards`` bins as evenly as their sizes allow; lists runs like ``best_fit_decreasing``.
+
+    A group larger than the even share gets a bin of its own, and the others share the
+    remaining bins. Where few large groups leave the bins uneven, the fullest one is
+    settled and the rest is dealt again, so no bin stays empty while another could give.
+    """
+    left, placed = dict(classes), []
+    for shard in range(shards):
+        if not left:
+            break
+        total, bins, largest = sum(s * n for s, n in left.items()), shards - shard, max(left)
+        if largest * bins > total:
+            settled = {(largest, 0): 1}
+        else:
+            settled, load = Counter(), Counter()
+            for size, low, high, b in tightest_fit(list(left.items()), bins):
+                settled[size, b] += high - low
+                load[b] += size * (high - low)
+            fullest = max(load, key=load.get)
+            if load[fullest] * bins > 1.001 * total:
+                settled = {(size, 0): n for (size, b), n in settled.items() if b == fullest}
+        for (size, b), n in settled.items():
+            placed.append((size, n, shard + b))
+            left[size] -= n
+        left = {size: n for size, n in left.items() if n}
+    runs, rank = [], Counter()
+    for size, n, shard in placed:
+        runs.append((size, rank[size], rank[size] + n, shard))
+        rank[size] += n
+    return runs
+
+
 def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     """Deal documents into ``shards`` shards of near equal bytes; equal texts stay together.
 
     A document counts as many bytes as its text has in UTF-8, plus 1; a null text counts
-    as empty and belongs with the empty ones. Returns doc_id, size, text_crc32, shard and
+    as empty and belongs with the empty ones. Copies that hold more than an even share of the
+    bytes fill a shard alone. Returns doc_id, size, text_crc32, shard and
     slot, the document's place in its shard from 0 on. Only the number of groups per size
     reaches the driver; there are at most sqrt(2 x total bytes) different sizes. An empty
     table gives no rows.

@@ -22,7 +22,7 @@ from panelkit.llm.labelled_pages import MARK, labelled_page
 from panelkit.llm.quality_classifier import classify_quality, find_cues
 from panelkit.llm.quality_rules import apply_rules
 from panelkit.llm.repeated_passages import remove_repeated_passages
-from panelkit.llm.sharding import best_fit_decreasing, shard_documents
+from panelkit.llm.sharding import best_fit_decreasing, even_shards, shard_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, chunk string, rank string, label string"
@@ -144,6 +144,23 @@ def test_best_fit_takes_the_tightest_bin():
     assert {(size, b) for size, _, _, b in runs} == {(6, 0), (5, 1), (4, 0), (3, 1), (3, 2)}
 
 
+def test_a_large_group_leaves_the_other_shards_even():
+    def loads(classes, shards):
+        out, dealt = [0] * shards, Counter()
+        for size, low, high, shard in even_shards(classes, shards):
+            assert low == dealt[size]
+            dealt[size] = high
+            out[shard] += size * (high - low)
+        assert dealt == dict(classes)
+        return sorted(out)
+
+    *others, large = loads([(50_000, 1), (100, 500), (70, 700), (1, 1000)], 8)
+    assert large == 50_000 and others[-1] <= 1.01 * others[0]
+    assert loads([(3, 4)], 3) == [3, 3, 6]
+    assert loads([(9, 1), (5, 2)], 4) == [0, 5, 5, 9]
+    assert loads([], 2) == [0, 0]
+
+
 def test_mix_stays_within_a_block_of_the_weights(spark):
     rows = [(i, "x" * 99, "big" if i % 4 else "small") for i in range(4000)]
     weights = spark.createDataFrame([("big", 1.0), ("small", 2.0)], "source string, weight double")
