@@ -2,31 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from array import array
+from fractions import Fraction
+from heapq import heapify, heappop, heappush
+from math import inf
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.ranks import stored, with_running_total
 
-#: One cycle of the schedule. Of a source with ``share`` of the cycle's slots, block k is released at
-#: slot floor(k * cycle / share) and due before slot ceil((k + 1) * cycle / share). Each slot goes to the
-#: released block that is due first.
-SCHEDULE = """
-aggregate(
-  sequence(0, cycle - 1),
-  named_struct('taken', transform(sources, s -> 0), 'slots', cast(array() as array<int>)),
-  (state, slot) -> element_at(transform(
-    array(array_min(filter(
-      transform(sources, (s, i) -> named_struct(
-        'due', ceil((state.taken[i] + 1) * cycle / s.share),
-        'source', i,
-        'released', state.taken[i] < s.share and state.taken[i] * cycle div s.share <= slot)),
-      x -> x.released)).source),
-    next -> named_struct(
-      'taken', transform(state.taken, (n, i) -> n + if(i = next, 1, 0)),
-      'slots', concat(state.slots, array(next)))), 1),
-  state -> state.slots)
-"""
-
 
 def tempered_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:
     """Weights that flatten the natural mix: each source's bytes to the given power."""
@@ -34,29 +21,38 @@ def tempered_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:
     return docs.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(F.pow(size, power).alias("weight"))
 
 
-def slot_table(weights: DataFrame, cycle: int = 1000) -> DataFrame:
-    """(source, share, turn, slot, cycle): the slots of one cycle that each source holds, in order.
+def schedule(weights: list[float], blocks: list[int]) -> array:
+    """The source of every block of the stream, in order; source i has ``blocks[i]`` blocks.
 
-    Each source gets its weight's share of about ``cycle`` slots, one at least. The table has
-    a row per slot, so its size depends on the weights only.
+    Of a source with the share w of all weights, block k is released at slot floor(k / w) and
+    due before slot ceil((k + 1) / w). Each slot goes to the released block that is due first,
+    which keeps every deadline. Shares are exact fractions, so no rounding adds up.
     """
-    total = F.sum("weight").over(Window.partitionBy())
-    shares = weights.filter("weight > 0").select(
-        "source", F.greatest(F.lit(1), F.round(F.col("weight") / total * cycle)).cast("int").alias("share")
-    )
-    return (
-        shares.agg(
-            F.sort_array(F.collect_list(F.struct("source", "share"))).alias("sources"),
-            F.sum("share").cast("int").alias("cycle"),
-        )
-        .filter("cycle > 0")
-        .select("sources", "cycle", F.posexplode(F.expr(SCHEDULE)).alias("slot", "index"))
-        .select("cycle", "slot", F.expr("sources[index].source").alias("source"), F.expr("sources[index].share").alias("share"))
-        .withColumn("turn", F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1)
-    )
+    exact = [Fraction(w) for w in weights]
+    total = sum(exact)
+    shares = [(w / total).as_integer_ratio() for w in exact]
+    taken, out, slot = [0] * len(shares), array("i"), 0
+    waiting = [(0, i) for i, n in enumerate(blocks) if n]
+    heapify(waiting)
+    ready: list[tuple[int, int]] = []
+    while waiting or ready:
+        if not ready:  # some sources have run out: on to the next release
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            i = heappop(waiting)[1]
+            part, whole = shares[i]
+            heappush(ready, (-(-(taken[i] + 1) * whole // part), i))
+        i = heappop(ready)[1]
+        out.append(i)
+        taken[i] += 1
+        if taken[i] < blocks[i]:
+            part, whole = shares[i]
+            heappush(waiting, (taken[i] * whole // part, i))
+        slot += 1
+    return out
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_bytes: int = 65536, cycle: int = 1000) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_bytes: int = 65536) -> DataFrame:
     """Give each document its place in a stream that mixes the sources by ``weights``.
 
     A source's documents, in an order as good as random, form blocks of ``block_bytes``.
@@ -65,7 +61,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_bytes:
     the others then keep their weights relative to each other. Every document appears once.
     Returns doc_id, source, n_bytes (text in UTF-8 plus 1), block and position, by which to
     order the stream. A null source counts as ''. Sources without a positive weight are left out.
-    ``weights`` (source, weight) defaults to the square root of each source's bytes.
+    ``weights`` (source, weight) defaults to the square root of each source's bytes. The driver
+    sees the size of each source and schedules the blocks, one number for each.
     """
     items = stored(
         docs.select(
@@ -74,20 +71,23 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_bytes:
             (F.octet_length(F.coalesce("text", F.lit(""))) + F.lit(1).cast("long")).alias("n_bytes"),
         )
     )
-    if weights is None:
-        weights = items.groupBy("source").agg(F.sqrt(F.sum("n_bytes")).alias("weight"))
-    slots = slot_table(weights, cycle)
-    blocks = with_running_total(items, "source", "doc_id", F.col("n_bytes"), "before").withColumn(
-        "block", F.floor(F.col("before") / block_bytes)
+    sizes = items.groupBy("source").agg(F.sum("n_bytes").alias("size"))
+    weighed = sizes.withColumn("weight", F.sqrt("size")) if weights is None else sizes.join(weights, "source")
+    sources = sorted((r["source"], r["weight"], r["size"]) for r in weighed.collect() if 0 < (r["weight"] or 0) < inf)
+    order = np.array(schedule([w for _, w, _ in sources], [-(-n // block_bytes) for _, _, n in sources]), np.int32)
+    places = np.argsort(order, kind="stable")  # by source, and by block inside
+    own = order[places]
+    blocks = np.arange(len(own)) - np.searchsorted(own, own)
+    names = pa.array([name for name, _, _ in sources], pa.string())
+    plan = docs.sparkSession.createDataFrame(
+        pa.table({"source": names.take(pa.array(own)), "block": pa.array(blocks, pa.int64()), "place": pa.array(places, pa.int64())})
     )
-    shares = slots.select("source", "share").distinct()
     return (
-        blocks.join(F.broadcast(shares), "source")  # a row per source and per slot of one cycle
-        .withColumn("turn", (F.col("block") % F.col("share")).cast("int"))
-        .join(F.broadcast(slots.drop("share")), ["source", "turn"])
-        .withColumn("in_stream", F.expr("(block div share) * cycle + slot"))
+        with_running_total(items, "source", "doc_id", F.col("n_bytes"), "before")
+        .withColumn("block", F.floor(F.col("before") / block_bytes))
+        .join(plan, ["source", "block"])
         .select(
             "doc_id", "source", "n_bytes", "block",
-            (F.col("in_stream") * block_bytes + F.col("before") % block_bytes).alias("position"),
+            (F.col("place") * block_bytes + F.col("before") % block_bytes).alias("position"),
         )
     )

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from panelkit.llm.licenses import find_licenses
-from panelkit.llm.mixing import mix_sources
+from panelkit.llm.mixing import mix_sources, schedule
 from panelkit.llm.near_duplicates import near_duplicate_groups
 from panelkit.llm.neighbours import nearest_neighbours
 from panelkit.llm.packing import pack_documents
@@ -172,6 +172,15 @@ def test_mix_stays_within_a_block_of_the_weights(spark):
         small += source == "small"
         assert abs(small - n * 2 / 3) <= 11  # one block of ten documents, and the one being filled
 
+def test_mix_keeps_to_uneven_weights_in_long_streams():
+    weights = np.array([0.61803, 0.2, 0.1234567, 0.0583, 0.0002133])
+    n, shares = 300_000, weights / weights.sum()
+    order = np.array(schedule(weights.tolist(), [n] * 5)[:n])
+    for i, share in enumerate(shares):
+        assert np.abs(np.cumsum(order == i) - share * np.arange(1, n + 1)).max() < 1 + 1e-6
+    assert Counter(schedule([1.0, 3.0, 2.0], [5, 0, 70])) == {0: 5, 2: 70}
+
+
 
 def test_mix_holds_odd_rows_once(docs):
     by_id(mix_sources(docs))
