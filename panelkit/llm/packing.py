@@ -31,28 +31,29 @@ def byte_characters() -> dict[str, int]:
 def encoder(vocabulary: str):
     """A fast encoder for a byte-level BPE vocabulary in a ``tokenizers`` JSON file.
 
-    The ids are those of the ``tokenizers`` library with special tokens read as plain
-    text; the merge order of such a vocabulary is the order of its ids.
+    With all special tokens allowed, the ids are those of the ``tokenizers`` library: a
+    special token in the text is one id. The merge order of such a vocabulary is the order
+    of its ids.
     """
     import tiktoken
 
     with open(vocabulary, encoding="utf-8") as file:
         parsed = json.load(file)
-    special = {t["content"] for t in parsed["added_tokens"]}
+    special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
     value = byte_characters()
     ranks = {bytes(value[c] for c in t): i for t, i in parsed["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int) -> DataFrame:
     """Cut each document's ids, closed by ``end_id``, into pieces of ``length``; the first may be shorter."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode_ordinary
+        encode = encoder(vocabulary).encode
         for batch in batches:
             rows: list[list[int]] = [[], [], [], [], []]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encode(text.as_py() or ""), end_id], dtype="<u4")
+                ids = np.array([*encode(text.as_py() or "", allowed_special="all"), end_id], dtype="<u4")
                 bounds = [0, *range((len(ids) - 1) % length + 1, len(ids) + 1, length)]
                 for piece, (low, high) in enumerate(zip(bounds, bounds[1:])):
                     for column, x in zip(rows, (doc_id, piece, low, high - low, zlib.crc32(ids[low:high]))):

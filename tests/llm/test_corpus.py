@@ -109,7 +109,6 @@ def test_packing_keeps_every_token(docs):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     pieces, sequences = {}, {}
     for r in pack_documents(docs, path).collect():
         pieces.setdefault(r.doc_id, []).append(r)
