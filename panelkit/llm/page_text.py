@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.labelled_pages import MARK, labelled_page
 
-#: Comments, elements without readable text, tags and declarations.
+#: Comments, elements without readable text, tags and declarations. Only elements whose content is raw
+#: text run to the end of the page if they are not closed; an unclosed one of the others hides nothing.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|head|select)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|iframe)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(noscript|template|svg|select)\b(?:(?!<\2\b).)*?</\2\s*>"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
@@ -73,7 +75,7 @@ def blocks_of(page: str) -> list[Block]:
             parts.append(piece)
             linked += len(piece) if links else 0
         at = found.end()
-        tag = found[3]
+        tag = found[4]
         if not tag:
             continue
         tag = tag.lower()
@@ -83,11 +85,11 @@ def blocks_of(page: str) -> list[Block]:
             parts.append(" ")
         if tag in VOID:
             continue
-        if not found[2]:
+        if not found[3]:
             if tag == "p" or tag == "li":  # these end where the next one begins
                 while stack and (stack[-1][0] == tag or stack[-1][0] in INLINE):
                     stack.pop()
-            stack.append((tag, _names(found[4]) if found[4] else ()))
+            stack.append((tag, _names(found[5]) if found[5] else ()))
         elif any(x == tag for x, _ in stack):
             while stack.pop()[0] != tag:
                 pass

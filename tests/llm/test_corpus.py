@@ -229,6 +229,15 @@ def test_page_text(spark):
     assert text == {1: "A & B\nFirst line. More text here, and some more of it.\nSecond one is here too.", 2: "", 3: ""}
 
 
+def test_unclosed_elements_hide_no_text():
+    article = "<p>First line of it.</p><p>Second line.</p>"
+    texts = lambda page: [text for text, _ in blocks_of(page)]
+    assert texts(f"<html><head><title>No</title><meta charset=utf-8><body>{article}") == ["First line of it.", "Second line."]
+    for name in ("select", "noscript", "svg", "template"):
+        assert texts(f"<body><{name}>{article}<{name}>hidden</{name}>") == ["First line of it.", "Second line."]
+        assert texts(f"<body><{name}>hidden</{name}>{article}<{name}>") == ["First line of it.", "Second line."]
+
+
 def test_quality_classifier_on_held_out_documents(spark):
     """Invented junk and prose; half of the labels are held back."""
     draw = random.Random(5)
