@@ -13,36 +13,58 @@ from pyspark.sql import functions as F
 from panelkit.llm.mixing import mix_sources
 from panelkit.llm.near_duplicates import near_duplicate_groups
 from panelkit.llm.packing import pack_documents
-from panelkit.llm.quality_classifier import classify_quality
+from panelkit.llm.quality_classifier import good_documents
 from panelkit.llm.queries import vocabulary_path
+from panelkit.llm.ranks import stored
 from panelkit.llm.repeated_passages import remove_repeated_passages
 from panelkit.session import work_path
 
 
-def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return docs.join(verdicts.filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+#: A number of each row that the stages hand on; it holds where doc_ids repeat or are null.
+ROW, POSITION = "_row", "_position"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored number for each row."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row's number in place of its doc_id, and the other way round."""
+    swap = {"doc_id": ROW, ROW: "doc_id"}
+    return docs.select([F.col(c).alias(swap.get(c, c)) for c in docs.columns])
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects: junk and abuse."""
-    return _only(docs, classify_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    """Drop documents that the quality classifier rejects, junk and abuse, and number the others."""
+    good = good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return good.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, five-word shingles alike by 0.8 or more."""
-    return _only(docs, near_duplicate_groups(docs, percent=80))
+    """Keep one document of each group of near copies, five-word shingles alike by 0.8 or more.
+
+    It is the one with the smallest doc_id.
+    """
+    docs = _numbered(docs)
+    groups = near_duplicate_groups(_by_row(docs), percent=80).select(F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))
+    kept = groups.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first.alias("first"))
+    return docs.join(kept.select(F.col(f"first.{ROW}")), ROW, "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 35 words or more that recur in the corpus; n_chars follows the text."""
-    cut = remove_repeated_passages(docs, window=35).select(docs.columns)
+    docs = _numbered(docs)
+    cut = _by_row(remove_repeated_passages(_by_row(docs), window=35)).select(docs.columns)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Store the documents in an order that mixes the sources by their target weights."""
-    places = mix_sources(docs).select("doc_id", F.col("position").alias("__position"))
-    return docs.join(places, "doc_id").orderBy("__position").select(docs.columns)
+    docs = _numbered(docs)
+    places = mix_sources(_by_row(docs)).select(F.col("doc_id").alias(ROW), F.col("position").alias(POSITION))
+    return docs.join(places, ROW).orderBy(POSITION).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -220,23 +220,22 @@ def co_train(
     return QualityModel(*models, calibrate(scores, target[held]))
 
 
-def classify_quality(docs: DataFrame, labels: DataFrame, labelled: int = 8000, unlabelled: int = 4000, least: float = 0.5) -> DataFrame:
-    """Score every document and keep those that are good with a chance of ``least`` or more.
+def _described(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), metadata_features().alias("metadata"))
 
-    Good means labelled quality 1 and not toxic. Cues, the openings of words that only bad labelled
-    documents have, count whole in texts of any length. The model is fitted on the driver to at most
-    ``labelled`` labelled and ``unlabelled`` other documents, those with the smallest hash of
-    their id, as word hashes; it then scores whole texts of all documents. Returns doc_id, score
-    and kept. Null texts count as empty. Rows without a quality label aren't used, and a missing
-    toxic label counts as not toxic. If the labels lack a class, every score is null and every
-    document is kept.
+
+def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int, unlabelled: int) -> Callable[[pa.Array, pa.Array], np.ndarray] | None:
+    """A function from texts and their metadata features to the chances that they are good.
+
+    It is fitted on the driver to at most ``labelled`` labelled and ``unlabelled`` other documents,
+    those with the smallest hash of their id, as word hashes. Of rows that repeat an id, one is used.
+    None if the labels lack a class.
     """
     target = F.when(F.col("quality").isNotNull(), ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1)).cast("int"))
     known = labels.select("doc_id", target.alias("target")).filter("target is not null").groupBy("doc_id").agg(F.min("target").alias("target"))
     order = F.xxhash64("doc_id")
     rest = docs.select("doc_id").join(known, "doc_id", "left_anti").select("doc_id", F.lit(-1).alias("target"))
-    chosen = known.orderBy(order).limit(labelled).unionByName(rest.orderBy(order).limit(unlabelled))
-    described = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), metadata_features().alias("metadata"))
+    chosen = known.orderBy(order).limit(labelled).unionByName(rest.orderBy(order).limit(unlabelled)).distinct()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
@@ -251,15 +250,16 @@ def classify_quality(docs: DataFrame, labels: DataFrame, labelled: int = 8000, u
             )
 
     sample = (
-        described.join(F.broadcast(chosen), "doc_id")  # bounded by the two parameters
+        _described(docs).join(F.broadcast(chosen), "doc_id")  # bounded by the two parameters
         .select("doc_id", "text", "metadata", "target")
+        .dropDuplicates(["doc_id"])
         .mapInArrow(read, "doc_id long, target int, metadata array<int>, words binary, openings binary")
         .toArrow()
     )
     order = np.argsort(sample.column("doc_id").to_numpy(), kind="stable")
     targets = sample.column("target").to_numpy()[order]
     if not {0, 1} <= set(targets.tolist()):
-        return docs.select("doc_id", F.lit(None).cast("double").alias("score"), F.lit(True).alias("kept"))
+        return None
     metadata = _metadata_examples(sample.column("metadata").take(pa.array(order)))
     rows, starts = _arrays(sample.column("words"), np.int32, order), _arrays(sample.column("openings"), np.uint64, order)
     del sample
@@ -272,9 +272,41 @@ def classify_quality(docs: DataFrame, labels: DataFrame, labelled: int = 8000, u
     ids[bounds[1:] - 1] = cue_feature(counts)
     model = co_train(Examples(ids, bounds, _text_values(ids, bounds)), metadata, targets)
 
+    return lambda texts, features: model.score(text_examples(texts, cues), _metadata_examples(features))
+
+
+def classify_quality(docs: DataFrame, labels: DataFrame, labelled: int = 8000, unlabelled: int = 4000, least: float = 0.5) -> DataFrame:
+    """Score every document and keep those that are good with a chance of ``least`` or more.
+
+    Good means labelled quality 1 and not toxic. Cues, the openings of words that only bad labelled
+    documents have, count whole in texts of any length. The model learns from a sample (see
+    ``fit_quality``) and scores whole texts of all documents. Returns doc_id, score
+    and kept. Null texts count as empty. Rows without a quality label aren't used, and a missing
+    toxic label counts as not toxic. If the labels lack a class, every score is null and every
+    document is kept.
+    """
+    chances = fit_quality(docs, labels, labelled, unlabelled)
+    if chances is None:
+        return docs.select("doc_id", F.lit(None).cast("double").alias("score"), F.lit(True).alias("kept"))
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
-            chance = model.score(text_examples(batch.column(1), cues), _metadata_examples(batch.column(2)))
+            chance = chances(batch.column(1), batch.column(2))
             yield pa.record_batch([batch.column(0), pa.array(chance), pa.array(chance >= least)], ["doc_id", "score", "kept"])
 
-    return described.mapInArrow(score, "doc_id long, score double, kept boolean")
+    return _described(docs).mapInArrow(score, "doc_id long, score double, kept boolean")
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, labelled: int = 8000, unlabelled: int = 4000, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that ``classify_quality`` keeps, each judged by itself, whatever its doc_id."""
+    chances = fit_quality(docs, labels, labelled, unlabelled)
+    if chances is None:
+        return docs
+    names = docs.columns
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, names.index("text")):
+            good = chances(batch.column(names.index("text")), batch.column(len(names))) >= least
+            yield batch.select(names).filter(pa.array(good))
+
+    return docs.withColumn("__metadata", metadata_features()).mapInArrow(keep, docs.schema)

@@ -171,6 +171,7 @@ def test_mix_stays_within_a_block_of_the_weights(spark):
         small += source == "small"
         assert abs(small - n * 2 / 3) <= 11  # one block of ten documents, and the one being filled
 
+
 def test_mix_keeps_to_uneven_weights_in_long_streams():
     weights = np.array([0.61803, 0.2, 0.1234567, 0.0583, 0.0002133])
     n, shares = 300_000, weights / weights.sum()
@@ -180,7 +181,6 @@ def test_mix_keeps_to_uneven_weights_in_long_streams():
     assert Counter(schedule([1.0, 3.0, 2.0], [5, 0, 70])) == {0: 5, 2: 70}
 
 
-
 def test_mix_holds_odd_rows_once(docs):
     by_id(mix_sources(docs))
 
@@ -299,3 +299,23 @@ def test_digest_of_kept_words(spark, tmp_path, docs):
     for r in repeated_passages(spark, str(tmp_path)).collect():
         if not r.n_removed:
             assert r.kept_sha256 == hashlib.sha256(" ".join(WORD.findall(TEXTS[r.doc_id] or "")).encode()).hexdigest()
+
+
+def test_pipeline_keeps_repeated_rows_once(spark, tmp_path):
+    """Made-up texts of two sources; some rows repeat, some have no doc_id."""
+    import corpus_pipeline
+
+    draw = random.Random(2)
+    text = lambda: " ".join(f"w{draw.randrange(10**6)}" for _ in range(300))
+    rows = [(i, text(), "en", "big" if i % 5 else "small", 1) for i in range(1500)]
+    rows += [rows[7]] * 3 + [(None, text(), "en", "big", 1) for _ in range(4)]
+    spark.createDataFrame(rows, SCHEMA.split(", chunk")[0]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    whole = Counter(r.doc_id for r in pieces if r.start == 0)
+    assert whole == Counter([*range(1500), *[None] * 4])
+    assert sum(r.length for r in pieces if r.doc_id == 7) > 300
+    sequences = {r.sequence_id for r in pieces}
+    assert sequences == set(range(len(sequences)))
+    filled = Counter(r.sequence_id for r in pieces for _ in range(r.length))
+    assert max(filled.values()) <= LENGTH
