@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.mixing import mix_sources
 from panelkit.llm.near_duplicates import near_duplicate_groups
-from panelkit.llm.packing import pack_documents
+from panelkit.llm.packing import pack_stream
 from panelkit.llm.quality_classifier import good_documents
 from panelkit.llm.queries import vocabulary_path
 from panelkit.llm.ranks import stored
@@ -20,7 +20,8 @@ from panelkit.llm.repeated_passages import remove_repeated_passages
 from panelkit.session import work_path
 
 
-#: A number of each row that the stages hand on; it holds where doc_ids repeat or are null.
+#: Columns that the stages hand on: a number of each row, which holds where doc_ids repeat or are null,
+#: and the row's place in the mixed stream.
 ROW, POSITION = "_row", "_position"
 
 
@@ -61,15 +62,16 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store the documents in an order that mixes the sources by their target weights."""
+    """Give the documents places in a stream that mixes the sources by their target weights, and store them in that order."""
     docs = _numbered(docs)
     places = mix_sources(_by_row(docs)).select(F.col("doc_id").alias(ROW), F.col("position").alias(POSITION))
-    return docs.join(places, ROW).orderBy(POSITION).select(docs.columns)
+    return docs.join(places, ROW).orderBy(POSITION).select(*docs.columns, POSITION)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all documents into sequences of at most 1024 tokens."""
-    return pack_documents(docs, vocabulary_path(), length=1024, end_id=2)
+    """Pack all documents into sequences of at most 1024 tokens that follow the mixed stream."""
+    docs = docs if POSITION in docs.columns else mix(spark, docs, sf_dir)
+    return pack_stream(docs, vocabulary_path(), POSITION, length=1024, end_id=2)
 
 
 STAGES = [

@@ -45,23 +45,29 @@ def encoder(vocabulary: str):
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int) -> DataFrame:
-    """Cut each document's ids, closed by ``end_id``, into pieces of ``length``; the first may be shorter."""
+def token_pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int, position: str | None = None) -> DataFrame:
+    """Cut each document's ids, closed by ``end_id``, into pieces of ``length``; the first may be shorter.
+
+    Pieces carry the document's number in the column ``position``, if one is named.
+    """
+    schema = PIECES + (", position long" if position else "")
+    names = schema.replace(",", "").split()[::2]
+    kinds = (pa.int64(), pa.int32(), *[pa.int64()] * (len(names) - 2))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary).encode
         for batch in batches:
-            rows: list[list[int]] = [[], [], [], [], []]
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            rows: list[list[int]] = [[] for _ in names]
+            for doc_id, text, *place in zip(batch.column(0).to_pylist(), batch.column(1), *(x.to_pylist() for x in batch.columns[2:])):
                 ids = np.array([*encode(text.as_py() or "", allowed_special="all"), end_id], dtype="<u4")
                 bounds = [0, *range((len(ids) - 1) % length + 1, len(ids) + 1, length)]
                 for piece, (low, high) in enumerate(zip(bounds, bounds[1:])):
-                    for column, x in zip(rows, (doc_id, piece, low, high - low, zlib.crc32(ids[low:high]))):
+                    for column, x in zip(rows, (doc_id, piece, low, high - low, zlib.crc32(ids[low:high]), *place)):
                         column.append(x)
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.record_batch([pa.array(x, k) for x, k in zip(rows, kinds)], PIECES.replace(",", "").split()[::2])
+            yield pa.record_batch([pa.array(x, k) for x, k in zip(rows, kinds)], names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
+    places = [F.col(position).cast("long")] if position else []
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *places).mapInArrow(cut, schema)
 
 
 def best_fit_runs(counts: dict[int, int], length: int) -> list[tuple[int, int, int, int, int]]:
@@ -131,3 +137,41 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = 1024, end_id:
             (F.col("first") + F.col("rank") - F.col("low")).alias("sequence_id"), "offset",
         )
     )
+
+
+def pack_stream(
+    docs: DataFrame, vocabulary: str, position: str, length: int = 1024, end_id: int = 2, stretch: int = 4 << 20
+) -> DataFrame:
+    """Pack documents into sequences that follow their order in a stream.
+
+    Documents whose ``position`` lies in the same stretch of the stream are packed together by
+    best fit, so every stretch of sequences has the stream's mix. ``sequence_id`` counts the
+    sequences in stream order, by their earliest piece within a stretch. Columns and pieces are
+    those of ``pack_documents``. The driver sees one number for each stretch.
+    """
+
+    def pack(table: pa.Table) -> pa.Table:
+        lengths, piece, place = (table.column(c).to_numpy() for c in ("length", "piece", "position"))
+        in_stream = np.empty(len(place), np.int64)
+        in_stream[np.lexsort((piece, place))] = np.arange(len(place))
+        order = np.lexsort((in_stream, lengths))
+        sizes, starts, counts = np.unique(lengths[order], return_index=True, return_counts=True)
+        start_of = dict(zip(sizes.tolist(), starts.tolist()))
+        sequence, offset = np.empty(len(place), np.int64), np.empty(len(place), np.int64)
+        for size, low, high, first, at in best_fit_runs(dict(zip(sizes.tolist(), counts.tolist())), length):
+            own = order[start_of[size] + low : start_of[size] + high]
+            sequence[own], offset[own] = np.arange(first, first + high - low), at
+        earliest = np.full(sequence.max() + 1, len(place))
+        np.minimum.at(earliest, sequence, in_stream)
+        number = np.argsort(np.argsort(earliest))
+        out = table.drop_columns(["position"])
+        return out.append_column("sequence", pa.array(number[sequence])).append_column("offset", pa.array(offset))
+
+    pieces = token_pieces(docs, vocabulary, length, end_id, position).withColumn("stretch", F.expr(f"position div {stretch}"))
+    packed = stored(pieces.groupBy("stretch").applyInArrow(pack, f"{PIECES}, stretch long, sequence long, offset long"))
+    sizes = sorted(map(tuple, packed.groupBy("stretch").agg(F.max("sequence") + 1).collect()))
+    before = np.cumsum([0, *(n for _, n in sizes)]).tolist()
+    firsts = docs.sparkSession.createDataFrame([(s, b) for (s, _), b in zip(sizes, before)], "stretch long, first long")
+    return packed.join(F.broadcast(firsts), "stretch").select(  # a row for each stretch
+        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("first") + F.col("sequence")).alias("sequence_id"), "offset"
+    )

@@ -301,7 +301,7 @@ def test_digest_of_kept_words(spark, tmp_path, docs):
             assert r.kept_sha256 == hashlib.sha256(" ".join(WORD.findall(TEXTS[r.doc_id] or "")).encode()).hexdigest()
 
 
-def test_pipeline_keeps_repeated_rows_once(spark, tmp_path):
+def test_pipeline_keeps_repeated_rows_once_and_follows_the_mix(spark, tmp_path):
     """Made-up texts of two sources; some rows repeat, some have no doc_id."""
     import corpus_pipeline
 
@@ -319,3 +319,6 @@ def test_pipeline_keeps_repeated_rows_once(spark, tmp_path):
     assert sequences == set(range(len(sequences)))
     filled = Counter(r.sequence_id for r in pieces for _ in range(r.length))
     assert max(filled.values()) <= LENGTH
+    # the small source has a third of the weight and a fifth of the documents, so it runs out early
+    small = [r.sequence_id for r in pieces if r.doc_id is not None and r.doc_id % 5 == 0]
+    assert np.mean(small) < 0.42 * len(sequences)
