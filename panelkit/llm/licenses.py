@@ -43,6 +43,7 @@ NOTICES = {
     "This is free and unencumbered software released into the public domain": "unlicense",
 }
 #: Text blocks have twice so many words and overlap by half, so a notice up to this long lies in one whole.
+#: A longer notice is looked for in blocks of twice its own length.
 BLOCK_WORDS = 64
 
 FOUND = (
@@ -83,6 +84,7 @@ def find_licenses(docs: DataFrame, threshold: float = 0.9, notices: dict[str, st
     Null texts have no words and no labels. An empty table gives no rows.
     """
     sets = [np.unique(_hashes(t)) for t in notices]
+    steps = [max(BLOCK_WORDS, len(_hashes(t))) for t in notices]
     tokens = np.unique(np.concatenate(sets))
     often = token_counts(docs, tokens)
     need = [int(np.ceil(threshold * len(s) - 1e-9)) for s in sets]
@@ -98,12 +100,12 @@ def find_licenses(docs: DataFrame, threshold: float = 0.9, notices: dict[str, st
     def matches(token: np.ndarray, low: int, high: int, triggers: np.ndarray) -> dict[tuple[str, int], float]:
         """Notices in the blocks of the document with words low:high that hold a rare notice word."""
         found: dict[tuple[str, int], float] = {}
-        blocks = {b for t in triggers for b in ((t - low) // BLOCK_WORDS, (t - low) // BLOCK_WORDS - 1) if b >= 0}
-        for b in sorted(blocks):
-            first = low + b * BLOCK_WORDS
-            block = token[first : min(high, first + 2 * BLOCK_WORDS)]
+        blocks = {(step, b) for step in set(steps) for t in triggers for b in ((t - low) // step, (t - low) // step - 1) if b >= 0}
+        for step, b in sorted(blocks):
+            first = low + b * step
+            block = token[first : min(high, first + 2 * step)]
             held = set(block[block >= 0].tolist())
-            candidates = {(i, place) for t in held & starters.keys() for i, place in starters[t]}
+            candidates = {(i, place) for t in held & starters.keys() for i, place in starters[t] if steps[i] == step}
             for i in {i for i, place in candidates if len(order[i]) - place >= need[i] and len(block) >= need[i]}:
                 share = len(members[i] & held)
                 if share >= need[i]:

@@ -193,6 +193,14 @@ def test_license_phrases_and_notices(docs):
     assert (notice.first_word, notice.labels, notice.score) == (2, "cc-by,cc-by-nc", 1.0)
 
 
+def test_long_license_notices_are_found_anywhere(spark):
+    """A made-up notice of 300 words at several places of a text."""
+    notice = " ".join(f"term{i}" for i in range(300))
+    rows = [(n, "other " * n + notice + " other" * 500) for n in (0, 63, 150, 299, 450)]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notices={notice: "long", "a short notice": "short"})
+    assert {(r.labels, r.score) for r in found.collect()} == {("long", 1.0)}
+
+
 def test_neighbours_find_what_brute_force_finds(spark):
     draw = np.random.RandomState(3)
     vectors = draw.randn(3000, 16).astype(np.float32)
