@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelkit.llm.licenses import find_licenses
 from panelkit.llm.mixing import mix_sources
 from panelkit.llm.near_duplicates import near_duplicate_groups
+from panelkit.llm.near_vectors import near_vector_groups
 from panelkit.llm.neighbours import nearest_neighbours
 from panelkit.llm.packing import pack_documents
 from panelkit.llm.page_text import extract_text
@@ -17,6 +18,7 @@ from panelkit.llm.quality_classifier import classify_quality
 from panelkit.llm.quality_rules import apply_rules
 from panelkit.llm.repeated_passages import remove_repeated_passages
 from panelkit.llm.sharding import shard_documents
+from panelkit.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,3 +92,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score and verdict of every document, learnt from the labelled ones."""
     return classify_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's values on the 32 strongest principal components, one row per component."""
+    return (
+        whiten(_table(spark, data_dir, "embeddings"), components=32)
+        .select("*", F.posexplode("whitened").alias("at", "value"))
+        .select(
+            "vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+            F.col("value").alias("whitened"), F.get("explained", "at").alias("explained"), "identity_error",
+        )
+    )
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every vector under a cosine of 0.9 or more, and its number of links."""
+    return near_vector_groups(_table(spark, data_dir, "embeddings"), least=0.9)
