@@ -44,3 +44,23 @@ def dense_index(df: DataFrame, order: Sequence[Column], name: str = "index") ->
         .withColumn(name, F.col("_offset") + F.col("_local"))
         .drop("_mid", "_part", "_local", "_offset")
     )
+
+
+def mean_ranks(df: DataFrame, group: str, value: str, name: str, pieces: int = 200) -> DataFrame:
+    """(group, value, ``name``): rank of every distinct value in its group, ties sharing their mean rank.
+
+    Values are counted first. Each group's distinct values are then cut into ``pieces`` at their
+    approximate quantiles; a rank is the count of all earlier pieces plus a window over its own, so no
+    task sees a whole group.
+    """
+    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    shares = [i / pieces for i in range(1, pieces)]
+    bounds = counts.groupBy(group).agg(F.percentile_approx(value, shares).alias("_bounds"))
+    cut = counts.join(bounds, group).withColumn("_piece", F.size(F.filter("_bounds", lambda b: b < F.col(value))))
+    earlier = Window.partitionBy(group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = cut.groupBy(group, "_piece").agg(F.sum("_n").alias("_size")).select(
+        group, "_piece", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start")
+    )
+    inside = Window.partitionBy(group, "_piece").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_start") + F.coalesce(F.sum("_n").over(inside), F.lit(0))
+    return cut.join(starts, [group, "_piece"]).select(group, value, (before + (F.col("_n") + 1) / 2).alias(name))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.operators.aggregates import attach_scalar
+from panelkit.operators.dedup import exact_dedup
 from panelkit.schema import DEFAULT_SPEC, PanelSpec
 
 
@@ -116,3 +117,45 @@ def series_completeness(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFr
         (F.col("n_rows") / span).alias("completeness"),
         "longest_gap_days",
     )
+
+
+DAILY_COUNTS = ("new_cases", "new_deaths", "new_tests", "new_vaccinations")
+RUNNING_TOTALS = (
+    "total_cases", "total_deaths", "total_tests", "total_vaccinations",
+    "people_vaccinated", "people_fully_vaccinated", "total_boosters",
+)
+
+
+def continuous_series(
+    raw: DataFrame,
+    counts: Sequence[str] = DAILY_COUNTS,
+    totals: Sequence[str] = RUNNING_TOTALS,
+    spec: PanelSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """One row per location and calendar day between its first and last report.
+
+    Days without a report, or with several different ones, count nothing new and keep the running
+    totals of the day before. A total that was never reported is 0; one that falls is kept. Each
+    reported row brings the unreported days after it, so one partitioning by location does all.
+    """
+    key = Window.partitionBy(spec.entity, spec.time)
+    single = (
+        exact_dedup(raw).repartition(spec.entity)
+        .withColumn("_versions", F.count(F.lit(1)).over(key))
+        .where(F.col("_versions") == 1)
+    )
+    known = lambda c: F.nanvl(c, F.lit(None).cast("double"))
+    so_far = _series(spec).rowsBetween(Window.unboundedPreceding, 0)
+    following = F.date_sub(F.lead(spec.time).over(_series(spec)), 1)
+    days = single.select(
+        spec.entity,
+        F.col(spec.time).alias("_reported"),
+        F.sequence(F.col(spec.time), F.coalesce(following, F.col(spec.time))).alias("_days"),
+        *[F.coalesce(known(c), F.lit(0.0)).alias(c) for c in counts],
+        *[F.coalesce(F.last(known(c), ignorenulls=True).over(so_far), F.lit(0.0)).alias(c) for c in totals],
+    ).withColumn(spec.time, F.explode("_days"))
+    reported = F.col(spec.time) == F.col("_reported")
+    return days.select(
+        spec.entity, spec.time, reported.alias("is_reported"),
+        *[F.when(reported, F.col(c)).otherwise(0.0).alias(c) for c in counts], *totals,
+    )

@@ -42,3 +42,22 @@ SELECT location, min(date) AS first_date, max(date) AS last_date, count(*) AS n_
        CAST(max(step) AS INTEGER) AS longest_gap_days
 FROM s GROUP BY location
 """)
+
+_COUNTS = ("new_cases", "new_deaths", "new_tests", "new_vaccinations")
+_TOTALS = (
+    "total_cases", "total_deaths", "total_tests", "total_vaccinations",
+    "people_vaccinated", "people_fully_vaccinated", "total_boosters",
+)
+
+# Every calendar day of a location: counts of unreported days are 0, totals carry on.
+CONTINUOUS_DAILY_PANEL = f"""
+WITH single AS (
+  SELECT * FROM (SELECT DISTINCT * FROM daily_panel) QUALIFY count(*) OVER (PARTITION BY location, date) = 1),
+span AS (SELECT location, min(date) AS low, max(date) AS high FROM single GROUP BY location),
+grid AS (SELECT location, CAST(unnest(generate_series(low, high, INTERVAL 1 DAY)) AS DATE) AS date FROM span)
+SELECT g.location, g.date, s.location IS NOT NULL AS is_reported,
+  {", ".join(f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END AS {c}" for c in _COUNTS)},
+  {", ".join(f"coalesce(last_value(CASE WHEN isnan({c}) THEN NULL ELSE {c} END IGNORE NULLS) OVER w, 0.0) AS {c}" for c in _TOTALS)}
+FROM grid g LEFT JOIN single s ON g.location = s.location AND g.date = s.date
+WINDOW w AS (PARTITION BY g.location ORDER BY g.date)
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.expressions import utc_day
@@ -54,6 +54,26 @@ def latest_values(updates: DataFrame, known: Sequence[str] = DOUBLE_COLUMNS) ->
     )
 
 
+def value_history(updates: DataFrame, known: Sequence[str] = DOUBLE_COLUMNS) -> DataFrame:
+    """Every version of each (place_id, date, indicator) with the time it was in force.
+
+    ``valid_from`` is the arrival of a version's first message and belongs to it, ``valid_to`` that of
+    the next version and doesn't; the last version has none and is current. Messages that repeat the
+    value in force (NULL retracts and equals NULL) start no version. Of messages that arrive at the
+    same moment the largest update_id counts. Copies collapse before the first shuffle.
+    """
+    moments = known_indicators(updates, known).groupBy(*KEY, "received_at").agg(
+        F.max(F.struct("update_id", "value")).alias("_w")
+    )
+    values = moments.select(*KEY, F.col("received_at").alias("valid_from"), F.col("_w.value").alias("value"))
+    order = Window.partitionBy(*KEY).orderBy("valid_from")
+    repeats = F.lag("valid_from").over(order).isNotNull() & F.lag("value").over(order).eqNullSafe(F.col("value"))
+    starts = values.withColumn("_repeats", repeats).where(~F.col("_repeats"))
+    return starts.withColumn("valid_to", F.lead("valid_from").over(order)).select(
+        *KEY, "valid_from", "valid_to", "value", F.col("valid_to").isNull().alias("is_current")
+    )
+
+
 def orphan_updates(updates: DataFrame, places: DataFrame) -> DataFrame:
     """One row per distinct update_id whose place_id has no row in places."""
     ids = places.select("place_id").distinct()

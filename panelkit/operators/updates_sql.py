@@ -100,3 +100,19 @@ WITH m AS (SELECT DISTINCT update_id, place_id, date, lower(trim(indicator)) AS
 SELECT date, indicator, count(*) AS n_messages, count(DISTINCT place_id) AS n_places, sum(value) AS sum_value
 FROM m GROUP BY date, indicator
 """
+
+# Versions of each value: one message per moment, runs of equal values merged,
+# each in force until the next begins.
+INDICATOR_VALUE_HISTORY = f"""
+WITH m AS (
+  SELECT place_id, date, lower(trim(indicator)) AS indicator, received_at, update_id, any_value(value) AS value
+  FROM indicator_updates WHERE lower(trim(indicator)) IN ({_KNOWN}) GROUP BY ALL),
+one AS (SELECT * FROM m QUALIFY row_number() OVER (
+          PARTITION BY place_id, date, indicator, received_at ORDER BY update_id DESC) = 1),
+steps AS (SELECT *, lag(value) OVER w AS before, row_number() OVER w AS place
+          FROM one WINDOW w AS (PARTITION BY place_id, date, indicator ORDER BY received_at)),
+starts AS (SELECT * FROM steps WHERE place = 1 OR value IS DISTINCT FROM before)
+SELECT place_id, date, indicator, received_at AS valid_from,
+       lead(received_at) OVER w AS valid_to, value, lead(received_at) OVER w IS NULL AS is_current
+FROM starts WINDOW w AS (PARTITION BY place_id, date, indicator ORDER BY received_at)
+"""

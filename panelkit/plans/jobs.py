@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from panelkit.operators import dedup as D
 from panelkit.operators import profile as P
 from panelkit.operators.cleaning import clean_panel
+from panelkit.plans import comparisons as C
 from panelkit.plans import experiments as E
 from panelkit.plans import models as M
 from panelkit.plans import reports as R
@@ -214,6 +215,48 @@ def apply_feed(spark: SparkSession, input_dir: str, table_path: str) -> DataFram
     return read_newest(spark, panel_table, ["location", "date"]).select(*PANEL_COLUMNS)
 
 
+def corrected_panel(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Merge the correction feed into the keyed panel, recompute what depends on it and write the whole table.
+
+    The table is replaced in one step, so a stop at any point leaves the one before, and a rerun gives
+    the same rows. Corrections for unknown places are written beside it.
+    """
+    from panelkit.operators.derived import recompute_derived
+    from panelkit.operators.updates import apply_updates, latest_values, orphan_updates
+    from panelkit.sources.sinks import read_version, write_version
+    from panelkit.sources.tables import read_places, read_updates
+
+    keyed_rows, quarantine = D.keyed_with_quarantine(read_panel(spark, input_dir))
+    updates, places = read_updates(spark, input_dir), read_places(spark, input_dir)
+    _save(orphan_updates(updates, places), output_dir, "orphan_updates")
+    corrected = recompute_derived(apply_updates(keyed_rows, quarantine, latest_values(updates), places))
+    write_version(corrected, _out(output_dir, "panel"), order=("date", "location"))
+    return read_version(spark, _out(output_dir, "panel"))
+
+
+def case_forecast_backtest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Errors of weekly case forecasts at each quarter's start; the weekly samples are written too."""
+    from panelkit.plans.forecasts import backtest, weekly_samples
+
+    _save(weekly_samples(D.keyed_panel(read_panel(spark, input_dir))), output_dir, "weekly_samples")
+    _save(backtest(spark.read.parquet(_out(output_dir, "weekly_samples"))), output_dir, "forecast_errors")
+    return spark.read.parquet(_out(output_dir, "forecast_errors"))
+
+
+def geographic_spread(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """How many locations cases and deaths had reached by each month's end, per continent."""
+    _save(C.geographic_spread(D.keyed_panel(read_panel(spark, input_dir))), output_dir, "geographic_spread")
+    return spark.read.parquet(_out(output_dir, "geographic_spread"))
+
+
+def vaccination_rollout(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Days from first doses to each share of people vaccinated, per income group."""
+    from panelkit.sources.tables import read_countries
+
+    _save(C.vaccination_rollout(read_panel(spark, input_dir), read_countries(spark, input_dir)), output_dir, "vaccination_rollout")
+    return spark.read.parquet(_out(output_dir, "vaccination_rollout"))
+
+
 def validation(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Count raw panel rows breaking each data-quality rule; write the report."""
     from panelkit.operators.validation import validation_counts
@@ -258,6 +301,10 @@ JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
     "vaccinations_forest": vaccinations_forest,
     "deaths_models": deaths_models,
     "new_cases_models": new_cases_models,
+    "corrected_panel": corrected_panel,
+    "case_forecast_backtest": case_forecast_backtest,
+    "geographic_spread": geographic_spread,
+    "vaccination_rollout": vaccination_rollout,
 }
 
 

@@ -20,6 +20,7 @@ from panelkit.operators import updates as U
 from panelkit.operators import validation as V
 from panelkit.operators.cleaning import clean_panel as _clean
 from panelkit.operators.dedup import keyed_panel as keyed_panel_of
+from panelkit.plans import comparisons as C
 from panelkit.plans import experiments as E
 from panelkit.plans import models as M
 from panelkit.plans import reports as R
@@ -243,6 +244,24 @@ def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.feed_coverage(_keyed(spark, data_dir), read_updates(spark, data_dir), read_places(spark, data_dir))
 
 
+def continuous_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every calendar day of each location, running totals carried over days without a report."""
+    return TS.continuous_series(_raw(spark, data_dir))
+
+
+# ----------------------------------------------------------- comparisons
+
+
+def cases_to_deaths_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country code: how closely deaths follow cases after 0 to 35 days."""
+    return C.cases_to_deaths_lag(_keyed(spark, data_dir))
+
+
+def excess_mortality_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of population traits with cumulative excess mortality across locations."""
+    return C.excess_mortality_risk_factors(_raw(spark, data_dir), read_countries(spark, data_dir))
+
+
 # ------------------------------------------------ sampling and features
 
 
@@ -290,6 +309,11 @@ def latest_indicator_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.latest_values(read_updates(spark, data_dir))
 
 
+def indicator_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each corrected value with the time it was in force."""
+    return U.value_history(read_updates(spark, data_dir))
+
+
 def orphan_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed messages naming a place the place table lacks."""
     return U.orphan_updates(read_updates(spark, data_dir), read_places(spark, data_dir))
@@ -517,3 +541,23 @@ def deaths_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_cases_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All new-case experiments as one table."""
     return J.new_cases_models(spark, data_dir, work_path(spark, "new_cases_models"))
+
+
+def corrected_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel with the corrections merged and all dependent columns recomputed."""
+    return J.corrected_panel(spark, data_dir, work_path(spark, "corrected_panel"))
+
+
+def case_forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of weekly case forecasts made at the start of each quarter."""
+    return J.case_forecast_backtest(spark, data_dir, work_path(spark, "case_forecasts"))
+
+
+def geographic_spread_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations reached by cases and deaths per continent and month."""
+    return J.geographic_spread(spark, data_dir, work_path(spark, "geographic_spread"))
+
+
+def vaccination_rollout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from first doses to 10, 40 and 70 percent vaccinated, per income group."""
+    return J.vaccination_rollout(spark, data_dir, work_path(spark, "vaccination_rollout"))

@@ -72,3 +72,22 @@ def read_newest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFram
     values = [c for c in table.columns if c not in (*keys, "batch_id")]
     newest = table.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("newest"))
     return newest.select(*keys, "newest.*")
+
+
+def write_version(rows: DataFrame, path: str, order: Sequence[str] = ()) -> None:
+    """Write a whole table as the next version under ``path``.
+
+    The version appears by one rename, so readers see the old table or the new one, and a run that
+    stopped part way leaves the old one. Earlier versions stay.
+    """
+    written = read_if_exists(rows.sparkSession, path)
+    last = None if written is None else written.agg(F.max("version")).first()[0]
+    number = 0 if last is None else last + 1
+    write_partitioned(rows.withColumn("version", F.lit(number).cast("int")), path, ["version"], order)
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table written by ``write_version``."""
+    table = spark.read.parquet(path)
+    newest = table.agg(F.max("version")).first()[0]
+    return table.where(F.col("version") == newest).drop("version")

@@ -10,6 +10,7 @@ from conftest import data_dir, duck_over, norm_rows
 from panelkit import queries as q
 from panelkit.operators import aggregates_sql as aq
 from panelkit.operators import dedup_sql as dq
+from panelkit.operators import derived_sql as dv
 from panelkit.operators import features_sql as fq
 from panelkit.operators import places_sql as plq
 from panelkit.operators import profile_sql as pq
@@ -17,6 +18,7 @@ from panelkit.operators import sampling_sql as sq
 from panelkit.operators import timeseries_sql as tq
 from panelkit.operators import updates_sql as uq
 from panelkit.operators import validation_sql as vq
+from panelkit.plans import comparisons_sql as cs
 from panelkit.plans import reports_sql as rs
 
 PAIRS = {
@@ -80,6 +82,13 @@ PAIRS = {
     "hospital_load_job": (q.hospital_load_job, rs.HOSPITAL_LOAD_BY_PERIOD),
     "reproduction_rate_job": (q.reproduction_rate_job, rs.REPRODUCTION_BY_GROUP),
     "vaccination_share_job": (q.vaccination_share_job, rs.VACCINATION_SHARE),
+    "indicator_value_history": (q.indicator_value_history, uq.INDICATOR_VALUE_HISTORY),
+    "continuous_daily_panel": (q.continuous_daily_panel, tq.CONTINUOUS_DAILY_PANEL),
+    "corrected_panel_job": (q.corrected_panel_job, dv.CORRECTED_PANEL),
+    "cases_to_deaths_lag": (q.cases_to_deaths_lag, cs.CASES_TO_DEATHS_LAG),
+    "excess_mortality_risk_factors": (q.excess_mortality_risk_factors, cs.EXCESS_MORTALITY_RISK_FACTORS),
+    "geographic_spread_job": (q.geographic_spread_job, cs.GEOGRAPHIC_SPREAD),
+    "vaccination_rollout_job": (q.vaccination_rollout_job, cs.VACCINATION_ROLLOUT),
 }
 
 FOLDERS = ("sf0.001", "odd")
