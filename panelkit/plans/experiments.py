@@ -54,13 +54,13 @@ def run(
     metrics: Sequence[str] = ("rmse", "r2"),
     splits: Sequence[str] = TRAIN_TEST,
     keep_cached: bool = False,
-    category: str | None = None,
-    levels: Sequence[str] | None = None,
+    group: str | None = None,
+    reference: str | None = None,
 ) -> Experiment:
     """Fit ``estimator`` on the frame's training rows and score every row."""
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fitted = M.fit(frame.where(F.col("split") == "train"), features, label, estimator, category, levels)
+        fitted = M.fit(frame.where(F.col("split") == "train"), features, label, estimator, group, reference)
         scored = fitted.score(frame)
         lazy = M.metrics_long(scored, label, metrics, splits)
         errors = frame.sparkSession.createDataFrame(lazy.collect(), lazy.schema)  # a few rows, while the features are cached
@@ -83,28 +83,26 @@ def deaths_features(frame: DataFrame, label: str = "total_deaths", threshold: fl
     return [r.feature for r in chosen]
 
 
-def lagged_frame(keyed: DataFrame, fraction: float = 0.8, seed: int = 42):
-    """Previous-row values of every double column, the day count and location slots.
+def lagged_frame(keyed: DataFrame, fraction: float = 0.8, seed: int = 42) -> tuple[DataFrame, list[str]]:
+    """Previous-row values of every double column and the day count.
 
     Each location's first row (no previous row) is dropped; days_since_start
-    and the one-hot location slots are computed on the remaining rows. The
-    lagged rows are persisted (the indexer fit and the model fit both read
-    them); the persisted frame is returned last so the caller can free it.
+    is counted on the remaining rows.
     """
     cols = double_columns(keyed)
     lagged = lag_features(keyed, cols)
     prev = [f"{c}_prev_day" for c in cols]
     lagged = lagged.dropna(subset=prev)
     lagged = days_since_start(lagged).withColumn("days_since_start", F.col("days_since_start").cast("double"))
-    lagged = lagged.persist(StorageLevel.MEMORY_AND_DISK)
+    return with_split(lagged, fraction, seed), prev + ["days_since_start"]
+
+
+def with_location_slots(frame: DataFrame) -> DataFrame:
+    """Add ``location_encoded``: a slot for every location but the last by falling number of rows."""
     indexer = StringIndexer(inputCol="location", outputCol="location_index", stringOrderType="frequencyDesc")
     encoder = OneHotEncoder(inputCol="location_index", outputCol="location_encoded", dropLast=True)
-    index_model = indexer.fit(lagged)
-    indexed = index_model.transform(lagged)
-    encoded = encoder.fit(indexed).transform(indexed)
-    # Locations with a one-hot slot: all but the last in frequency order.
-    levels = list(index_model.labels)[:-1]
-    return with_split(encoded, fraction, seed), prev + ["days_since_start", "location_encoded"], levels, lagged
+    indexed = indexer.fit(frame).transform(frame)
+    return encoder.fit(indexed).transform(indexed)
 
 
 def smoothed_frame(keyed: DataFrame, frame_rows=(-2, 0), fraction: float = 0.7, seed: int = 42):
@@ -203,11 +201,20 @@ def deaths_models(keyed: DataFrame, label: str = "total_deaths", threshold: floa
 
 
 def next_day_cases(keyed: DataFrame, estimator, name: str) -> Experiment:
-    frame, feats, levels, base = lagged_frame(keyed)
+    """New cases from the previous row's values, the day count and the location.
+
+    Trees get a one-hot slot for each location but one. Least squares gets the same fit from an
+    intercept for each location, which needs no column per location.
+    """
+    frame, feats = lagged_frame(keyed)
+    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return run(name, frame, feats, "new_cases", estimator, category="location", levels=levels)
+        if isinstance(estimator, M.ExactLeastSquares):
+            rarest = frame.groupBy("location").count().orderBy("count", F.desc("location")).first()
+            return run(name, frame, feats, "new_cases", estimator, keep_cached=True, group="location", reference=rarest["location"])
+        return run(name, with_location_slots(frame), [*feats, "location_encoded"], "new_cases", estimator)
     finally:
-        base.unpersist()
+        frame.unpersist()
 
 
 def smoothed_cases_forest(keyed: DataFrame) -> Experiment:

@@ -6,14 +6,15 @@ per-place constant next to the place's one-hot slots), falls back to an
 iterative solver whose fit is only approximate. This module fits the
 least-squares solution exactly, with the minimum-norm coefficients when the
 features are collinear, so predictions are the unique least-squares ones.
+A model with an intercept per group is fitted on deviations from the groups'
+means, so no column per group is ever built.
 
 Work split:
 
 1. One aggregate gives the count, mean and deviation of every numeric feature.
 2. ``mapInPandas`` reduces each partition's rows to the R factor of its
-   centred, scaled design matrix ``[1, X, D, y]`` (D: one-hot slots of an
-   optional category), using NumPy's QR in the task; a second pass merges
-   groups of R factors. Each R is (k+2) x (k+2), independent of the row count.
+   centred, scaled design matrix ``[1, X, y]``, using NumPy's QR in the task;
+   a second pass merges groups of R factors. Each R is (k+2) x (k+2), independent of the row count.
 3. The driver stacks the few remaining R factors, takes a final QR and solves
    the triangular system with a rank-revealing least-squares call.
 
@@ -24,11 +25,11 @@ condition number is not squared.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,47 +55,68 @@ class LeastSquaresModel:
     features: list[str]
     coefficients: list[float]
     intercept: float
-    category: str | None = None
-    levels: list[str] = field(default_factory=list)
-    level_effects: list[float] = field(default_factory=list)
     rank: int = 0
     n: int = 0
 
     def prediction(self) -> Column:
         """The prediction as a Spark column expression (stays in codegen)."""
-        expr = F.lit(float(self.intercept))
-        for name, b in zip(self.features, self.coefficients):
-            if b != 0.0:
-                expr = expr + F.col(name) * F.lit(float(b))
-        if self.category is not None and self.levels:
-            effects = F.create_map(*[x for lv, e in zip(self.levels, self.level_effects) for x in (F.lit(lv), F.lit(float(e)))])
-            expr = expr + F.coalesce(F.element_at(effects, F.col(self.category)), F.lit(0.0))
-        return expr
+        return _weighted(self.intercept, self.features, self.coefficients)
 
     def score(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         return df.withColumn(name, self.prediction())
 
     def terms(self) -> list[tuple[str, float]]:
-        out = list(zip(self.features, self.coefficients))
-        out += [(f"{self.category}={lv}", e) for lv, e in zip(self.levels, self.level_effects)]
-        out.append(("intercept", self.intercept))
-        return out
-
-
-def fit_least_squares(
-    train: DataFrame,
-    features: Sequence[str],
-    label: str,
-    category: str | None = None,
-    levels: Sequence[str] | None = None,
-) -> LeastSquaresModel:
-    """Fit ``label ~ 1 + features (+ one-hot(category, levels))`` by least squares.
-
-    ``levels`` are the category values that get a slot (k - 1 of k values, the
-    dropped one being the reference); rows of other values have all slots 0.
+        return [*zip(self.features, self.coefficients), ("intercept", self.intercept)]
+
+
+@dataclass
+class GroupedLeastSquaresModel:
+    """Common coefficients and an intercept for every value of ``group``, kept as a table (group, intercept)."""
+
+    features: list[str]
+    coefficients: list[float]
+    group: str
+    intercepts: DataFrame
+    other: float  # intercept of groups without training rows
+
+    def score(self, df: DataFrame, name: str = "prediction") -> DataFrame:
+        own = self.intercepts.withColumnRenamed("intercept", "_intercept")
+        slopes = _weighted(0.0, self.features, self.coefficients)
+        return df.join(own, self.group, "left").withColumn(name, F.coalesce("_intercept", F.lit(self.other)) + slopes).drop("_intercept")
+
+
+def _weighted(start: float, features: Sequence[str], coefficients: Sequence[float]) -> Column:
+    expr = F.lit(float(start))
+    for name, b in zip(features, coefficients):
+        if b != 0.0:
+            expr = expr + F.col(name) * F.lit(float(b))
+    return expr
+
+
+def fit_grouped(train: DataFrame, features: Sequence[str], label: str, group: str, reference: str) -> GroupedLeastSquaresModel:
+    """Fit ``label ~ features`` with an intercept per ``group``, as one-hot slots for all groups but one would.
+
+    The slopes are those of the deviations from each group's means. Groups without training rows get
+    the intercept of ``reference``, the group that would have no slot.
     """
+    own = Window.partitionBy(group)
+    names = [f"_d{i}" for i in range(len(features) + 1)]
+
+    def deviation(c: str) -> Column:
+        # exactly 0 where a group's values are equal: rounding must not look like variation
+        return F.when(F.min(c).over(own) < F.max(c).over(own), F.col(c) - F.avg(c).over(own)).otherwise(0.0)
+
+    deviations = train.select([deviation(c).alias(n) for c, n in zip([*features, label], names)])
+    slopes = fit_least_squares(deviations, names[:-1], names[-1]).coefficients
+    rest = F.col(label) - _weighted(0.0, features, slopes)
+    intercepts = train.groupBy(group).agg(F.avg(rest).alias("intercept"))
+    other = intercepts.where(F.col(group) == reference).first()
+    return GroupedLeastSquaresModel(list(features), slopes, group, intercepts, other["intercept"] if other else 0.0)
+
+
+def fit_least_squares(train: DataFrame, features: Sequence[str], label: str) -> LeastSquaresModel:
+    """Fit ``label ~ 1 + features`` by least squares."""
     features = list(features)
-    levels = list(levels or [])
     cols = features + [label]
     stats = train.agg(
         F.count(F.lit(1)).alias("n"),
@@ -107,13 +129,10 @@ def fit_least_squares(
     means = np.array([float(stats[f"m{i}"]) for i in range(len(cols))])
     scales = np.array([float(stats[f"s{i}"]) or 1.0 for i in range(len(cols))])
     scales[scales == 0] = 1.0
-    slot_of = {lv: j for j, lv in enumerate(levels)}
-    width = 1 + len(features) + len(levels) + 1
+    width = 1 + len(features) + 1
     # Positional names: the label may also be listed among the features.
     names = [f"_x{i}" for i in range(len(cols))]
     select = [F.col(c).alias(a) for c, a in zip(cols, names)]
-    if category:
-        select.append(F.col(category).alias("_cat"))
 
     # The task functions below only use NumPy and pandas, so Python workers
     # need nothing of this package to run them.
@@ -132,15 +151,7 @@ def fit_least_squares(
         blocks, rows = [], 0
         for pdf in batches:
             x = (pdf[names].to_numpy(dtype=float) - means) / scales
-            parts = [np.ones((len(pdf), 1)), x[:, :-1]]
-            if category:
-                d = np.zeros((len(pdf), len(levels)))
-                idx = pdf["_cat"].map(slot_of)
-                ok = idx.notna().to_numpy()
-                d[np.nonzero(ok)[0], idx[ok].astype(int).to_numpy()] = 1.0
-                parts.append(d)
-            parts.append(x[:, -1:])
-            blocks.append(np.hstack(parts))
+            blocks.append(np.hstack([np.ones((len(pdf), 1)), x]))
             rows += len(pdf)
             if rows > 4 * width + 4096:
                 blocks = [r_factor(blocks)]
@@ -174,20 +185,16 @@ def fit_least_squares(
     r = _r_factor(blocks, width)
     r11, r12 = r[:, :-1], r[:, -1]
     beta, _, rank, _ = np.linalg.lstsq(r11, r12, rcond=_RCOND)
-    # Back to original units: y = my + sy * (b0 + sum b_i (x_i - m_i) / s_i + sum d_j).
+    # Back to original units: y = my + sy * (b0 + sum b_i (x_i - m_i) / s_i).
     my, sy = means[-1], scales[-1]
     b0 = beta[0]
     b = beta[1 : 1 + len(features)]
-    dj = beta[1 + len(features) :]
     coefs = [float(sy * bi / si) for bi, si in zip(b, scales[:-1])]
     intercept = float(my + sy * b0 - sum(c * m for c, m in zip(coefs, means[:-1])))
     return LeastSquaresModel(
         features=features,
         coefficients=coefs,
         intercept=intercept,
-        category=category,
-        levels=levels,
-        level_effects=[float(sy * d) for d in dj],
         rank=int(rank),
         n=n,
     )

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelkit.plans.least_squares import LeastSquaresModel, fit_least_squares
+from panelkit.plans.least_squares import GroupedLeastSquaresModel, LeastSquaresModel, fit_grouped, fit_least_squares
 
 SEED = 42
 # Histogram memory per tree-growing pass: more nodes are split per pass over
@@ -97,12 +96,12 @@ class FittedModel:
 
     @property
     def model(self):
-        if isinstance(self.pipeline, LeastSquaresModel):
+        if isinstance(self.pipeline, (LeastSquaresModel, GroupedLeastSquaresModel)):
             return self.pipeline
         return self.pipeline.stages[-1]
 
     def score(self, df: DataFrame) -> DataFrame:
-        if isinstance(self.pipeline, LeastSquaresModel):
+        if isinstance(self.pipeline, (LeastSquaresModel, GroupedLeastSquaresModel)):
             return self.pipeline.score(df)
         return self.pipeline.transform(df)
 
@@ -112,21 +111,22 @@ def fit(
     features: Sequence[str],
     label: str,
     estimator,
-    category: str | None = None,
-    levels: Sequence[str] | None = None,
+    group: str | None = None,
+    reference: str | None = None,
 ) -> FittedModel:
     """Fit ``estimator`` on ``train``.
 
     MLlib estimators get a ``VectorAssembler`` stage in a ``Pipeline``. For
-    exact least squares, ``category``/``levels`` give one-hot slots of a text
-    column directly (a vector feature of that encoding is then left out).
+    exact least squares, ``group`` gives every value of a column an intercept
+    of its own (see ``fit_grouped``).
     """
     features = list(features)
     if not features:
         raise ValueError("no features to fit on")
     if isinstance(estimator, ExactLeastSquares):
-        dense = [f for f in features if not isinstance(train.schema[f].dataType, VectorUDT)]
-        return FittedModel(fit_least_squares(train, dense, label, category, levels), features, label)
+        if group:
+            return FittedModel(fit_grouped(train, features, label, group, reference), features, label)
+        return FittedModel(fit_least_squares(train, features, label), features, label)
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
     estimator = estimator.setFeaturesCol("features").setLabelCol(label).setPredictionCol("prediction")
     pipe = Pipeline(stages=[assembler, estimator])

@@ -11,7 +11,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from panelkit.plans import models as M
-from panelkit.plans.least_squares import fit_least_squares
+from panelkit.plans.least_squares import fit_grouped, fit_least_squares
 
 N = 400
 
@@ -51,13 +51,15 @@ def test_collinear_features_give_the_least_squares_predictions(linear_frame):
     assert max(abs(e) for e in exact) < 1e-8
 
 
-def test_category_slots(linear_frame):
+def test_an_intercept_per_group_equals_slots(linear_frame):
     df, x, y, cats = linear_frame
-    model = fit_least_squares(df, ["a", "b", "c"], "label", category="cat", levels=["p", "q"])
+    model = fit_grouped(df, ["a", "b", "c", "constant"], "label", "cat", "r")
     design = np.column_stack([np.ones(N), x, cats == "p", cats == "q"]).astype(float)
     want = design @ np.linalg.lstsq(design, y, rcond=None)[0]
     got = [r.prediction for r in model.score(df).orderBy("id").collect()]
     assert got == pytest.approx(list(want), rel=1e-9)
+    unseen = model.score(df.limit(1).withColumn("cat", F.lit("new"))).first().prediction
+    assert unseen == pytest.approx(model.score(df.limit(1).withColumn("cat", F.lit("r"))).first().prediction)
 
 
 def test_ridge_follows_the_scaled_penalty(linear_frame):
