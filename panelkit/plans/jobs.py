@@ -267,23 +267,33 @@ def validation(spark: SparkSession, input_dir: str, output_dir: str) -> DataFram
 
 def keyed(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write the keyed panel (partitioned by year and month) and its quarantine of
-    location-days with conflicting versions."""
-    keyed_rows, quarantine = D.keyed_with_quarantine(read_panel(spark, input_dir))
+    location-days with conflicting versions; return the panel read back."""
+    raw = read_panel(spark, input_dir)
+    keyed_rows, quarantine = D.keyed_with_quarantine(raw)
     write_partitioned(with_year_month(keyed_rows), _out(output_dir, "keyed_panel"), order=("date", "location"))
     _save(quarantine, output_dir, "quarantine")
-    return spark.read.parquet(_out(output_dir, "keyed_panel"))
+    return spark.read.parquet(_out(output_dir, "keyed_panel")).select(*raw.columns)
 
 
 def load_files(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "csv") -> DataFrame:
     """Load delivered panel files with the declared schema; write the loaded rows,
-    the quarantined lines with their reason, and the read/loaded/quarantined counts."""
+    the quarantined lines with their reason, and the read/loaded/quarantined counts.
+    Returns the loaded rows."""
     from panelkit.sources.panel_files import load_panel_files
 
     result = load_panel_files(spark, input_dir, fmt=fmt)
     _save(result.loaded, output_dir, "loaded")
     _save(result.quarantine, output_dir, "quarantine")
     _save(result.report(), output_dir, "load_report")
-    return spark.read.parquet(_out(output_dir, "load_report"))
+    return spark.read.parquet(_out(output_dir, "loaded"))
+
+
+def deaths_ridge(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Ridge model of cumulative deaths: error per split; the coefficients are written too."""
+    exp = E.deaths_ridge(D.keyed_panel(read_panel(spark, input_dir)))
+    _save(M.coefficients(exp.fitted), output_dir, "coefficients")
+    _save(exp.metrics, output_dir, "metrics")
+    return spark.read.parquet(_out(output_dir, "metrics"))
 
 
 JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
@@ -299,6 +309,7 @@ JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
     "vaccinations_linear": vaccinations_linear,
     "vaccinations_tree": vaccinations_tree,
     "vaccinations_forest": vaccinations_forest,
+    "deaths_ridge": deaths_ridge,
     "deaths_models": deaths_models,
     "new_cases_models": new_cases_models,
     "corrected_panel": corrected_panel,

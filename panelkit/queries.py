@@ -17,7 +17,6 @@ from panelkit.operators import profile as P
 from panelkit.operators import sampling as S
 from panelkit.operators import timeseries as TS
 from panelkit.operators import updates as U
-from panelkit.operators import validation as V
 from panelkit.operators.cleaning import clean_panel as _clean
 from panelkit.operators.dedup import keyed_panel as keyed_panel_of
 from panelkit.plans import comparisons as C
@@ -26,7 +25,6 @@ from panelkit.plans import models as M
 from panelkit.plans import reports as R
 from panelkit.plans import jobs as J
 from panelkit.session import work_path
-from panelkit.sources import panel_files as PF
 from panelkit.sources.tables import read_countries, read_panel, read_places, read_updates
 from panelkit.streaming import jobs as ST
 
@@ -127,8 +125,8 @@ def _keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean panel unique on location and date, conflicting keys set aside."""
-    return _keyed(spark, data_dir)
+    """Clean panel unique on location and date, conflicting keys set aside in a table."""
+    return J.keyed(spark, data_dir, work_path(spark, "keyed_panel"))
 
 
 def panel_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,8 +147,8 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of raw rows breaking each data-quality rule."""
-    return V.validation_counts(_raw(spark, data_dir))
+    """Number of raw rows breaking each data-quality rule, written as a report."""
+    return J.validation(spark, data_dir, work_path(spark, "validation"))
 
 
 # --------------------------------------------------------------- profile
@@ -364,8 +362,8 @@ def deaths_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deaths_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ridge model of cumulative deaths: error per split."""
-    return E.deaths_ridge(_keyed(spark, data_dir)).metrics
+    """Ridge model of cumulative deaths: error per split, with a table of its coefficients."""
+    return J.deaths_ridge(spark, data_dir, work_path(spark, "deaths_ridge"))
 
 
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -447,8 +445,8 @@ def _delivered(data_dir: str, table: str) -> str:
 
 
 def panel_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Panel files read with the declared schema, unparseable rows set aside."""
-    return PF.load_panel_files(spark, f"{data_dir}/daily_panel.parquet", fmt="parquet").loaded
+    """Panel files read with the declared schema, unparseable rows set aside and counted."""
+    return J.load_files(spark, f"{data_dir}/daily_panel.parquet", work_path(spark, "panel_files"), fmt="parquet")
 
 
 def clean_panel_write(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Loading delivered panel files with the declared schema, no type guessing.
 
-CSV is parsed in PERMISSIVE mode with a corrupt-record column: a line with the
-wrong field count or an unparseable date or number keeps its raw text there.
-Such rows, and rows lacking iso_code, location or date, go to a quarantine
-frame with a reason and never reach the output.
+CSV files are read as lines and parsed in PERMISSIVE mode, so every row keeps the
+text it was delivered as. A line with the wrong field count or an unparseable
+date or number, and one lacking iso_code, location or date, goes to a quarantine
+frame with that text and a reason and never reaches the output.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from panelkit.schema import PANEL_COLUMNS, PANEL_SCHEMA
 
-CORRUPT = "_raw_line"
+CORRUPT, LINE = "_corrupt", "_line"
 REQUIRED = ("iso_code", "location", "date")
 
 
@@ -37,7 +37,7 @@ class LoadResult:
 
 def _reason():
     missing = [F.when(F.col(c).isNull(), F.lit(f"missing {c}")) for c in REQUIRED]
-    # The CSV parser only reports bad fields among the columns a plan reads, so
+    # The parser only reports bad fields among the columns a plan reads, so
     # the rule reads every column: each plan (a count, a filter, a full
     # select) then parses whole rows and quarantines the same rows.
     no_value = F.coalesce(*[F.col(c).cast("string") for c in PANEL_COLUMNS]).isNull()
@@ -48,36 +48,33 @@ def _reason():
 def load_panel_files(spark: SparkSession, path: str, fmt: str = "csv", name_filter: str | None = None) -> LoadResult:
     """Read panel files (CSV with header, or Parquet) under ``path``.
 
-    Dates are yyyy-MM-dd, an empty field is NULL and 'NaN' is NaN.
+    Dates are yyyy-MM-dd, an empty field is NULL and 'NaN' is NaN. A record is one line; header lines
+    begin with the first column's name. Quarantined Parquet rows are given as comma-separated values.
     """
+    reader = spark.read.option("pathGlobFilter", name_filter) if name_filter else spark.read
     if fmt == "csv":
-        schema = T.StructType(list(PANEL_SCHEMA.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
-        reader = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", CORRUPT)
-            .option("dateFormat", "yyyy-MM-dd")
-            .option("nanValue", "NaN")
-            .option("escape", '"')
-            .option("enforceSchema", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-        )
-        if name_filter:
-            reader = reader.option("pathGlobFilter", name_filter)
-        parsed = reader.csv(path)
+        schema = T.StructType([*PANEL_SCHEMA.fields, T.StructField(CORRUPT, T.StringType(), True)])
+        options = {
+            "mode": "PERMISSIVE",
+            "columnNameOfCorruptRecord": CORRUPT,
+            "dateFormat": "yyyy-MM-dd",
+            "nanValue": "NaN",
+            "escape": '"',
+            "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false",
+        }
+        lines = reader.text(path).where(F.trim("value") != "")
+        header = F.lower(F.btrim(F.split_part("value", F.lit(","), F.lit(1)), F.lit(' "\ufeff'))) == PANEL_COLUMNS[0]
+        parsed = lines.where(~header).select(F.from_csv("value", schema.toDDL(), options).alias("row"), F.col("value").alias(LINE))
+        parsed = parsed.select("row.*", LINE)
     else:
-        reader = spark.read.schema(PANEL_SCHEMA)
-        if name_filter:
-            reader = reader.option("pathGlobFilter", name_filter)
-        parsed = reader.parquet(path).withColumn(CORRUPT, F.lit(None).cast("string"))
+        rows = reader.schema(PANEL_SCHEMA).parquet(path)
+        fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in PANEL_COLUMNS]  # empty ones keep their place
+        parsed = rows.select("*", F.lit(None).cast("string").alias(CORRUPT), F.concat_ws(",", *fields).alias(LINE))
     tagged = parsed.withColumn("_reason", _reason())
     loaded = tagged.where(F.col("_reason").isNull()).select(*PANEL_COLUMNS)
-    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in PANEL_COLUMNS]  # empty ones keep their place
-    raw_text = F.coalesce(F.col(CORRUPT), F.concat_ws(",", *fields))
     quarantine = tagged.where(F.col("_reason").isNotNull()).select(
-        raw_text.alias("raw_line"), F.col("_reason").alias("reason")
+        F.col(LINE).alias("raw_line"), F.col("_reason").alias("reason")
     )
     return LoadResult(loaded, quarantine)
 

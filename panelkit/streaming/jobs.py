@@ -11,10 +11,11 @@ scheduler drives them; pass ``available_now=False`` to keep a query running.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from panelkit.functions.expressions import utc_day
 from panelkit.operators.cleaning import clean_panel
 from panelkit.operators.updates import known_indicators, normalize_indicator
 from panelkit.plans.reports import testing_vaccination_aggs, add_status_bands
@@ -216,18 +217,16 @@ def run_late_drop(
     max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Daily totals of corrections, discarding messages too far behind the newest day.
-
-    A message is dropped when its panel day is more than ``lateness_days``
-    before the newest day seen in earlier micro-batches. Spark's event-time
-    watermark does not promise to drop late rows, so the rule is explicit:
-    each batch records the newest day seen so far in a small table keyed by
-    batch id, and writes its per-day contribution under its own batch id.
-    Replaying a batch after a failure reads the same earlier rows and
-    overwrites its own partition, so totals stay exactly-once.
+    """Keep corrections unless they arrive too far behind the newest panel day seen.
+
+    A message is dropped when its panel day is more than ``lateness_days`` before the newest one among
+    the messages of earlier micro-batches and those of its own that arrived on an earlier UTC day.
+    Spark's event-time watermark does not promise to drop late rows, so the rule is explicit. Each
+    batch writes the messages it keeps, and the newest day it saw, under its own batch id; replaying
+    it after a failure reads the same earlier rows and overwrites its own partition.
     """
     stream = file_stream(spark, source, UPDATES_SCHEMA, name_filter, max_files=max_files)
-    newest_path, contrib_path = f"{table_path}/newest", f"{table_path}/contributions"
+    newest_path, kept_path = f"{table_path}/newest", f"{table_path}/messages"
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -235,28 +234,22 @@ def run_late_drop(
         newest = None
         if earlier is not None:
             newest = earlier.where(F.col("batch_id") < batch_id).agg(F.max("newest_day")).first()[0]
-        kept = batch
-        if newest is not None:
-            kept = batch.where(F.col("date") >= F.date_sub(F.lit(newest), lateness_days))
-        contrib = kept.groupBy("date").agg(
-            F.count(F.lit(1)).alias("n_messages"),
-            F.sum("value").alias("sum_value"),
-            F.count("value").alias("n_values"),
-        ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        write_partitioned(contrib, contrib_path, ["batch_id"])
-        seen = batch.agg(F.max("date").alias("d")).first()[0]
-        day = max(d for d in (newest, seen) if d is not None) if (newest or seen) else None
-        marker = session.createDataFrame([(batch_id, day)], "batch_id bigint, newest_day date")
-        write_partitioned(marker, newest_path, ["batch_id"])
+        messages = batch.dropDuplicates(["update_id"]).withColumn("_arrived", utc_day("received_at"))
+        days = messages.groupBy("_arrived").agg(F.max("date").alias("_newest"))  # a row for each day of arrival
+        before = F.max("_newest").over(Window.orderBy("_arrived").rowsBetween(Window.unboundedPreceding, -1))
+        seen = days.select("_arrived", F.greatest(before, F.lit(newest).cast("date")).alias("_seen"))
+        late = F.coalesce(F.col("date") < F.date_sub("_seen", lateness_days), F.lit(False))
+        kept = messages.join(F.broadcast(seen), "_arrived").where(~late)
+        write_batch(kept.select("update_id", "date", "value"), kept_path, batch_id)
+        own = batch.agg(F.max("date")).first()[0]
+        day = max((d for d in (newest, own) if d), default=None)
+        write_batch(session.createDataFrame([(day,)], "newest_day date"), newest_path, batch_id)
 
     writer = stream.writeStream.foreachBatch(add_batch)
     return _start(writer, checkpoint, available_now)
 
 
 def late_drop_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    """Per-day totals of the messages kept by ``run_late_drop``."""
-    contrib = spark.read.parquet(f"{table_path}/contributions")
-    return contrib.groupBy("date").agg(
-        F.sum("n_messages").cast("bigint").alias("n_messages"),
-        F.when(F.sum("n_values") > 0, F.sum("sum_value")).alias("sum_value"),
-    )
+    """Per-day totals of the messages kept by ``run_late_drop``; a message delivered again counts once."""
+    messages = spark.read.parquet(f"{table_path}/messages").groupBy("update_id").agg(F.first("date").alias("date"), F.first("value").alias("value"))
+    return messages.groupBy("date").agg(F.count(F.lit(1)).alias("n_messages"), F.sum("value").alias("sum_value"))

@@ -12,6 +12,7 @@ from panelkit import queries
 from panelkit.operators.sampling import with_split
 from panelkit.plans import experiments as E
 from panelkit.plans import models as M
+from panelkit.schema import PANEL_SCHEMA
 
 SMALL = data_dir("sf0.001")
 
@@ -84,3 +85,103 @@ def test_approximate_counts_and_quantiles(spark):
         for share, value in ((0.5, row.p50), (0.9, row.p90)):
             slack = len(values) / 10000 + 1
             assert (values < value).sum() - slack <= share * len(values) <= (values <= value).sum() + slack
+
+
+# ---- features, label and split of every experiment, stated here a second time
+
+MEASURES = [f.name for f in PANEL_SCHEMA if f.dataType.typeName() == "double"]
+DOSES = ["year", "month", "day", "total_cases", "new_cases_smoothed", "total_deaths", "people_vaccinated", "total_boosters"]
+DOSES += ["new_vaccinations_smoothed", "people_fully_vaccinated", "population", "new_vaccinations"]
+AVERAGES = [f"{c}_3day_avg" for c in ("total_cases", "new_cases", "total_deaths", "new_deaths")]
+BEFORE = [*(f"{c}_prev_day" for c in MEASURES), "days_since_start"]
+
+
+@pytest.fixture(scope="module")
+def keyed(spark):
+    return queries.keyed_panel(spark, SMALL).cache()
+
+
+@pytest.fixture(scope="module")
+def deaths_frame(spark, keyed):
+    """Rows, split and selected features of the deaths models, from the queries that state them."""
+    chosen = [r.feature for r in queries.select_correlated(spark, SMALL).orderBy("position").collect()]
+    split = queries.train_test_split(spark, SMALL).select("location", "date", "split")
+    return keyed.join(split, ["location", "date"]).orderBy("location", "date").toPandas(), chosen
+
+
+@pytest.mark.parametrize(
+    "make, label, features, fraction",
+    [
+        (lambda k: E.vaccinations(k, M.tree(), "tree"), "total_vaccinations", DOSES, 0.75),
+        (lambda k: E.vaccinations(k, M.forest(20, 5), "forest"), "total_vaccinations", DOSES, 0.75),
+        (E.smoothed_cases_forest, "new_cases", AVERAGES, 0.7),
+        (E.same_day_cases_tree, "new_cases", [*MEASURES, "new_cases_copy"], 0.7),
+        (E.same_day_cases_forest, "new_cases", [c for c in MEASURES if c != "new_cases"], 0.8),
+        (lambda k: E.next_day_cases(k, M.linear(), "linear"), "new_cases", BEFORE, 0.8),
+        (lambda k: E.next_day_cases(k, M.tree(), "tree"), "new_cases", [*BEFORE, "location_encoded"], 0.8),
+    ],
+)
+def test_features_label_and_split(spark, keyed, make, label, features, fraction):
+    done = make(keyed)
+    assert (done.fitted.label, list(done.fitted.features)) == (label, features)
+    rows = done.frame.select("location", "date", "split")
+    want = with_split(rows.drop("split"), fraction, 42).select("location", "date", "split")
+    assert rows.exceptAll(want).count() == 0
+
+
+def test_deaths_forest_uses_the_selected_features(spark, keyed, deaths_frame):
+    rows, chosen = deaths_frame
+    done = E.deaths_forest(keyed)
+    assert (done.fitted.label, list(done.fitted.features)) == ("total_deaths", chosen)
+    got = {(r.location, r.date): r.split for r in done.frame.select("location", "date", "split").collect()}
+    assert got == {(p, d): s for p, d, s in zip(rows["location"], rows["date"], rows["split"])}
+
+
+def test_coefficients_and_scores_match_numpy(spark, deaths_frame):
+    rows, chosen = deaths_frame
+    train = (rows["split"] == "train").to_numpy()
+    x = rows[chosen].to_numpy()
+    centre, width = x[train].mean(axis=0), x[train].std(axis=0)
+    scaled = np.column_stack([np.ones(len(x)), (x - centre) / width])
+    fit = np.linalg.lstsq(scaled[train], rows["total_deaths"][train], rcond=None)[0]
+    scored = queries.score_panel(spark, SMALL).orderBy("location", "date").toPandas()
+    assert (scored["split"] == rows["split"]).all() and (scored["label"] == rows["total_deaths"]).all()
+    assert np.allclose(scored["prediction"], scaled @ fit, rtol=1e-6, atol=1e-6 * rows["total_deaths"].max())
+    terms = {r.term: r.value for r in queries.linear_coefficients(spark, SMALL).collect()}
+    assert set(terms) == {*chosen, "intercept"}
+    assert np.allclose(x @ [terms[c] for c in chosen] + terms["intercept"], scaled @ fit, rtol=1e-6, atol=1e-6 * rows["total_deaths"].max())
+
+
+def test_prediction_sample(spark, keyed):
+    scored = E.vaccinations(keyed, M.linear(), "linear").scored.where("split = 'test' AND total_vaccinations <> 0")
+    sampled = queries.sample_rows(spark, SMALL).select("location", "date")
+    want = scored.join(sampled, ["location", "date"]).orderBy("location", "date").limit(15).collect()
+    got = queries.prediction_sample(spark, SMALL).orderBy("location", "date").collect()
+    assert len(got) == 15
+    for r, w in zip(got, want):
+        assert (r.location, r.date, r.total_vaccinations) == (w.location, w.date, f"{w.total_vaccinations:,.2f}")
+        assert float(r.prediction.replace(",", "")) == pytest.approx(w.prediction, abs=0.01)
+
+
+def test_boosted_rounds(spark, keyed):
+    frame = with_split(keyed.withColumn("new_cases_copy", F.col("new_cases")), 0.7, 42)
+    short = M.fit(frame.where("split = 'train'"), [*MEASURES, "new_cases_copy"], "new_cases", M.boosted(5))
+    test = short.score(frame.where("split = 'test'")).select("new_cases", "prediction").toPandas()
+    got = {r.max_iter: r for r in queries.same_day_cases_boosted(spark, SMALL).collect()}
+    assert got[5].r2 == pytest.approx(errors(test["new_cases"], test["prediction"])["r2"], rel=1e-6)
+    assert [n for n, r in got.items() if r.is_best] == [max(got, key=lambda n: (got[n].r2, -n))]
+
+
+@pytest.mark.parametrize("job, parts", [(queries.deaths_models_job, 4), (queries.new_cases_models_job, 7)])
+def test_comparison_jobs_hold_the_errors_of_every_model(spark, job, parts):
+    alone = {
+        "linear": queries.deaths_linear, "tree": queries.deaths_tree, "ridge": queries.deaths_ridge,
+        "next_day_cases_linear": queries.next_day_cases_linear, "same_day_cases_tree": queries.same_day_cases_tree,
+    }
+    table = {}
+    for name, split, metric, value in job(spark, SMALL).collect():
+        table.setdefault(name, {})[split, metric] = value
+    assert len(table) == parts
+    for name in alone.keys() & table.keys():
+        want = {(r.split, r.metric): r.value for r in alone[name](spark, SMALL).collect()}
+        assert table[name] == pytest.approx(want, rel=1e-6, abs=1e-6)

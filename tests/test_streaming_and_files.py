@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir, norm_rows
+from panelkit import queries
 from panelkit.operators.cleaning import clean_panel
 from panelkit.operators.updates import latest_values
 from panelkit.plans import reports as R
@@ -92,8 +93,15 @@ def test_late_messages_are_dropped_behind_the_watermark(spark, scratch):
     got = ST.late_drop_totals(spark, table)
     oldest = got.agg(F.min("date")).first()[0]
     assert (last - oldest).days <= 60
-    kept = updates.where(recent).count()
-    assert got.agg(F.sum("n_messages")).first()[0] == kept
+    messages = updates.where(recent).dropDuplicates(["update_id"]).withColumn("arrived", F.to_date("received_at")).toPandas()
+    days = messages.groupby("arrived")["date"].max().cummax().shift()
+    behind = [day is not None and day == day and (day - date).days > 30 for day, date in zip(messages["arrived"].map(days), messages["date"])]
+    assert got.agg(F.sum("n_messages")).first()[0] == len(messages) - sum(behind)
+
+
+def test_the_registered_stream_drops_late_messages_and_copies(spark):
+    kept = queries.late_update_drop_stream(spark, SMALL).agg(F.sum("n_messages")).first()[0]
+    assert 0 < kept < read_updates(spark, SMALL).select("update_id").distinct().count()
 
 
 def test_incremental_append_takes_each_file_once(spark, scratch):
@@ -143,8 +151,7 @@ def test_csv_load_quarantines_bad_rows(spark, scratch):
     assert report.rows_read == report.rows_loaded + report.rows_quarantined
     reasons = sorted(r.reason for r in result.quarantine.collect())
     assert reasons.count("unparseable row") == 3 and "missing location" in reasons
-    (no_place,) = result.quarantine.where("reason = 'missing location'").collect()
-    assert no_place.raw_line.split(",")[:4] == ["ABC", "Estoria", "", "2021-01-05"]
+    assert sorted(r.raw_line for r in result.quarantine.collect()) == sorted(bad)  # as delivered
     assert norm_rows(result.loaded.collect()) == norm_rows(raw.collect())
 
 
@@ -173,6 +180,32 @@ def test_feed_merge_in_place_is_idempotent(spark, scratch):
     assert len(keys) == len(set(keys))
 
 
+@pytest.mark.parametrize(
+    "query, side_tables",
+    [
+        ("panel_file_load", {"panel_files": ["quarantine", "load_report"]}),
+        ("keyed_panel", {"keyed_panel": ["quarantine"]}),
+        ("panel_validation", {"validation": ["validation_report"]}),
+        ("deaths_ridge", {"deaths_ridge": ["coefficients"]}),
+    ],
+)
+def test_queries_write_their_side_tables(spark, scratch, monkeypatch, query, side_tables):
+    monkeypatch.setattr(queries, "work_path", lambda session, name: f"{scratch}/{name}")
+    rows = getattr(queries, query)(spark, data_dir("odd")).count()
+    ((folder, tables),) = side_tables.items()
+    written = {t: spark.read.parquet(f"{scratch}/{folder}/{t}") for t in tables}
+    assert rows and all(t.columns for t in written.values())
+    if query == "panel_file_load":
+        assert written["load_report"].first().rows_loaded == rows
+    if query == "keyed_panel":
+        loaded = spark.read.parquet(f"{scratch}/{folder}/keyed_panel")
+        assert written["quarantine"].count() > 0
+        assert written["quarantine"].join(loaded, ["location", "date"]).count() == 0
+    if query == "deaths_ridge":
+        chosen = queries.select_correlated(spark, data_dir("odd")).select("feature").collect()
+        assert {r.term for r in written["coefficients"].collect()} == {r.feature for r in chosen} | {"intercept"}
+
+
 def test_job_command_line_writes_its_tables(spark, scratch):
     from panelkit.plans.jobs import main
 
