@@ -79,8 +79,10 @@ def find_licenses(docs: DataFrame, threshold: float = 0.9, notices: dict[str, st
     text blocks that hold at least ``threshold`` of a notice's distinct words. Notice words are
     ordered by their frequency in the whole corpus, and only blocks with one of the first few,
     rare ones are compared: a block without any of them can't reach the threshold, nor can one
-    with too few words or whose first match comes too late in that order. ``score`` is the
-    largest share of a notice found, 1 where a base phrase stands. ``notices`` lists the matches.
+    with too few words after the first match, in that order, in the block or the notice. Of notices
+    so alike that the words of one almost make the other, such as GPL and LGPL, a block counts for the
+    one whose own words it holds. ``score`` is the largest share of a notice found, 1 where a base
+    phrase stands. ``notices`` lists the matches.
     Null texts have no words and no labels. An empty table gives no rows.
     """
     sets = [np.unique(_hashes(t)) for t in notices]
@@ -95,8 +97,23 @@ def find_licenses(docs: DataFrame, threshold: float = 0.9, notices: dict[str, st
             starters.setdefault(token, []).append((i, place))
     rare = np.array(sorted(starters), np.int64)
     names, members = list(notices.values()), [frozenset(x) for x in order]
+    rank = {t: k for k, t in enumerate(sorted(range(len(tokens)), key=lambda t: (often.get(t, 0), t)))}
     phrases = [(_hashes(p), label) for p, label in PHRASES.items()]
 
+    def beaten(i: int, found: dict[int, int], held: set[int]) -> bool:
+        """Whether the block rather holds another notice of words that are almost those of notice ``i``."""
+
+        def own_share(a: int, b: int) -> float:
+            own = members[a] - members[b]
+            return len(own & held) / len(own) if own else 1.0
+
+        return any(
+            names[j] != names[i]
+            and len(members[i] & members[j]) >= min(need[i], need[j])
+            and (own_share(j, i), found[j]) > (own_share(i, j), found[i])
+            for j in found
+        )
+
     def matches(token: np.ndarray, low: int, high: int, triggers: np.ndarray) -> dict[tuple[str, int], float]:
         """Notices in the blocks of the document with words low:high that hold a rare notice word."""
         found: dict[tuple[str, int], float] = {}
@@ -105,10 +122,15 @@ def find_licenses(docs: DataFrame, threshold: float = 0.9, notices: dict[str, st
             first = low + b * step
             block = token[first : min(high, first + 2 * step)]
             held = set(block[block >= 0].tolist())
-            candidates = {(i, place) for t in held & starters.keys() for i, place in starters[t] if steps[i] == step}
-            for i in {i for i, place in candidates if len(order[i]) - place >= need[i] and len(block) >= need[i]}:
-                share = len(members[i] & held)
-                if share >= need[i]:
+            met: dict[int, int] = {}  # candidates and the words that can still match from their first common one on
+            for k, t in enumerate(sorted(held, key=rank.__getitem__)):
+                for i, place in starters.get(t, ()):
+                    if steps[i] == step:
+                        met.setdefault(i, min(len(order[i]) - place, len(held) - k))
+            shares = {i: len(members[i] & held) for i, most in met.items() if most >= need[i]}
+            shares = {i: share for i, share in shares.items() if share >= need[i]}
+            for i, share in shares.items():
+                if not beaten(i, shares, held):
                     start = first + int(np.flatnonzero(np.isin(block, order[i]))[0]) - low
                     key = (names[i], start)
                     found[key] = max(found.get(key, 0.0), share / len(order[i]))
@@ -123,7 +145,7 @@ def find_licenses(docs: DataFrame, threshold: float = 0.9, notices: dict[str, st
             cuts = np.searchsorted(triggers, words.first)
             base: dict[int, list[tuple[int, str]]] = {}
             for phrase, name in phrases:
-                starts = np.flatnonzero(words.hash[: len(words.hash) - len(phrase) + 1] == phrase[0])
+                starts = np.flatnonzero(words.hash[: max(0, len(words.hash) - len(phrase) + 1)] == phrase[0])
                 for k in range(1, len(phrase)):
                     starts = starts[words.hash[starts + k] == phrase[k]]
                 owner = np.searchsorted(words.first, starts, "right") - 1
