@@ -16,6 +16,7 @@ CONTAINERS = [
     ("<article>", "</article>"), ("<main>", "</main>"), ("<main><article>", "</article></main>"),
     ('<div class="content">', "</div>"), ('<div id="article-body">', "</div>"), ('<div class="post entry">', "</div>"),
     ('<section class="story">', "</section>"), ('<div itemprop="articleBody">', "</div>"), ("<div>", "</div>"),
+    ("<section>", "</section>"), ("<div><section>", "</section></div>"),
 ]
 #: Parts of an article; T is a title, S a sentence, P a paragraph.
 ARTICLE = ["<p>P</p>"] * 8 + [
@@ -41,7 +42,8 @@ ENDS = [
 ]
 CLASSES = (
     "ad ads advert advertisement sponsored promo banner sidebar widget related share social cookie consent notice alert "
-    "newsletter subscribe signup popup comment comments reply discussion breadcrumb menu toolbar disclaimer"
+    "newsletter subscribe signup popup comment comments reply discussion breadcrumb menu toolbar disclaimer "
+    "gdpr privacy disqus thread respond feedback modal overlay"
 ).split()
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,32 +17,44 @@ from panelkit.llm.labelled_pages import MARK, labelled_page
 
 #: Comments, elements without readable text, tags and declarations. Only elements whose content is raw
 #: text run to the end of the page if they are not closed; an unclosed one of the others hides nothing.
+#: In a tag a quote opens a value only after an equals sign.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"|<(noscript|template|svg|select)\b(?:(?!<\2\b).)*?</\2\s*>"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+#: Names such as has-sidebar or no-ads tell what else a page has, not what the element is.
+STATE = re.compile(r"(?:has|no|not|non|with|without|is|hide|hidden|show)[-_]", re.IGNORECASE)
+UNFINISHED = re.compile(r"<[a-z/!?]", re.IGNORECASE)
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong "
     "sub sup time tt u var wbr br".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+#: Elements around a block that count; browsers nest no deeper either.
+DEPTH = 512
+
 Block = tuple[str, tuple[str, ...]]
 
 
 @lru_cache(maxsize=4096)
 def _names(attributes: str) -> tuple[str, ...]:
-    found = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
+    values = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).split()
+    found = " ".join(v for v in values if not STATE.match(v))
     return tuple("." + w.lower() for w in re.findall(r"[A-Z]?[a-z]+", found))
 
 
 @lru_cache(maxsize=65536)
 def _ancestry(stack: tuple) -> tuple[str, ...]:
-    """Features of the elements around a block: all tags and names, and the innermost ones."""
-    around = {x for tag, names in stack for x in (tag, *names)}
+    """Features of the elements around a block: all tags and names, and the innermost ones.
+
+    Names of the elements around an article or main element describe the page's layout and don't count.
+    """
+    inside = max((i for i, (tag, _) in enumerate(stack) if tag in ("article", "main", "body", "html")), default=0)
+    around = {tag for tag, _ in stack} | {x for tag, names in stack[inside:] if tag not in ("body", "html") for x in names}
     inner = [tag for tag, _ in stack if tag not in INLINE][-1:]
     return (*sorted(around), *(f"in {x}" for x in inner))
 
@@ -53,10 +66,13 @@ def _features(text: str, linked: int, stack: tuple) -> tuple[str, ...]:
 
 def blocks_of(page: str) -> list[Block]:
     """Text blocks of a page in order, each with its features. Only block-level tags part blocks."""
+    unfinished = UNFINISHED.search(page, page.rfind(">") + 1)
+    page = page[: unfinished.start()] if unfinished else page  # a tag that never ends hides the rest
     out: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
+    open_: Counter[str] = Counter()  # tags on the stack
     parts: list[str] = []
-    at = linked = links = 0
+    at = linked = 0
     around: tuple = ()
 
     def close() -> None:
@@ -71,9 +87,9 @@ def blocks_of(page: str) -> list[Block]:
         if found.start() > at:
             piece = page[at : found.start()]
             if not parts:
-                around = tuple(stack)
+                around = tuple(stack[-DEPTH:])
             parts.append(piece)
-            linked += len(piece) if links else 0
+            linked += len(piece) if open_["a"] else 0
         at = found.end()
         tag = found[4]
         if not tag:
@@ -88,14 +104,16 @@ def blocks_of(page: str) -> list[Block]:
         if not found[3]:
             if tag == "p" or tag == "li":  # these end where the next one begins
                 while stack and (stack[-1][0] == tag or stack[-1][0] in INLINE):
-                    stack.pop()
+                    open_[stack.pop()[0]] -= 1
             stack.append((tag, _names(found[5]) if found[5] else ()))
-        elif any(x == tag for x, _ in stack):
-            while stack.pop()[0] != tag:
-                pass
-        links = sum(x == "a" for x, _ in stack)
+            open_[tag] += 1
+        else:
+            last = None
+            while open_[tag] and last != tag:
+                last = stack.pop()[0]
+                open_[last] -= 1
     if at < len(page):
-        around = around if parts else tuple(stack)
+        around = around if parts else tuple(stack[-DEPTH:])
         parts.append(page[at:])
     close()
     return out
