@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -17,6 +18,8 @@ from panelkit.llm.ranks import stored, with_running_total
 
 #: Where the vocabulary splits text before merging bytes: the pattern of its byte-level pre-tokenizer.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space in the pattern's sense, too long for its matcher.
+LONG_BLANK = re.compile(r"[ \t-\r\x85\xa0\u1680 -     　]{1000,}")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -45,6 +48,19 @@ def encoder(vocabulary: str):
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encode_text(encoding, text: str) -> list[int]:
+    """Ids of a text. Very long white space is one word of the vocabulary's pattern and is encoded by itself,
+    since the pattern can't be matched over it."""
+    ids, at = [], 0
+    for blank in LONG_BLANK.finditer(text):
+        # the last character belongs to the word that follows, if there is one
+        end = blank.end() - (blank.end() < len(text))
+        ids += encoding.encode(text[at : blank.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[blank.start() : end])
+        at = end
+    return ids + encoding.encode(text[at:], allowed_special="all")
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int, position: str | None = None) -> DataFrame:
     """Cut each document's ids, closed by ``end_id``, into pieces of ``length``; the first may be shorter.
 
@@ -55,11 +71,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int, end_id: int, pos
     kinds = (pa.int64(), pa.int32(), *[pa.int64()] * (len(names) - 2))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode
+        encoding = encoder(vocabulary)
         for batch in batches:
             rows: list[list[int]] = [[] for _ in names]
             for doc_id, text, *place in zip(batch.column(0).to_pylist(), batch.column(1), *(x.to_pylist() for x in batch.columns[2:])):
-                ids = np.array([*encode(text.as_py() or "", allowed_special="all"), end_id], dtype="<u4")
+                ids = np.array([*encode_text(encoding, text.as_py() or ""), end_id], dtype="<u4")
                 bounds = [0, *range((len(ids) - 1) % length + 1, len(ids) + 1, length)]
                 for piece, (low, high) in enumerate(zip(bounds, bounds[1:])):
                     for column, x in zip(rows, (doc_id, piece, low, high - low, zlib.crc32(ids[low:high]), *place)):
@@ -76,7 +92,8 @@ def best_fit_runs(counts: dict[int, int], length: int) -> list[tuple[int, int, i
     ``counts`` has the number of pieces of each length. Each sweep finds the smallest gap
     that holds the length (its successor among the sorted gaps). If there are more pieces
     than such gaps, those of the lower ranks get them and the rest go on to the next larger
-    gap, and open new sequences in the end; then the gaps are updated. The result lists (length,
+    gap. When none is left, as many sequences are opened as the rest fill, and the gaps they
+    make are offered to the same length again. The result lists (length,
     first rank, rank after the last, sequence of the first rank, offset): the pieces of a
     run go to consecutive sequences.
     """
@@ -95,7 +112,7 @@ def best_fit_runs(counts: dict[int, int], length: int) -> list[tuple[int, int, i
         while rank < count:
             at = bisect_left(gaps, size)
             if at == len(gaps):
-                gap, first, n = length, sequences, count - rank
+                gap, first, n = length, sequences, -(-(count - rank) // (length // size))
                 sequences += n
             else:
                 gap = gaps[at]
@@ -145,9 +162,9 @@ def pack_stream(
     """Pack documents into sequences that follow their order in a stream.
 
     Documents whose ``position`` lies in the same stretch of the stream are packed together by
-    best fit, so every stretch of sequences has the stream's mix. ``sequence_id`` counts the
-    sequences in stream order, by their earliest piece within a stretch. Columns and pieces are
-    those of ``pack_documents``. The driver sees one number for each stretch.
+    best fit, so every stretch of sequences has the stream's mix. ``sequence_id`` grows in stream
+    order: the stretch's number times 2**32, plus the sequence's by its earliest piece. Columns and
+    pieces are those of ``pack_documents``.
     """
 
     def pack(table: pa.Table) -> pa.Table:
@@ -168,10 +185,8 @@ def pack_stream(
         return out.append_column("sequence", pa.array(number[sequence])).append_column("offset", pa.array(offset))
 
     pieces = token_pieces(docs, vocabulary, length, end_id, position).withColumn("stretch", F.expr(f"position div {stretch}"))
-    packed = stored(pieces.groupBy("stretch").applyInArrow(pack, f"{PIECES}, stretch long, sequence long, offset long"))
-    sizes = sorted(map(tuple, packed.groupBy("stretch").agg(F.max("sequence") + 1).collect()))
-    before = np.cumsum([0, *(n for _, n in sizes)]).tolist()
-    firsts = docs.sparkSession.createDataFrame([(s, b) for (s, _), b in zip(sizes, before)], "stretch long, first long")
-    return packed.join(F.broadcast(firsts), "stretch").select(  # a row for each stretch
-        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("first") + F.col("sequence")).alias("sequence_id"), "offset"
+    packed = pieces.groupBy("stretch").applyInArrow(pack, f"{PIECES}, stretch long, sequence long, offset long")
+    return packed.select(
+        "doc_id", "piece", "start", "length", "ids_crc32",
+        (F.shiftleft("stretch", 32) + F.col("sequence")).alias("sequence_id"), "offset",
     )
