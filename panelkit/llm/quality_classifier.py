@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -164,10 +165,15 @@ def calibrate(scores: np.ndarray, target: np.ndarray, steps: int = 300) -> np.nd
     return w / np.append(spread, 1)
 
 
+View = tuple[np.ndarray, float]  # weights and a constant
+#: From both views' models, and the scores from which each is sure of bad and good documents, to what each view is taught.
+Lessons = Callable[[list[View], list[list[float]]], list[tuple[np.ndarray, np.ndarray, int, int]]]
+
+
 @dataclass
 class QualityModel:
-    text: tuple[np.ndarray, float]
-    metadata: tuple[np.ndarray, float]
+    text: View
+    metadata: View
     combine: np.ndarray
 
     def score(self, text: Examples, metadata: Examples) -> np.ndarray:
@@ -190,52 +196,79 @@ def held_and_taught(target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return labelled[::4], np.setdiff1d(labelled, labelled[::4])
 
 
-def co_train(
-    text: Examples, metadata: Examples, target: np.ndarray, rounds: int = 2, share: float = 0.3, precision: float = 0.98
-) -> QualityModel:
-    """Fit both views on labelled rows (target 0 or 1) and unlabelled ones (-1).
+def taught_weights(good: np.ndarray, bad: np.ndarray, n_good: int, n_bad: int) -> np.ndarray:
+    """Log odds of each feature from the documents that have it among those another view calls good and bad."""
+    least = 5 / max(1, min(n_good, n_bad))  # a feature that few documents have says little
+    return np.log((good / max(1, n_good) + least) / (bad / max(1, n_bad) + least))
+
 
-    In every round each view labels the unlabelled rows that it is surest of, at most a ``share``
-    of them per class, for the other view to learn from. It is sure where its scores reach the
-    wanted ``precision`` on held-back rows, a quarter of the labelled ones. These also calibrate
-    the views and their sum in the end.
+def co_train(text: Examples, metadata: Examples, target: np.ndarray, lessons: Lessons, rounds: int = 2, precision: float = 0.98) -> QualityModel:
+    """Fit both views on labelled rows (target 0 or 1) and let them teach each other on all documents.
+
+    In every round each view labels the documents that it is sure of: its scores reach the wanted
+    ``precision`` on held-back rows, a quarter of the labelled ones. ``lessons`` counts the features
+    of those documents for the other view, which weighs them against what the labelled rows taught it.
+    The held-back rows also calibrate the views and their sum in the end.
     """
     held, taught = held_and_taught(target)
-    pool = np.flatnonzero(target < 0)
     views, sizes = (text, metadata), (TEXT_FEATURES, META_FEATURES)
-    lessons, known = [target.astype(float), target.astype(float)], [taught, taught]
-    models = [fit_logistic(v.take(taught), target[taught], n) for v, n in zip(views, sizes)]
-    for _ in range(rounds if len(pool) else 0):
-        for teacher, pupil in ((0, 1), (1, 0)):
-            tried = views[teacher].take(held).scores(*models[teacher])
-            score = views[teacher].take(pool).scores(*models[teacher])
-            for sign, label in ((1, 1.0), (-1, 0.0)):
-                least = sure_from(sign * tried, (target[held] == label).astype(float), precision)
-                best = np.argsort(-sign * score, kind="stable")[: int(share * len(pool))]
-                rows = pool[best[sign * score[best] >= least]]
-                lessons[pupil][rows] = label
-                known[pupil] = np.union1d(known[pupil], rows)
-        models = [fit_logistic(v.take(k), lesson[k], n) for v, n, k, lesson in zip(views, sizes, known, lessons)]
-    scores = np.column_stack([v.take(held).scores(*m) for v, m in zip(views, models)])
-    return QualityModel(*models, calibrate(scores, target[held]))
+    first = models = [fit_logistic(v.take(taught), target[taught], n) for v, n in zip(views, sizes)]
+    tried = [v.take(held) for v in views]
+    for _ in range(rounds):
+        scores = [v.scores(*m) for v, m in zip(tried, models)]
+        sure = [[sure_from(s if label else -s, (target[held] == label).astype(float), precision) for label in (0, 1)] for s in scores]
+        models = []
+        for view, (weights, bias), (bad, good, n_bad, n_good) in zip(tried, first, lessons(models or first, sure)):
+            learnt = taught_weights(good, bad, n_good, n_bad) if n_good and n_bad else np.zeros(len(good))
+            both = np.column_stack([view.scores(weights, bias), view.scores(learnt, 0.0)])
+            own, other, constant = calibrate(both, target[held])
+            models.append((own * weights + other * learnt, own * bias + constant))
+    return QualityModel(*models, calibrate(np.column_stack([v.scores(*m) for v, m in zip(tried, models)]), target[held]))
+
+
+def count_lessons(docs: DataFrame, cues: np.ndarray, models: list[View], sure: list[list[float]]) -> list[tuple[np.ndarray, np.ndarray, int, int]]:
+    """For each view: how many documents that the other view is sure are bad, and good, have each feature, and their numbers.
+
+    All documents are scored and counted where they lie; only sums per feature leave a task.
+    """
+    sizes = (TEXT_FEATURES, META_FEATURES)
+    starts = np.cumsum([0, *(size + 1 for size in sizes for _ in range(2))])  # a view's bad and good counts, each with a total
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(starts[-1], np.int64)
+        for batch in small_batches(batches, 0):
+            views = text_examples(batch.column(0), cues), _metadata_examples(batch.column(1))
+            for pupil, teacher in ((0, 1), (1, 0)):
+                score = views[teacher].scores(*models[teacher])
+                for label in (0, 1):
+                    rows = np.flatnonzero((score if label else -score) >= sure[teacher][label])
+                    start, end = starts[2 * pupil + label], starts[2 * pupil + label + 1] - 1
+                    total[start:end] += np.bincount(views[pupil].take(rows).ids, minlength=end - start)
+                    total[end] += len(rows)
+        some = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(some), pa.array(total[some])], ["cell", "n"])
+
+    cells = _described(docs).select("text", "metadata").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(starts[-1], np.int64)
+    total[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
+    parts = np.split(total, starts[1:-1])
+    return [(bad[:-1], good[:-1], int(bad[-1]), int(good[-1])) for bad, good in (parts[:2], parts[2:])]
 
 
 def _described(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), metadata_features().alias("metadata"))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int, unlabelled: int) -> Callable[[pa.Array, pa.Array], np.ndarray] | None:
+def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int) -> Callable[[pa.Array, pa.Array], np.ndarray] | None:
     """A function from texts and their metadata features to the chances that they are good.
 
-    It is fitted on the driver to at most ``labelled`` labelled and ``unlabelled`` other documents,
-    those with the smallest hash of their id, as word hashes. Of rows that repeat an id, one is used.
-    None if the labels lack a class.
+    It is fitted to at most ``labelled`` labelled documents, those with the smallest hash of their id,
+    which the driver holds as word hashes, and to all documents by what its two views teach each other.
+    Of labelled rows that repeat an id, one is used. None if the labels lack a class.
     """
     target = F.when(F.col("quality").isNotNull(), ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1)).cast("int"))
     known = labels.select("doc_id", target.alias("target")).filter("target is not null").groupBy("doc_id").agg(F.min("target").alias("target"))
-    order = F.xxhash64("doc_id")
-    rest = docs.select("doc_id").join(known, "doc_id", "left_anti").select("doc_id", F.lit(-1).alias("target"))
-    chosen = known.orderBy(order).limit(labelled).unionByName(rest.orderBy(order).limit(unlabelled)).distinct()
+    chosen = known.orderBy(F.xxhash64("doc_id")).limit(labelled)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
@@ -250,7 +283,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int, unlabelled: i
             )
 
     sample = (
-        _described(docs).join(F.broadcast(chosen), "doc_id")  # bounded by the two parameters
+        _described(docs).join(F.broadcast(chosen), "doc_id")  # bounded by the parameter
         .select("doc_id", "text", "metadata", "target")
         .dropDuplicates(["doc_id"])
         .mapInArrow(read, "doc_id long, target int, metadata array<int>, words binary, openings binary")
@@ -270,22 +303,22 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int, unlabelled: i
     bounds = np.concatenate([[0], np.cumsum([len(x) for x in rows])])
     ids = np.concatenate(rows)
     ids[bounds[1:] - 1] = cue_feature(counts)
-    model = co_train(Examples(ids, bounds, _text_values(ids, bounds)), metadata, targets)
+    model = co_train(Examples(ids, bounds, _text_values(ids, bounds)), metadata, targets, partial(count_lessons, docs, cues))
 
     return lambda texts, features: model.score(text_examples(texts, cues), _metadata_examples(features))
 
 
-def classify_quality(docs: DataFrame, labels: DataFrame, labelled: int = 8000, unlabelled: int = 4000, least: float = 0.5) -> DataFrame:
+def classify_quality(docs: DataFrame, labels: DataFrame, labelled: int = 8000, least: float = 0.5) -> DataFrame:
     """Score every document and keep those that are good with a chance of ``least`` or more.
 
     Good means labelled quality 1 and not toxic. Cues, the openings of words that only bad labelled
-    documents have, count whole in texts of any length. The model learns from a sample (see
-    ``fit_quality``) and scores whole texts of all documents. Returns doc_id, score
+    documents have, count whole in texts of any length. The model learns from a bounded number of
+    labelled documents and from all others (see ``co_train``), and scores whole texts. Returns doc_id, score
     and kept. Null texts count as empty. Rows without a quality label aren't used, and a missing
     toxic label counts as not toxic. If the labels lack a class, every score is null and every
     document is kept.
     """
-    chances = fit_quality(docs, labels, labelled, unlabelled)
+    chances = fit_quality(docs, labels, labelled)
     if chances is None:
         return docs.select("doc_id", F.lit(None).cast("double").alias("score"), F.lit(True).alias("kept"))
 
@@ -297,9 +330,9 @@ def classify_quality(docs: DataFrame, labels: DataFrame, labelled: int = 8000, u
     return _described(docs).mapInArrow(score, "doc_id long, score double, kept boolean")
 
 
-def good_documents(docs: DataFrame, labels: DataFrame, labelled: int = 8000, unlabelled: int = 4000, least: float = 0.5) -> DataFrame:
+def good_documents(docs: DataFrame, labels: DataFrame, labelled: int = 8000, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that ``classify_quality`` keeps, each judged by itself, whatever its doc_id."""
-    chances = fit_quality(docs, labels, labelled, unlabelled)
+    chances = fit_quality(docs, labels, labelled)
     if chances is None:
         return docs
     names = docs.columns
