@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelkit.llm.words import Words, words_of
+from panelkit.llm.words import Words, text_bytes, words_of
 
 #: Text that one task works on at a time, and text whose window hashes meet in one bucket.
 CHUNK_BYTES, BUCKET_BYTES = 8 << 20, 24 << 20
@@ -60,18 +60,21 @@ def _texts(table: pa.Table) -> pa.Array:
 
 
 def _without(texts: pa.Array, words: Words, removed: np.ndarray) -> pa.Array:
-    """The texts without the removed words and the white space after them."""
-    raw = texts.fill_null("").cast(pa.large_binary())
-    offsets = np.concatenate([[0], np.cumsum(pc.binary_length(raw).to_numpy(zero_copy_only=False))]).astype(np.int64)
-    ends = np.repeat(offsets[1:], words.counts)
-    following = np.minimum(np.append(words.start[1:], len(words.data)), ends)
-    edge = np.zeros(len(words.data) + 1, np.int32)
-    np.add.at(edge, words.start[removed], 1)
-    np.add.at(edge, following[removed], -1)
-    stay = np.cumsum(edge[:-1]) == 0
-    sums = np.concatenate([[0], np.cumsum(stay)]).astype(np.int64)
-    cut = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(sums[offsets]), pa.py_buffer(words.data[stay]))
-    return pc.if_else(texts.is_null(), pa.scalar(None, pa.large_string()), cut).cast(pa.string())
+    """The texts without the removed words and the white space after them.
+
+    Texts that lose nothing are passed on; the others are cut one by one, so no array over all bytes is needed.
+    """
+    sums = np.concatenate([[0], np.cumsum(removed)])
+    changed = np.diff(sums[words.first]) > 0
+    data, offsets = text_bytes(texts)
+    cut = []
+    for i in np.flatnonzero(changed):
+        low, high = words.first[i], words.first[i + 1]
+        edges = np.flatnonzero(np.diff(np.concatenate([[0], removed[low:high].view(np.int8), [0]])))
+        starts = np.append(words.start[low:high], offsets[i + 1])  # a removed run ends where the next word begins
+        bounds = [offsets[i], *starts[edges], offsets[i + 1]]
+        cut.append(b"".join(data[a:b].tobytes() for a, b in zip(bounds[::2], bounds[1::2])).decode())
+    return pc.replace_with_mask(texts, pa.array(changed), pa.array(cut, texts.type)).cast(pa.string())
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:

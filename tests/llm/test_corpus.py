@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import os
 import random
 import re
+import time
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from panelkit.llm.licenses import find_licenses
+from panelkit.llm.licenses import NOTICES, find_licenses
 from panelkit.llm.mixing import mix_sources, schedule
 from panelkit.llm.near_duplicates import near_duplicate_groups
 from panelkit.llm.neighbours import nearest_neighbours
-from panelkit.llm.packing import pack_documents
+from panelkit.llm.packing import best_fit_runs, encode_text, encoder, pack_documents
 from panelkit.llm.page_text import blocks_of, extract_text, train_tagger
 from panelkit.llm.labelled_pages import MARK, labelled_page
 from panelkit.llm.quality_classifier import classify_quality, find_cues
 from panelkit.llm.quality_rules import apply_rules
-from panelkit.llm.repeated_passages import remove_repeated_passages
+from panelkit.llm.repeated_passages import _without, remove_repeated_passages
 from panelkit.llm.sharding import best_fit_decreasing, even_shards, shard_documents
+from panelkit.llm.words import words_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, chunk string, rank string, label string"
@@ -330,3 +335,87 @@ def test_pipeline_keeps_repeated_rows_once_and_follows_the_mix(spark, tmp_path):
     # the small source has a third of the weight and a fifth of the documents, so it runs out early
     small = [r.sequence_id for r in pieces if r.doc_id is not None and r.doc_id % 5 == 0]
     assert np.mean(small) < 0.42 * len(sequences)
+
+
+PARAGRAPH = "<p>A sentence of the made-up story, long enough to count as prose. Then it goes on for a while.</p>"
+
+
+@pytest.mark.parametrize(
+    "opening, closing",
+    [
+        ('<article class="has-sidebar">', "</article>"), ('<body class="no-ad"><div>', "</div>"), ("<section>", "</section>"),
+        ("<article><img alt='it's'>", "</article>"), ('<article><div title="5" disk">', "</div></article>"),
+        ('<div class="gdpr-bar"><p>We use cookies here.</p></div><article>', '</article><div id="disqus-thread"><p>I liked this.</p></div>'),
+        ('<div class="layout sidebar"><main>', "</main><aside><p>Read this next, it is good.</p></aside></div>"),
+        ("<article>", "</article><script>var unclosed = 1 > 0;"), ("<article>", "</article><a href="),
+    ],
+)
+def test_pages_written_by_hand(opening, closing):
+    blocks = blocks_of(opening + 6 * PARAGRAPH + closing)
+    kept = [text for (text, _), main in zip(blocks, train_tagger().decode(blocks)) if main]
+    assert kept == 6 * [PARAGRAPH[3:-4]]
+
+
+def test_unclosed_tags_take_linear_time():
+    start = time.perf_counter()
+    for part in ("<a ", '<a ="', "<svg>", "<a <b>"):
+        blocks_of(part * 50000)
+    assert time.perf_counter() - start < 10
+
+
+def test_every_notice_gets_its_own_labels(spark):
+    phrase_labels = {"gpl": "gnu general public license", "apache": "apache license", "cc-by": "cc by", "mit": "mit license"}
+    rows = list(NOTICES.items()) + [("GNU General", None)]
+    table = spark.createDataFrame([(i, f"Some words. {text}. More.") for i, (text, _) in enumerate(rows)], "doc_id long, text string")
+    for r in find_licenses(table).collect():
+        text, label = rows[r.doc_id]
+        plain = " ".join(re.findall("[a-z0-9]+", text.lower()))
+        own = {name for name, phrase in phrase_labels.items() if phrase in plain} | ({label} - {None})
+        assert r.labels == ",".join(sorted(own)), text
+    assert find_licenses(spark.createDataFrame([(1, "GNU General")], "doc_id long, text string")).first().labels == ""
+
+
+def test_licence_places_match_brute_force(docs):
+    phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+    for i, r in by_id(find_licenses(docs)).items():
+        words = re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), TEXTS[i] or ""))
+        places = sorted((k, label) for p, label in phrases.items() for k in range(len(words)) if words[k : k + len(p.split())] == p.split())
+        starts = [k for k, _ in places]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(words), len(places), min(starts, default=None), max(starts, default=None))
+        assert r.base_labels == ",".join(sorted({label for _, label in places}))
+
+
+def test_packing_takes_as_many_sequences_as_plain_best_fit():
+    for seed in range(6):
+        draw = random.Random(seed)
+        lengths = [min(LENGTH, 1 + int(draw.lognormvariate(3 + seed / 2, 1))) for _ in range(1500)] + [100] * 50
+        gaps: list[int] = []
+        opened = 0
+        for size in sorted(lengths, reverse=True):
+            at = bisect.bisect_left(gaps, size)
+            opened += at == len(gaps)
+            gap = LENGTH if at == len(gaps) else gaps.pop(at)
+            bisect.insort(gaps, gap - size) if gap > size else None
+        runs = best_fit_runs(dict(Counter(lengths)), LENGTH)
+        assert max(first + high - low for _, low, high, first, _ in runs) <= opened * 1.002 + 1
+
+
+def test_long_white_space_is_encoded():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    exact = Tokenizer.from_file(path)
+    for text in ("a" + " " * 1_000_000 + "b", "\n" * 5000, "x" + " \t" * 900 + "<|endoftext|> y", "\u3000" * 1200 + "\nq"):
+        assert encode_text(encoder(path), text) == exact.encode(text, add_special_tokens=False).ids
+
+
+def test_cutting_passages_takes_little_memory():
+    texts = pa.array([" ".join(f"word{k % 9973}" for k in range(i, i + 120_000)) for i in range(8)])
+    words = words_of(texts)
+    removed = np.arange(len(words.start)) % 100 < 40
+    tracemalloc.start()
+    cut = _without(texts, words, removed)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * texts.nbytes
+    assert cut[3].as_py().split() == [w for w, gone in zip(texts[3].as_py().split(), removed[words.first[3] :]) if not gone]
