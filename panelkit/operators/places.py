@@ -39,6 +39,31 @@ def resolve_place_names(panel: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
+def alias_conflicts(panel: DataFrame, places: DataFrame, reports: DataFrame) -> DataFrame:
+    """Panel locations that are names of more than one place, with a row for each such place.
+
+    A place answers to its own location, its aliases and the names that senders reported for it, in
+    the normal form. ``matched_by`` is the first of these that fits, ``n_reports`` the number of reports.
+    """
+    own = places.select("place_id", F.col("location").alias("name"), F.lit(0).alias("kind"))
+    aliases = places.select("place_id", F.explode("aliases").alias("name"), F.lit(1).alias("kind"))
+    sent = reports.groupBy("place_id", "name").agg(F.count(F.lit(1)).alias("n")).withColumn("kind", F.lit(2))
+    names = (
+        own.unionByName(aliases).unionByName(sent.join(places.select("place_id"), "place_id", "left_semi"), allowMissingColumns=True)
+        .where(F.col("name").isNotNull())
+        .withColumn("key", name_key("name"))
+        .groupBy("key", "place_id")
+        .agg(F.min("kind").alias("kind"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_reports"))
+    )
+    shared = names.groupBy("key").agg(F.count(F.lit(1)).alias("n_places")).where("n_places > 1")
+    locations = panel.select("location").distinct().withColumn("key", name_key("location"))
+    matches = locations.join(shared, "key").join(names, "key")
+    how = F.element_at(F.array(*map(F.lit, ("location", "alias", "report"))), F.col("kind") + 1)
+    return matches.join(places.select("place_id", F.col("location").alias("place_location")), "place_id").select(
+        "location", "place_id", "place_location", how.alias("matched_by"), "n_reports"
+    )
+
+
 def with_place_attributes(panel: DataFrame, places: DataFrame, countries: DataFrame) -> DataFrame:
     """Every panel row once, with place and country attributes (NULL if unknown).
 

@@ -159,3 +159,37 @@ def continuous_series(
         spec.entity, spec.time, reported.alias("is_reported"),
         *[F.when(reported, F.col(c)).otherwise(0.0).alias(c) for c in counts], *totals,
     )
+
+
+def suspect_counts(
+    raw: DataFrame, measures: Sequence[str] = ("new_cases", "new_deaths"), reach: int = 7, factor: float = 10.0, spec: PanelSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Daily counts that stand far out from up to ``reach`` known values before them and after them.
+
+    ``typical`` is the neighbours' median and ``spread`` the median of their distances from it, at
+    least 1. A value further from typical than ``factor`` spreads is suspect; one with fewer than
+    ``reach`` neighbours isn't judged. Location-days with several different rows are left out.
+    """
+    key = Window.partitionBy(spec.entity, spec.time)
+    single = (
+        exact_dedup(raw).repartition(spec.entity)
+        .withColumn("_versions", F.count(F.lit(1)).over(key))
+        .where(F.col("_versions") == 1)
+    )
+    cells = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures]))
+    values = single.select(spec.entity, spec.time, cells.alias("_c")).select(spec.entity, spec.time, "_c.measure", "_c.value")
+    series = Window.partitionBy(spec.entity, "measure").orderBy(spec.time)
+    around = F.concat(
+        F.collect_list("value").over(series.rowsBetween(-reach, -1)), F.collect_list("value").over(series.rowsBetween(1, reach))
+    )
+    median = lambda c: F.expr(f"(array_sort({c})[(size({c}) - 1) div 2] + array_sort({c})[size({c}) div 2]) / 2")
+    return (
+        values.where(F.col("value").isNotNull() & ~F.isnan("value"))
+        .withColumn("_around", around)
+        .where(F.size("_around") >= reach)
+        .withColumn("typical", median("_around"))
+        .withColumn("_away", F.transform("_around", lambda x: F.abs(x - F.col("typical"))))
+        .withColumn("spread", F.greatest(median("_away"), F.lit(1.0)))
+        .where(F.abs(F.col("value") - F.col("typical")) > factor * F.col("spread"))
+        .select(spec.entity, spec.time, "measure", "value", "typical", "spread")
+    )

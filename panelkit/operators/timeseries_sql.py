@@ -61,3 +61,16 @@ SELECT g.location, g.date, s.location IS NOT NULL AS is_reported,
 FROM grid g LEFT JOIN single s ON g.location = s.location AND g.date = s.date
 WINDOW w AS (PARTITION BY g.location ORDER BY g.date)
 """
+
+SUSPECT_DAILY_COUNTS = """
+WITH single AS (
+  SELECT * FROM (SELECT DISTINCT * FROM daily_panel) QUALIFY count(*) OVER (PARTITION BY location, date) = 1),
+long AS (SELECT location, date, 'new_cases' AS measure, new_cases AS value FROM single
+         UNION ALL SELECT location, date, 'new_deaths', new_deaths FROM single),
+near AS (SELECT *, list(value) OVER (PARTITION BY location, measure ORDER BY date
+                                     ROWS BETWEEN 7 PRECEDING AND 7 FOLLOWING EXCLUDE CURRENT ROW) AS around
+         FROM long WHERE value IS NOT NULL AND NOT isnan(value)),
+typed AS (SELECT *, list_median(around) AS typical FROM near WHERE len(around) >= 7),
+judged AS (SELECT *, greatest(list_median(list_transform(around, lambda x: abs(x - typical))), 1.0) AS spread FROM typed)
+SELECT location, date, measure, value, typical, spread FROM judged WHERE abs(value - typical) > 10 * spread
+"""

@@ -180,6 +180,24 @@ def apply_updates(
     return merge_feed(keyed, feed_rows(latest, places, quarantine, indicators), indicators)
 
 
+def correction_impact(published: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Per country code and month: location-days that corrections changed or added, and sums before and after.
+
+    Both tables are unique on (location, date), and ``corrected`` has every key of ``published``.
+    """
+    before = published.select("location", "date", F.col("new_cases").alias("_cases"), F.col("new_deaths").alias("_deaths"))
+    both = corrected.select("iso_code", "location", "date", "new_cases", "new_deaths").join(before, ["location", "date"], "left")
+    changed = (F.col("new_cases") != F.col("_cases")) | (F.col("new_deaths") != F.col("_deaths"))
+    return both.groupBy("iso_code", F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.count_if(changed).alias("n_changed_days"),
+        F.count_if(F.col("_cases").isNull()).alias("n_added_days"),
+        F.coalesce(F.sum("_cases"), F.lit(0.0)).alias("published_cases"),
+        F.sum("new_cases").alias("corrected_cases"),
+        F.coalesce(F.sum("_deaths"), F.lit(0.0)).alias("published_deaths"),
+        F.sum("new_deaths").alias("corrected_deaths"),
+    )
+
+
 def feed_coverage(keyed: DataFrame, updates: DataFrame, places: DataFrame) -> DataFrame:
     """Share of each month's panel location-days that received at least one
     correction, per sending system.

@@ -116,3 +116,14 @@ SELECT place_id, date, indicator, received_at AS valid_from,
        lead(received_at) OVER w AS valid_to, value, lead(received_at) OVER w IS NULL AS is_current
 FROM starts WINDOW w AS (PARTITION BY place_id, date, indicator ORDER BY received_at)
 """
+
+CORRECTION_IMPACT = over_keyed(f"""
+WITH corrected AS ({APPLY_INDICATOR_UPDATES})
+SELECT c.iso_code, CAST(year(c.date) AS INTEGER) AS year, CAST(month(c.date) AS INTEGER) AS month,
+       count(*) FILTER (c.new_cases <> k.new_cases OR c.new_deaths <> k.new_deaths) AS n_changed_days,
+       count(*) FILTER (k.location IS NULL) AS n_added_days,
+       coalesce(sum(k.new_cases), 0.0) AS published_cases, sum(c.new_cases) AS corrected_cases,
+       coalesce(sum(k.new_deaths), 0.0) AS published_deaths, sum(c.new_deaths) AS corrected_deaths
+FROM corrected c LEFT JOIN keyed k ON k.location = c.location AND k.date = c.date
+GROUP BY ALL
+""")

@@ -234,6 +234,17 @@ def corrected_panel(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     return read_version(spark, _out(output_dir, "panel"))
 
 
+def correction_impact(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """How corrections changed each country's monthly cases and deaths."""
+    from panelkit.operators.updates import apply_updates, correction_impact as impact, latest_values
+    from panelkit.sources.tables import read_places, read_updates
+
+    keyed_rows, quarantine = D.keyed_with_quarantine(read_panel(spark, input_dir))
+    corrected = apply_updates(keyed_rows, quarantine, latest_values(read_updates(spark, input_dir)), read_places(spark, input_dir))
+    _save(impact(keyed_rows, corrected), output_dir, "correction_impact")
+    return spark.read.parquet(_out(output_dir, "correction_impact"))
+
+
 def case_forecast_backtest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Errors of weekly case forecasts at each quarter's start; the weekly samples are written too."""
     from panelkit.plans.forecasts import backtest, weekly_samples
@@ -313,6 +324,7 @@ JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
     "deaths_models": deaths_models,
     "new_cases_models": new_cases_models,
     "corrected_panel": corrected_panel,
+    "correction_impact": correction_impact,
     "case_forecast_backtest": case_forecast_backtest,
     "geographic_spread": geographic_spread,
     "vaccination_rollout": vaccination_rollout,

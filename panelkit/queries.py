@@ -25,7 +25,7 @@ from panelkit.plans import models as M
 from panelkit.plans import reports as R
 from panelkit.plans import jobs as J
 from panelkit.session import work_path
-from panelkit.sources.tables import read_countries, read_panel, read_places, read_updates
+from panelkit.sources.tables import read_countries, read_panel, read_place_names, read_places, read_updates
 from panelkit.streaming import jobs as ST
 
 
@@ -247,6 +247,11 @@ def continuous_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return TS.continuous_series(_raw(spark, data_dir))
 
 
+def suspect_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily case and death counts that stand far out from the reports around them."""
+    return TS.suspect_counts(_raw(spark, data_dir))
+
+
 # ----------------------------------------------------------- comparisons
 
 
@@ -338,6 +343,11 @@ def place_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return PL.resolve_place_names(_raw(spark, data_dir), read_places(spark, data_dir))
 
 
+def place_alias_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel names that more than one place answers to, with the candidate places."""
+    return PL.alias_conflicts(_raw(spark, data_dir), read_places(spark, data_dir), read_place_names(spark, data_dir))
+
+
 def panel_with_place_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw panel rows with place and country attributes."""
     return PL.with_place_attributes(_raw(spark, data_dir), read_places(spark, data_dir), read_countries(spark, data_dir))
@@ -559,3 +569,8 @@ def geographic_spread_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def vaccination_rollout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from first doses to 10, 40 and 70 percent vaccinated, per income group."""
     return J.vaccination_rollout(spark, data_dir, work_path(spark, "vaccination_rollout"))
+
+
+def correction_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes that corrections made to each country's monthly cases and deaths."""
+    return J.correction_impact(spark, data_dir, work_path(spark, "correction_impact"))

@@ -111,11 +111,22 @@ COUNTRIES_SCHEMA = T.StructType(
     ]
 )
 
+PLACE_NAMES_SCHEMA = T.StructType(
+    [
+        T.StructField("name_id", T.LongType(), True),
+        T.StructField("place_id", T.LongType(), True),
+        T.StructField("name", T.StringType(), True),
+        T.StructField("source", T.StringType(), True),
+        T.StructField("reported_at", T.TimestampType(), True),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "daily_panel": PANEL_SCHEMA,
     "indicator_updates": UPDATES_SCHEMA,
     "places": PLACES_SCHEMA,
     "countries": COUNTRIES_SCHEMA,
+    "place_names": PLACE_NAMES_SCHEMA,
 }
 
 # Measures the correction feed carries, in the order of the wide feed table.

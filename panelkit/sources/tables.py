@@ -38,3 +38,7 @@ def read_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "countries")
+
+
+def read_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "place_names")

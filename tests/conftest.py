@@ -19,7 +19,7 @@ sys.path.insert(0, ROOT)
 os.environ["PYTHONPATH"] = ROOT + os.pathsep + os.environ.get("PYTHONPATH", "")
 
 DATA = os.environ["TEST_DATA_DIR"]
-TABLES = ("daily_panel", "indicator_updates", "places", "countries")
+TABLES = ("daily_panel", "indicator_updates", "places", "countries", "place_names")
 
 
 def data_dir(name: str) -> str:

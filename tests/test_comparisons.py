@@ -10,7 +10,8 @@ import pytest
 from conftest import data_dir
 from panelkit import queries as q
 from panelkit.operators.derived import recompute_derived
-from panelkit.operators.timeseries import DAILY_COUNTS, continuous_series
+from panelkit.operators.places import alias_conflicts
+from panelkit.operators.timeseries import DAILY_COUNTS, continuous_series, suspect_counts
 from panelkit.operators.updates import latest_values, value_history
 from panelkit.plans import jobs
 from panelkit.plans.comparisons import (
@@ -20,7 +21,7 @@ from panelkit.plans.comparisons import (
     vaccination_rollout,
 )
 from panelkit.plans.forecasts import FEATURES, backtest, weekly_samples
-from panelkit.schema import COUNTRIES_SCHEMA, PANEL_SCHEMA, UPDATES_SCHEMA
+from panelkit.schema import COUNTRIES_SCHEMA, PANEL_SCHEMA, PLACE_NAMES_SCHEMA, PLACES_SCHEMA, UPDATES_SCHEMA
 from panelkit.sources.sinks import read_version, write_version
 
 NAN = float("nan")
@@ -205,3 +206,21 @@ def test_vaccination_rollout(spark):
         ("high", 10, 2, 2, 5.0), ("high", 40, 2, 2, 10.0), ("high", 70, 2, 0, None),
         ("unknown", 10, 1, 0, None), ("unknown", 40, 1, 0, None), ("unknown", 70, 1, 0, None),
     ]
+
+
+def test_suspect_counts(spark):
+    counts = [10.0, 12.0, 11.0, NAN, 500.0, 9.0, 10.0, 12.0, 13.0, 12.0]
+    rows = [("A", 2 * n, {"new_cases": c}) for n, c in enumerate(counts)]
+    rows += [("B", n, {"new_cases": 900.0 * (n == 2)}) for n in range(7)]  # six neighbours: not judged
+    (got,) = suspect_counts(panel(spark, rows)).collect()
+    assert tuple(got) == ("A", day(8), "new_cases", 500.0, 11.5, 1.0)
+
+
+def test_alias_conflicts(spark):
+    places = [(1, "AAA", "Elm", "city", None, 1.0, ["Oak "], None), (2, "AAA", "oak", "city", None, 1.0, None, None), (3, "AAA", "Fir", "city", None, 1.0, [], None)]
+    names = [(1, 2, "ELM", "s", T0), (2, 2, " elm", "s", T0), (3, 9, "Fir", "s", T0), (4, 3, None, "s", T0)]
+    table = panel(spark, [("Elm", 0, {}), ("OAK", 0, {}), ("Fir", 0, {})])
+    got = alias_conflicts(table, spark.createDataFrame(places, PLACES_SCHEMA), spark.createDataFrame(names, PLACE_NAMES_SCHEMA))
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("Elm", 1, "Elm", "location", 0), ("Elm", 2, "oak", "report", 2), ("OAK", 1, "Elm", "alias", 0), ("OAK", 2, "oak", "location", 0),
+    ]

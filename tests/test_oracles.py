@@ -84,6 +84,9 @@ PAIRS = {
     "vaccination_share_job": (q.vaccination_share_job, rs.VACCINATION_SHARE),
     "indicator_value_history": (q.indicator_value_history, uq.INDICATOR_VALUE_HISTORY),
     "continuous_daily_panel": (q.continuous_daily_panel, tq.CONTINUOUS_DAILY_PANEL),
+    "place_alias_conflicts": (q.place_alias_conflicts, plq.PLACE_ALIAS_CONFLICTS),
+    "suspect_daily_counts": (q.suspect_daily_counts, tq.SUSPECT_DAILY_COUNTS),
+    "correction_impact_job": (q.correction_impact_job, uq.CORRECTION_IMPACT),
     "corrected_panel_job": (q.corrected_panel_job, dv.CORRECTED_PANEL),
     "cases_to_deaths_lag": (q.cases_to_deaths_lag, cs.CASES_TO_DEATHS_LAG),
     "excess_mortality_risk_factors": (q.excess_mortality_risk_factors, cs.EXCESS_MORTALITY_RISK_FACTORS),
