@@ -27,6 +27,12 @@ def exact_dedup(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def undisputed_rows(df: DataFrame, entity: str = "location", time: str = "date") -> DataFrame:
+    """Rows as stored, repeats once, of keys without a second version; partitioned by the entity."""
+    versions = F.count(F.lit(1)).over(Window.partitionBy(entity, time))
+    return exact_dedup(df).repartition(entity).withColumn("_versions", versions).where(F.col("_versions") == 1).drop("_versions")
+
+
 def _versions(df: DataFrame) -> DataFrame:
     """Distinct rows with their repeat count (copies collapse before the shuffle)."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n_copies"))

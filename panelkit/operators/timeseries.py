@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.operators.aggregates import attach_scalar
-from panelkit.operators.dedup import exact_dedup
+from panelkit.operators.dedup import undisputed_rows
 from panelkit.schema import DEFAULT_SPEC, PanelSpec
 
 
@@ -138,12 +138,7 @@ def continuous_series(
     totals of the day before. A total that was never reported is 0; one that falls is kept. Each
     reported row brings the unreported days after it, so one partitioning by location does all.
     """
-    key = Window.partitionBy(spec.entity, spec.time)
-    single = (
-        exact_dedup(raw).repartition(spec.entity)
-        .withColumn("_versions", F.count(F.lit(1)).over(key))
-        .where(F.col("_versions") == 1)
-    )
+    single = undisputed_rows(raw, spec.entity, spec.time)
     known = lambda c: F.nanvl(c, F.lit(None).cast("double"))
     so_far = _series(spec).rowsBetween(Window.unboundedPreceding, 0)
     following = F.date_sub(F.lead(spec.time).over(_series(spec)), 1)
@@ -170,12 +165,7 @@ def suspect_counts(
     least 1. A value further from typical than ``factor`` spreads is suspect; one with fewer than
     ``reach`` neighbours isn't judged. Location-days with several different rows are left out.
     """
-    key = Window.partitionBy(spec.entity, spec.time)
-    single = (
-        exact_dedup(raw).repartition(spec.entity)
-        .withColumn("_versions", F.count(F.lit(1)).over(key))
-        .where(F.col("_versions") == 1)
-    )
+    single = undisputed_rows(raw, spec.entity, spec.time)
     cells = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures]))
     values = single.select(spec.entity, spec.time, cells.alias("_c")).select(spec.entity, spec.time, "_c.measure", "_c.value")
     series = Window.partitionBy(spec.entity, "measure").orderBy(spec.time)

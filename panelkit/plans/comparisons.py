@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.operators.dedup import undisputed_rows
 from panelkit.operators.ranking import mean_ranks
 from panelkit.schema import CATEGORY_FILLS, RISK_FACTORS
 
@@ -152,3 +153,29 @@ def vaccination_rollout(raw: DataFrame, countries: DataFrame, milestones: Sequen
     return days.groupBy("income_group", "milestone_pct").agg(
         F.count(F.lit(1)).alias("n_locations"), F.count("days").alias("n_reached"), F.median("days").alias("median_days")
     )
+
+
+def vaccination_fatality(raw: DataFrame, delay: int = 14, band: int = 20) -> DataFrame:
+    """Per continent and share of people vaccinated: cases, deaths ``delay`` days later, and their ratio.
+
+    A location's day counts in the band of its latest known share of people vaccinated. Cases and the
+    later deaths meet in one range window per location. Days with several different rows are left out.
+    """
+    place = Window.partitionBy("location")
+    so_far = place.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    later = place.orderBy("day").rangeBetween(delay, delay)
+    days = undisputed_rows(raw).withColumn("day", F.unix_date("date")).select(
+        F.min("continent").over(place).alias("continent"),
+        F.max(known("population")).over(place).alias("population"),
+        F.coalesce(F.last(known("people_vaccinated"), ignorenulls=True).over(so_far), F.lit(0.0)).alias("people"),
+        known("new_cases").alias("cases"),
+        F.max(known("new_deaths")).over(later).alias("deaths"),  # one row at most
+    )
+    pairs = days.where("continent is not null and population > 0 and cases is not null and deaths is not null")
+    share = F.col("people") * 100 / F.col("population")
+    step = F.greatest(F.lit(0), F.least(F.lit(100 // band - 1), F.floor(share / band))) * band
+    return (
+        pairs.groupBy("continent", step.cast("int").alias("coverage_from"))
+        .agg(F.count(F.lit(1)).alias("n_pairs"), F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"))
+        .withColumn("fatality", F.when(F.col("cases") > 0, F.col("deaths") / F.col("cases")))
+    )

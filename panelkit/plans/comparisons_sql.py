@@ -84,3 +84,20 @@ SELECT coalesce(c.income_group, 'unknown') AS income_group, CAST(d.pct AS INTEGE
 FROM days d JOIN place USING (location) LEFT JOIN countries c ON c.iso_code = place.iso_code
 GROUP BY ALL
 """
+
+VACCINATION_FATALITY = """
+WITH single AS (
+  SELECT location, date, continent, population, people_vaccinated, new_cases, new_deaths
+  FROM (SELECT DISTINCT * FROM daily_panel) QUALIFY count(*) OVER (PARTITION BY location, date) = 1),
+place AS (SELECT location, min(continent) AS continent, max(population) FILTER (NOT isnan(population)) AS population
+          FROM single GROUP BY location),
+days AS (SELECT *, coalesce(last_value(CASE WHEN isnan(people_vaccinated) THEN NULL ELSE people_vaccinated END IGNORE NULLS)
+                            OVER (PARTITION BY location ORDER BY date), 0) AS people FROM single),
+pairs AS (
+  SELECT p.continent, a.people * 100 / p.population AS share, a.new_cases AS c, b.new_deaths AS d
+  FROM days a JOIN days b ON b.location = a.location AND b.date = a.date + 14 JOIN place p ON p.location = a.location
+  WHERE p.continent IS NOT NULL AND p.population > 0 AND NOT isnan(a.new_cases) AND NOT isnan(b.new_deaths))
+SELECT continent, CASE WHEN share < 20 THEN 0 WHEN share < 40 THEN 20 WHEN share < 60 THEN 40 WHEN share < 80 THEN 60 ELSE 80 END AS coverage_from,
+       count(*) AS n_pairs, sum(c) AS cases, sum(d) AS deaths, CASE WHEN sum(c) > 0 THEN sum(d) / sum(c) END AS fatality
+FROM pairs GROUP BY ALL
+"""

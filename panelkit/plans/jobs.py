@@ -260,6 +260,12 @@ def geographic_spread(spark: SparkSession, input_dir: str, output_dir: str) -> D
     return spark.read.parquet(_out(output_dir, "geographic_spread"))
 
 
+def vaccination_fatality(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Share of cases that end in death by share of people vaccinated, per continent."""
+    _save(C.vaccination_fatality(read_panel(spark, input_dir)), output_dir, "vaccination_fatality")
+    return spark.read.parquet(_out(output_dir, "vaccination_fatality"))
+
+
 def vaccination_rollout(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Days from first doses to each share of people vaccinated, per income group."""
     from panelkit.sources.tables import read_countries
@@ -328,6 +334,7 @@ JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
     "case_forecast_backtest": case_forecast_backtest,
     "geographic_spread": geographic_spread,
     "vaccination_rollout": vaccination_rollout,
+    "vaccination_fatality": vaccination_fatality,
 }
 
 

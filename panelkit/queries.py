@@ -574,3 +574,8 @@ def vaccination_rollout_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def correction_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes that corrections made to each country's monthly cases and deaths."""
     return J.correction_impact(spark, data_dir, work_path(spark, "correction_impact"))
+
+
+def vaccination_fatality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of cases that end in death as more people were vaccinated, by continent."""
+    return J.vaccination_fatality(spark, data_dir, work_path(spark, "vaccination_fatality"))

@@ -91,6 +91,7 @@ PAIRS = {
     "cases_to_deaths_lag": (q.cases_to_deaths_lag, cs.CASES_TO_DEATHS_LAG),
     "excess_mortality_risk_factors": (q.excess_mortality_risk_factors, cs.EXCESS_MORTALITY_RISK_FACTORS),
     "geographic_spread_job": (q.geographic_spread_job, cs.GEOGRAPHIC_SPREAD),
+    "vaccination_fatality_job": (q.vaccination_fatality_job, cs.VACCINATION_FATALITY),
     "vaccination_rollout_job": (q.vaccination_rollout_job, cs.VACCINATION_ROLLOUT),
 }
 
