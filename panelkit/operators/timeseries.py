@@ -172,13 +172,15 @@ def suspect_counts(
     around = F.concat(
         F.collect_list("value").over(series.rowsBetween(-reach, -1)), F.collect_list("value").over(series.rowsBetween(1, reach))
     )
-    median = lambda c: F.expr(f"(array_sort({c})[(size({c}) - 1) div 2] + array_sort({c})[size({c}) div 2]) / 2")
+    median = lambda c: F.expr(f"(sort_array({c})[(size({c}) - 1) div 2] + sort_array({c})[size({c}) div 2]) / 2")
+    # repeated, so that the median is taken once for a row and not once for each neighbour
+    typical = F.array_repeat("typical", F.size("_around"))
     return (
         values.where(F.col("value").isNotNull() & ~F.isnan("value"))
         .withColumn("_around", around)
         .where(F.size("_around") >= reach)
         .withColumn("typical", median("_around"))
-        .withColumn("_away", F.transform("_around", lambda x: F.abs(x - F.col("typical"))))
+        .withColumn("_away", F.zip_with("_around", typical, lambda x, y: F.abs(x - y)))
         .withColumn("spread", F.greatest(median("_away"), F.lit(1.0)))
         .where(F.abs(F.col("value") - F.col("typical")) > factor * F.col("spread"))
         .select(spec.entity, spec.time, "measure", "value", "typical", "spread")
