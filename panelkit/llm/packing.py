@@ -19,7 +19,7 @@ from panelkit.llm.ranks import stored, with_running_total
 #: Where the vocabulary splits text before merging bytes: the pattern of its byte-level pre-tokenizer.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space in the pattern's sense, too long for its matcher.
-LONG_BLANK = re.compile(r"[ \t-\r\x85\xa0\u1680 -     　]{1000,}")
+LONG_BLANK = re.compile(r"[ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
