@@ -185,3 +185,31 @@ def suspect_counts(
         .where(F.abs(F.col("value") - F.col("typical")) > factor * F.col("spread"))
         .select(spec.entity, spec.time, "measure", "value", "typical", "spread")
     )
+
+
+def reproduction_estimate(
+    keyed: DataFrame, days: int = 7, generation: int = 4, spec: PanelSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Reproduction rate of each location and day: the delivered one or, where there is none, an estimate.
+
+    The estimate is the cases of the last ``days`` calendar days over those of as many days ending one
+    ``generation`` of infections earlier. There is none while the earlier days reach back before the
+    location's first report, where they had no cases, or where corrections make the later sum negative.
+    """
+    place = Window.partitionBy(spec.entity)
+    series = place.orderBy("_day")
+    cases = lambda end: F.coalesce(F.sum("new_cases").over(series.rangeBetween(end - days + 1, end)), F.lit(0.0))
+    summed = keyed.withColumn("_day", F.unix_date(spec.time)).select(
+        spec.entity, spec.time,
+        cases(0).alias(f"cases_{days}d"),
+        cases(-generation).alias(f"earlier_cases_{days}d"),
+        (F.col("_day") - F.min("_day").over(place)).alias("_age"),
+        F.when(F.col("reproduction_rate") != 0, F.col("reproduction_rate")).alias("delivered_rate"),
+    )
+    later, earlier = F.col(f"cases_{days}d"), F.col(f"earlier_cases_{days}d")
+    known = (F.col("_age") >= days + generation - 1) & (later >= 0) & (earlier > 0)
+    return (
+        summed.withColumn("estimated_rate", F.when(known, F.try_divide(later, earlier)))
+        .withColumn("reproduction_rate", F.coalesce("delivered_rate", "estimated_rate"))
+        .select(spec.entity, spec.time, later, earlier, "estimated_rate", "delivered_rate", "reproduction_rate")
+    )

@@ -74,3 +74,15 @@ typed AS (SELECT *, list_median(around) AS typical FROM near WHERE len(around) >
 judged AS (SELECT *, greatest(list_median(list_transform(around, lambda x: abs(x - typical))), 1.0) AS spread FROM typed)
 SELECT location, date, measure, value, typical, spread FROM judged WHERE abs(value - typical) > 10 * spread
 """
+
+REPRODUCTION_RATE_ESTIMATE = over_keyed("""
+WITH summed AS (
+  SELECT location, date, coalesce(sum(new_cases) OVER (w RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW), 0.0) AS cases_7d,
+         coalesce(sum(new_cases) OVER (w RANGE BETWEEN INTERVAL 10 DAY PRECEDING AND INTERVAL 4 DAY PRECEDING), 0.0) AS earlier_cases_7d,
+         date - min(date) OVER (PARTITION BY location) AS age, nullif(reproduction_rate, 0) AS delivered_rate
+  FROM keyed WINDOW w AS (PARTITION BY location ORDER BY date)),
+rated AS (SELECT *, CASE WHEN age >= 10 AND cases_7d >= 0 AND earlier_cases_7d > 0 THEN cases_7d / earlier_cases_7d END AS estimated_rate
+          FROM summed)
+SELECT location, date, cases_7d, earlier_cases_7d, estimated_rate, delivered_rate,
+       coalesce(delivered_rate, estimated_rate) AS reproduction_rate FROM rated
+""")

@@ -179,3 +179,32 @@ def vaccination_fatality(raw: DataFrame, delay: int = 14, band: int = 20) -> Dat
         .agg(F.count(F.lit(1)).alias("n_pairs"), F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"))
         .withColumn("fatality", F.when(F.col("cases") > 0, F.col("deaths") / F.col("cases")))
     )
+
+
+def outbreak_waves(keyed: DataFrame, per_100k: float = 50.0) -> DataFrame:
+    """Every wave of cases: an unbroken run of weeks, Monday to Sunday, with at least ``per_100k`` cases.
+
+    A week without rows has no cases and ends a wave. Locations of unknown population are left out.
+    Weekly sums, populations and runs all use the keyed panel's partitioning by location.
+    """
+    place = Window.partitionBy("location")
+    weekly = keyed.groupBy("location", F.trunc("date", "week").alias("monday")).agg(
+        F.sum("new_cases").alias("cases"), F.sum("new_deaths").alias("deaths"), F.max("population").alias("population")
+    )
+    high = weekly.withColumn("population", F.max("population").over(place)).where(
+        (F.col("population") > 0) & (F.col("cases") * 100_000 >= per_100k * F.col("population"))
+    )
+    # in an unbroken run the Monday moves on by a week with each row, so this day stays the same
+    run = F.date_sub("monday", 7 * F.row_number().over(place.orderBy("monday")))
+    peak = F.max(F.struct("cases", (-F.unix_date("monday")).alias("early"), "monday"))
+    return (
+        high.withColumn("run", run).groupBy("location", "run")
+        .agg(
+            F.min("monday").alias("start_date"), F.date_add(F.max("monday"), 6).alias("end_date"), F.count(F.lit(1)).alias("n_weeks"),
+            F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"), peak.alias("peak"), F.max("population").alias("population"),
+        )
+        .select(
+            "location", "start_date", "end_date", "n_weeks", "cases", "deaths", F.col("peak.monday").alias("peak_week"),
+            (F.col("peak.cases") * 100_000 / F.col("population")).alias("peak_per_100k"),
+        )
+    )

@@ -101,3 +101,15 @@ SELECT continent, CASE WHEN share < 20 THEN 0 WHEN share < 40 THEN 20 WHEN share
        count(*) AS n_pairs, sum(c) AS cases, sum(d) AS deaths, CASE WHEN sum(c) > 0 THEN sum(d) / sum(c) END AS fatality
 FROM pairs GROUP BY ALL
 """
+
+OUTBREAK_WAVES = over_keyed("""
+WITH size AS (SELECT location, max(population) AS population FROM keyed GROUP BY location HAVING max(population) > 0),
+weekly AS (SELECT location, CAST(date_trunc('week', date) AS DATE) AS monday, sum(new_cases) AS cases, sum(new_deaths) AS deaths
+           FROM keyed GROUP BY ALL),
+high AS (SELECT w.*, population FROM weekly w JOIN size USING (location) WHERE cases * 100000 >= 50 * population),
+begun AS (SELECT *, coalesce(monday - lag(monday) OVER (PARTITION BY location ORDER BY monday) > 7, true) AS first FROM high),
+numbered AS (SELECT *, count(*) FILTER (first) OVER (PARTITION BY location ORDER BY monday) AS wave FROM begun)
+SELECT location, min(monday) AS start_date, max(monday) + 6 AS end_date, count(*) AS n_weeks, sum(cases) AS cases, sum(deaths) AS deaths,
+       min(monday) FILTER (cases = top) AS peak_week, max(cases) * 100000 / max(population) AS peak_per_100k
+FROM (SELECT *, max(cases) OVER (PARTITION BY location, wave) AS top FROM numbered) GROUP BY location, wave
+""")

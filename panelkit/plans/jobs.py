@@ -274,6 +274,21 @@ def vaccination_rollout(spark: SparkSession, input_dir: str, output_dir: str) ->
     return spark.read.parquet(_out(output_dir, "vaccination_rollout"))
 
 
+def outbreak_waves(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Every wave of cases in every location, with its size, deaths and peak."""
+    _save(C.outbreak_waves(D.keyed_panel(read_panel(spark, input_dir))), output_dir, "outbreak_waves")
+    return spark.read.parquet(_out(output_dir, "outbreak_waves"))
+
+
+def risk_groups(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Locations in five groups of alike population health, with each group's excess mortality."""
+    from panelkit.plans.risk_groups import location_traits, risk_groups as grouped
+
+    _save(location_traits(read_panel(spark, input_dir)), output_dir, "location_traits")
+    _save(grouped(spark.read.parquet(_out(output_dir, "location_traits"))), output_dir, "risk_groups")
+    return spark.read.parquet(_out(output_dir, "risk_groups"))
+
+
 def validation(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Count raw panel rows breaking each data-quality rule; write the report."""
     from panelkit.operators.validation import validation_counts
@@ -335,6 +350,8 @@ JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
     "geographic_spread": geographic_spread,
     "vaccination_rollout": vaccination_rollout,
     "vaccination_fatality": vaccination_fatality,
+    "outbreak_waves": outbreak_waves,
+    "risk_groups": risk_groups,
 }
 
 

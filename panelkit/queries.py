@@ -252,6 +252,11 @@ def suspect_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return TS.suspect_counts(_raw(spark, data_dir))
 
 
+def reproduction_rate_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily reproduction rate of each location, estimated from cases where none was delivered."""
+    return TS.reproduction_estimate(_keyed(spark, data_dir))
+
+
 # ----------------------------------------------------------- comparisons
 
 
@@ -579,3 +584,13 @@ def correction_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def vaccination_fatality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of cases that end in death as more people were vaccinated, by continent."""
     return J.vaccination_fatality(spark, data_dir, work_path(spark, "vaccination_fatality"))
+
+
+def outbreak_waves_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wave of cases in every location, with its start, peak, end, size and deaths."""
+    return J.outbreak_waves(spark, data_dir, work_path(spark, "outbreak_waves"))
+
+
+def risk_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations sorted into five groups of alike population health, with their excess mortality."""
+    return J.risk_groups(spark, data_dir, work_path(spark, "risk_groups"))

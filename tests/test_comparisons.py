@@ -11,17 +11,19 @@ from conftest import data_dir
 from panelkit import queries as q
 from panelkit.operators.derived import recompute_derived
 from panelkit.operators.places import alias_conflicts
-from panelkit.operators.timeseries import DAILY_COUNTS, continuous_series, suspect_counts
+from panelkit.operators.timeseries import DAILY_COUNTS, continuous_series, reproduction_estimate, suspect_counts
 from panelkit.operators.updates import latest_values, value_history
 from panelkit.plans import jobs
 from panelkit.plans.comparisons import (
     cases_to_deaths_lag,
     excess_mortality_risk_factors,
     geographic_spread,
+    outbreak_waves,
     vaccination_rollout,
 )
 from panelkit.plans.forecasts import FEATURES, backtest, weekly_samples
-from panelkit.schema import COUNTRIES_SCHEMA, PANEL_SCHEMA, PLACE_NAMES_SCHEMA, PLACES_SCHEMA, UPDATES_SCHEMA
+from panelkit.plans.risk_groups import location_traits, risk_groups
+from panelkit.schema import COUNTRIES_SCHEMA, PANEL_SCHEMA, PLACE_NAMES_SCHEMA, PLACES_SCHEMA, RISK_FACTORS, UPDATES_SCHEMA
 from panelkit.sources.sinks import read_version, write_version
 
 NAN = float("nan")
@@ -224,3 +226,56 @@ def test_alias_conflicts(spark):
     assert sorted(tuple(r) for r in got.collect()) == [
         ("Elm", 1, "Elm", "location", 0), ("Elm", 2, "oak", "report", 2), ("OAK", 1, "Elm", "alias", 0), ("OAK", 2, "oak", "location", 0),
     ]
+
+
+def test_outbreak_waves(spark):
+    # day 3 is a Monday; 1,000 people, so half a case a week is enough
+    week = lambda place, w, cases, **more: (place, 3 + 7 * w + w % 7, {"new_cases": cases, "new_deaths": 1.0, "population": 1000.0, **more})
+    rows = [week("A", w, c) for w, c in enumerate([0.4, 0.5, 3.0, 3.0, 0.0, 2.0])] + [week("A", 8, 1.0), week("A", 9, 7.0, population=0.0)]
+    rows += [week("B", 0, 9.0, population=0.0), week("C", 0, 0.1)]
+    got = outbreak_waves(panel(spark, rows, missing=0.0)).orderBy("start_date").collect()
+    monday = lambda w: day(3 + 7 * w)
+    assert [tuple(r) for r in got] == [
+        ("A", monday(1), monday(4) - dt.timedelta(1), 3, 6.5, 3.0, monday(2), 300.0),
+        ("A", monday(5), monday(6) - dt.timedelta(1), 1, 2.0, 1.0, monday(5), 200.0),
+        ("A", monday(8), monday(10) - dt.timedelta(1), 2, 8.0, 2.0, monday(9), 700.0),
+    ]
+
+
+def test_reproduction_estimate(spark):
+    rows = [("A", n, {"new_cases": 2.0**n}) for n in range(13) if n != 11]
+    rows += [("A", 20, {"new_cases": -9999.0}), ("A", 23, {"new_cases": 5.0, "reproduction_rate": 1.5}), ("A", 40, {"new_cases": 1.0})]
+    got = {(r.date - DAY).days: r for r in reproduction_estimate(panel(spark, rows, missing=0.0)).collect()}
+    assert len(got) == len(rows)
+    assert (got[10].cases_7d, got[10].earlier_cases_7d, got[10].estimated_rate) == (2032.0, 127.0, 16.0)
+    assert got[12].cases_7d == sum(2.0**n for n in (6, 7, 8, 9, 10, 12))
+    assert [got[n].estimated_rate for n in (0, 9, 20, 23, 40)] == [None] * 5
+    assert (got[23].delivered_rate, got[23].reproduction_rate, got[10].reproduction_rate) == (1.5, 1.5, 16.0)
+
+
+def test_every_location_is_nearest_to_its_own_group(spark):
+    table = q.risk_groups_job(spark, data_dir("sf0.01")).toPandas()
+    points = table[list(RISK_FACTORS)].to_numpy()
+    points = points / points.std(axis=0)
+    ids = sorted(set(table.group_id))
+    centres = np.array([points[table.group_id == g].mean(axis=0) for g in ids])
+    away = np.linalg.norm(points[:, None] - centres, axis=2)
+    own = away[np.arange(len(points)), np.searchsorted(ids, table.group_id)]
+    assert len(ids) == 5 and (own <= away.min(axis=1) + 1e-9).all()
+    for g in ids:
+        members = table[table.group_id == g]
+        assert members.group_excess_mortality.to_numpy() == pytest.approx(members.excess_mortality.mean(), nan_ok=True)
+
+
+def test_few_distinct_locations_make_a_group_each(spark):
+    place = lambda name, x, n=0, **more: (name, n, {**{f: 2.0 for f in RISK_FACTORS}, "female_smokers": x, **more})
+    excess = lambda y: {"excess_mortality_cumulative_per_million": y}
+    rows = [place("A", 1.0, **excess(4.0)), place("A", 1.0, n=1, **excess(NAN)), place("B", 1.0, **excess(8.0)), place("C", 1.001), place("D", 900.0)]
+    rows += [place("E", 0.0), place("F", NAN)]  # a factor is unknown
+    traits = location_traits(panel(spark, rows + rows))
+    got = {r.location: r for r in risk_groups(traits).collect()}
+    assert sorted(got) == ["A", "B", "C", "D"]
+    assert got["A"].group_id == got["B"].group_id and len({r.group_id for r in got.values()}) == 3
+    assert [(got[x].excess_mortality, got[x].group_excess_mortality) for x in "ABD"] == [(4.0, 6.0), (8.0, 6.0), (None, None)]
+    assert risk_groups(traits.where("location = 'D'")).count() == 1
+    assert risk_groups(traits.where("false")).count() == 0

@@ -92,6 +92,8 @@ PAIRS = {
     "excess_mortality_risk_factors": (q.excess_mortality_risk_factors, cs.EXCESS_MORTALITY_RISK_FACTORS),
     "geographic_spread_job": (q.geographic_spread_job, cs.GEOGRAPHIC_SPREAD),
     "vaccination_fatality_job": (q.vaccination_fatality_job, cs.VACCINATION_FATALITY),
+    "reproduction_rate_estimate": (q.reproduction_rate_estimate, tq.REPRODUCTION_RATE_ESTIMATE),
+    "outbreak_waves_job": (q.outbreak_waves_job, cs.OUTBREAK_WAVES),
     "vaccination_rollout_job": (q.vaccination_rollout_job, cs.VACCINATION_ROLLOUT),
 }
 
