@@ -182,7 +182,8 @@ def _new_cases_models(spark: SparkSession, keyed: DataFrame, output_dir: str) ->
 def apply_feed(spark: SparkSession, input_dir: str, table_path: str) -> DataFrame:
     """Merge the latest correction-feed values into the keyed panel table in place.
 
-    The table is created from the keyed panel when missing. The (location, date)
+    The table is created from the keyed panel when missing, and later takes in the
+    location-days that the panel has gained since. The (location, date)
     rows the feed updates or inserts are added as a batch of new versions, so no
     stop can lose a row; orphan messages are written beside the table. Rerunning
     with the same feed gives the same rows. Returns the newest version of each.
@@ -195,10 +196,16 @@ def apply_feed(spark: SparkSession, input_dir: str, table_path: str) -> DataFram
     raw = read_panel(spark, input_dir)
     keyed, quarantine = D.keyed_with_quarantine(raw)
     panel_table = f"{table_path.rstrip('/')}/panel"
-    created = f"{table_path.rstrip('/')}/created"  # written after the table, so a first write that stopped is done again
-    if read_if_exists(spark, created) is None:
-        write_batch(keyed, panel_table, 0)
-        spark.range(1).write.mode("overwrite").parquet(created)
+    taken_path = f"{table_path.rstrip('/')}/panel_days"  # written after the rows, so a write that stopped is done again
+    taken = read_if_exists(spark, taken_path)
+    if taken is None:
+        gained, number = keyed, 0
+    else:
+        gained = keyed.join(taken.select("location", "date"), ["location", "date"], "left_anti").select(*PANEL_COLUMNS)
+        number = spark.read.parquet(panel_table).agg(F.max("batch_id")).first()[0] + 1
+    write_batch(gained, panel_table, number)
+    new_days = spark.read.parquet(panel_table).where(F.col("batch_id") == number).select("location", "date")
+    write_batch(new_days, taken_path, number)
     updates, places = read_updates(spark, input_dir), read_places(spark, input_dir)
     wide = feed_rows(latest_values(updates), places, quarantine).persist(StorageLevel.MEMORY_AND_DISK)
     try:

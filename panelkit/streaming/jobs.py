@@ -11,6 +11,10 @@ scheduler drives them; pass ``available_now=False`` to keep a query running.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -120,6 +124,22 @@ def read_monthly_status(spark: SparkSession, table_path: str) -> DataFrame:
 # ------------------------------------------------------- correction feed
 
 
+def each_message_once(stream: DataFrame) -> DataFrame:
+    """The messages of a feed stream, each update_id once, without their notes.
+
+    Streaming de-duplication sends every row to the task that keeps its id. Copies that stand near
+    each other are dropped before that, so a message delivered over and over doesn't fill one task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("update_id").dictionary_encode(null_encoding="encode").indices
+            yield batch.take(pa.array(np.unique(ids.to_numpy(), return_index=True)[1]))
+
+    messages = stream.drop("note")
+    return messages.mapInArrow(first_copies, messages.schema).dropDuplicates(["update_id"])
+
+
 def latest_values_stream(stream: DataFrame) -> DataFrame:
     """Streaming latest value per (place_id, date, indicator).
 
@@ -130,7 +150,7 @@ def latest_values_stream(stream: DataFrame) -> DataFrame:
     state and is pre-aggregated before the shuffle. Arrival order never
     changes the winner.
     """
-    msgs = known_indicators(stream.dropDuplicates(["update_id"]))
+    msgs = known_indicators(each_message_once(stream))
     agg = msgs.groupBy("place_id", "date", "indicator").agg(
         F.max(F.struct("received_at", "update_id", "value")).alias("_w"),
         F.count(F.lit(1)).alias("n_messages"),
@@ -173,7 +193,7 @@ def daily_update_counts_stream(stream: DataFrame) -> DataFrame:
     of ids seen); the count of distinct places is taken when the per-place
     table is rolled up, because streaming aggregates cannot count distinct.
     """
-    msgs = stream.dropDuplicates(["update_id"]).withColumn("indicator", normalize_indicator())
+    msgs = each_message_once(stream).withColumn("indicator", normalize_indicator())
     return msgs.groupBy("date", "indicator", "place_id").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.sum("value").alias("sum_value"),

@@ -257,3 +257,32 @@ def test_a_batch_replaces_only_itself(spark, scratch):
     assert before == set(glob.glob(f"{table}/batch_id=0/*"))
     got = {tuple(r) for r in read_newest(spark, table, ["k"]).collect()}
     assert got == {(1, "a"), (2, None), (3, "c"), (None, None)}
+
+
+def test_location_days_delivered_later_enter_the_feed_table(spark, scratch):
+    from panelkit.plans.jobs import apply_feed
+
+    folder = f"{scratch}/delivered"
+    for table in ("indicator_updates", "places"):
+        spark.read.parquet(f"{SMALL}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+    panel = spark.read.parquet(f"{SMALL}/daily_panel.parquet")
+    panel.where("date < '2021-03-01'").write.parquet(f"{folder}/daily_panel.parquet")
+    before = apply_feed(spark, folder, f"{scratch}/t").count()
+    panel.where("date >= '2021-03-01'").write.mode("append").parquet(f"{folder}/daily_panel.parquet")
+    after = apply_feed(spark, folder, f"{scratch}/t")
+    whole = apply_feed(spark, SMALL, f"{scratch}/whole")
+    days = lambda df: {(r.location, r.date): norm_rows([r]) for r in df.collect()}
+    got, want = days(after), days(whole)
+    assert before < len(got) and got == want
+
+
+def test_a_message_delivered_over_and_over_counts_once(spark, scratch):
+    """Made-up deliveries: most rows are copies of one message."""
+    updates = read_updates(spark, SMALL)
+    one = updates.limit(1)
+    inbox, table, ckpt = f"{scratch}/inbox", f"{scratch}/state", f"{scratch}/ckpt"
+    os.makedirs(inbox)
+    deliver(updates.union(one.crossJoin(spark.range(5000)).drop("id")), inbox, "a", F.lit(True))
+    ST.run_updates_upsert(spark, f"{inbox}/*", table, ckpt)
+    assert norm_rows(ST.read_state_table(spark, table).collect()) == norm_rows(latest_values(updates).collect())
+    assert ST.each_message_once(updates).count() == updates.select("update_id").distinct().count()
