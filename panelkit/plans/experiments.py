@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,14 +96,6 @@ def lagged_frame(keyed: DataFrame, fraction: float = 0.8, seed: int = 42) -> tup
     return with_split(lagged, fraction, seed), prev + ["days_since_start"]
 
 
-def with_location_slots(frame: DataFrame) -> DataFrame:
-    """Add ``location_encoded``: a slot for every location but the last by falling number of rows."""
-    indexer = StringIndexer(inputCol="location", outputCol="location_index", stringOrderType="frequencyDesc")
-    encoder = OneHotEncoder(inputCol="location_index", outputCol="location_encoded", dropLast=True)
-    indexed = indexer.fit(frame).transform(frame)
-    return encoder.fit(indexed).transform(indexed)
-
-
 def smoothed_frame(keyed: DataFrame, frame_rows=(-2, 0), fraction: float = 0.7, seed: int = 42):
     """Three-row moving averages of cases and deaths; the label is new_cases."""
     ma = moving_average(keyed, frame=frame_rows)
@@ -203,16 +194,14 @@ def deaths_models(keyed: DataFrame, label: str = "total_deaths", threshold: floa
 def next_day_cases(keyed: DataFrame, estimator, name: str) -> Experiment:
     """New cases from the previous row's values, the day count and the location.
 
-    Trees get a one-hot slot for each location but one. Least squares gets the same fit from an
-    intercept for each location, which needs no column per location.
+    The location counts as a one-hot slot for each but the rarest. Neither least squares nor a tree
+    needs a column per location for that (see ``models.fit``).
     """
     frame, feats = lagged_frame(keyed)
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if isinstance(estimator, M.ExactLeastSquares):
-            rarest = frame.groupBy("location").count().orderBy("count", F.desc("location")).first()
-            return run(name, frame, feats, "new_cases", estimator, keep_cached=True, group="location", reference=rarest["location"])
-        return run(name, with_location_slots(frame), [*feats, "location_encoded"], "new_cases", estimator)
+        rarest = frame.groupBy("location").count().orderBy("count", F.desc("location")).first()
+        return run(name, frame, feats, "new_cases", estimator, keep_cached=True, group="location", reference=rarest["location"])
     finally:
         frame.unpersist()
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
@@ -32,6 +32,8 @@ SEED = 42
 # the data, which changes the schedule but not the fitted trees.
 TREE_MEMORY_MB = 1024
 
+TREES = (DecisionTreeRegressor,)
+
 
 class ExactLeastSquares:
     """Marker estimator: ordinary least squares fitted by distributed QR.
@@ -116,9 +118,10 @@ def fit(
 ) -> FittedModel:
     """Fit ``estimator`` on ``train``.
 
-    MLlib estimators get a ``VectorAssembler`` stage in a ``Pipeline``. For
-    exact least squares, ``group`` gives every value of a column an intercept
-    of its own (see ``fit_grouped``).
+    MLlib estimators get a ``VectorAssembler`` stage in a ``Pipeline``.
+    ``group`` adds a one-hot slot for every value of a column but ``reference``:
+    exact least squares gets an intercept for each value (see ``fit_grouped``),
+    a single tree only the slots it splits on (see ``fit_tree_with_slots``).
     """
     features = list(features)
     if not features:
@@ -127,12 +130,95 @@ def fit(
         if group:
             return FittedModel(fit_grouped(train, features, label, group, reference), features, label)
         return FittedModel(fit_least_squares(train, features, label), features, label)
+    if isinstance(estimator, TREES):
+        train = _in_few_parts(train)
+    if group:
+        return fit_tree_with_slots(train, features, label, estimator, group, reference)
+    return _fit_pipeline(train, features, label, estimator)
+
+
+def _in_few_parts(train: DataFrame) -> DataFrame:
+    """``train`` in about two parts for each core.
+
+    For every level of a tree, each part sends its histograms of all nodes, features and bins
+    through a shuffle, however few rows it has. So parts must not grow in number with the rows.
+    """
+    return train.coalesce(2 * train.sparkSession.sparkContext.defaultParallelism)
+
+
+def _fit_pipeline(train: DataFrame, features: list[str], label: str, estimator, first: Sequence = ()) -> FittedModel:
+    """Fit the stages ``first``, an assembler of the features and the estimator."""
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
     estimator = estimator.setFeaturesCol("features").setLabelCol(label).setPredictionCol("prediction")
-    pipe = Pipeline(stages=[assembler, estimator])
+    pipe = Pipeline(stages=[*first, assembler, estimator])
     return FittedModel(pipe.fit(train), features, label)
 
 
+def fit_tree_with_slots(
+    train: DataFrame, features: list[str], label: str, estimator: DecisionTreeRegressor, group: str, reference: str
+) -> FittedModel:
+    """The regression tree over ``features`` and a one-hot slot for every value of ``group`` but ``reference``.
+
+    A tree splits on a few slots at most, so only those become columns. A tree is fitted without slots;
+    one aggregate by leaf and value then gives the gain of every slot in every node. Slots that beat
+    a node's own split are added and the tree is fitted again, until none does: then each node has
+    the split it would have among all slots. A level at least is settled each time.
+    """
+    slots: list[str] = []
+    mean = train.agg(F.avg(label)).first()[0]
+    while True:
+        first, columns = [], features
+        if slots:
+            # all other values share the last index, which has no slot
+            index = StringIndexerModel.from_labels(slots, inputCol=group, outputCol=f"{group}_index", handleInvalid="keep")
+            first = [index, OneHotEncoder(inputCol=f"{group}_index", outputCol=f"{group}_encoded", dropLast=True)]
+            columns = [*features, f"{group}_encoded"]
+        fitted = _fit_pipeline(train, columns, label, estimator, first)
+        better = [s for s in _better_slots(fitted, train, mean, group, reference, estimator.getMaxDepth()) if s not in slots]
+        if not better:
+            return FittedModel(fitted.pipeline, [*features, f"{group}_encoded"], label)
+        slots += better
+
+
+def _better_slots(fitted: FittedModel, train: DataFrame, mean: float, group: str, reference: str, max_depth: int) -> list[str]:
+    """Values of ``group`` that, split off, reduce the variance in a node of the tree more than its own split.
+
+    ``mean`` is that of the label; sums of distances from it lose no precision.
+    """
+    tree_model = fitted.model
+    tree_model.setLeafCol("_leaf")
+    scored = fitted.score(train).select(F.col("_leaf").cast("int").alias("leaf"), F.col(group).alias("value"), F.col(fitted.label).alias("y"))
+    tree_model.setLeafCol("")
+    # Node k of depth d covers the k-th of 2^d equal parts of the tree's width; leaves follow each other from the left.
+    nodes, start = [], 0
+    for leaf, depth in enumerate(leaf_depths(tree_model)):
+        nodes += [(leaf, d, start >> (max_depth - d)) for d in range(depth + 1)]
+        start += 1 << (max_depth - depth)
+    nodes = _spark().createDataFrame(nodes, "leaf int, depth int, number int")
+    by_leaf = scored.groupBy("leaf", "value").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("y") - F.lit(mean)).alias("s")).persist()
+    by_node = by_leaf.join(F.broadcast(nodes), "leaf").groupBy("depth", "number", "value").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    whole = by_node.groupBy("depth", "number").agg(F.sum("n").alias("all_n"), F.sum("s").alias("all_s"))
+    weight = lambda s, n: F.try_divide(s * s, n)
+    rest = weight(F.col("all_s") - F.col("s"), F.col("all_n") - F.col("n"))
+    gain = F.when(F.col("value") != reference, weight(F.col("s"), F.col("n")) + rest - weight(F.col("all_s"), F.col("all_n")))
+    best = by_node.join(whole, ["depth", "number"]).groupBy("depth", "number", "all_n", "all_s").agg(
+        F.max(F.struct(gain.alias("gain"), "value")).alias("best")
+    )
+    try:
+        found = {(r.depth, r.number): r for r in best.collect()}
+    finally:
+        by_leaf.unpersist()
+    square = {at: r.all_s**2 / r.all_n for at, r in found.items()}
+    better = set()
+    for (depth, number), r in found.items():
+        below = [square.get((depth + 1, 2 * number + side)) for side in (0, 1)]
+        own = sum(below) - square[depth, number] if None not in below else 0.0
+        # sums are rounded, which must not look like a gain
+        if depth < max_depth and r.best.gain is not None and r.best.gain - own > 1e-9 * own + 1e-12 * square[depth, number]:
+            better.add(r.best.value)
+    return sorted(better)
+
+
 def regression_metrics(scored: DataFrame, label: str, prediction: str = "prediction", by: str = "split") -> DataFrame:
     """Per group: n, mse, rmse, mae and r2 against the group's own label mean.
 

@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
 from panelkit.plans import models as M
@@ -108,6 +110,36 @@ def test_trees_find_the_step(step_frame, kind):
     assert rmse < limit
 
 
+@pytest.mark.parametrize("kind", ["tree"])
+def test_trees_are_fitted_on_few_parts(step_frame, monkeypatch, kind):
+    parts = []
+    monkeypatch.setattr(M, "_fit_pipeline", lambda train, *rest: parts.append(train.rdd.getNumPartitions()))
+    M.fit(step_frame.repartition(50), ["a", "b"], "label", ESTIMATORS[kind][0]())
+    assert parts == [2 * step_frame.sparkSession.sparkContext.defaultParallelism]
+
+
+def test_tree_with_slots_equals_one_over_all_slots(spark):
+    rng = np.random.default_rng(5)
+    place = rng.integers(0, 60, 3000)
+    a, noise = rng.normal(0, 1, 3000), rng.normal(0, 1, 3000)
+    label = 3.0 * (a > 0.5) + 20.0 * (place == 7) - 9.0 * (place == 31) * (a < 0) + 2.0 * (place == 12) + noise
+    rows = [(float(x), f"p{k:02d}", float(y)) for x, k, y in zip(a, place, label)]
+    df = spark.createDataFrame(rows, "a double, place string, label double").coalesce(1).cache()
+    rarest = df.groupBy("place").count().orderBy("count", F.desc("place")).first().place
+    got = M.fit(df, ["a"], "label", M.tree(), "place", rarest)
+    assert got.features == ["a", "place_encoded"] and got.model.numFeatures < 40
+    stages = [
+        StringIndexer(inputCol="place", outputCol="i", stringOrderType="frequencyDesc"),
+        OneHotEncoder(inputCol="i", outputCol="slots"),
+        VectorAssembler(inputCols=["a", "slots"], outputCol="features"),
+        M.tree().setLabelCol("label"),
+    ]
+    want = Pipeline(stages=stages).fit(df).transform(df).select("prediction").toPandas()
+    assert np.allclose(got.score(df).select("prediction").toPandas(), want)
+    assert want["prediction"].nunique() > 5
+    df.unpersist()
+
+
 def test_importances_and_leaves(step_frame):
     train = step_frame.where("split = 'train'")
     forest = M.fit(train, ["a", "b"], "label", M.forest(5, 3))
