@@ -110,7 +110,7 @@ def test_trees_find_the_step(step_frame, kind):
     assert rmse < limit
 
 
-@pytest.mark.parametrize("kind", ["tree"])
+@pytest.mark.parametrize("kind", ["boosted", "tree"])
 def test_trees_are_fitted_on_few_parts(step_frame, monkeypatch, kind):
     parts = []
     monkeypatch.setattr(M, "_fit_pipeline", lambda train, *rest: parts.append(train.rdd.getNumPartitions()))
