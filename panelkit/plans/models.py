@@ -32,7 +32,7 @@ SEED = 42
 # the data, which changes the schedule but not the fitted trees.
 TREE_MEMORY_MB = 1024
 
-TREES = (DecisionTreeRegressor, GBTRegressor)
+TREES = (DecisionTreeRegressor, RandomForestRegressor, GBTRegressor)
 
 
 class ExactLeastSquares:
