@@ -188,13 +188,21 @@ def apply_feed(spark: SparkSession, input_dir: str, table_path: str) -> DataFram
     stop can lose a row; orphan messages are written beside the table. Rerunning
     with the same feed gives the same rows. Returns the newest version of each.
     """
+    # The panel's versions are shuffled once, for its rows and for the quarantine.
+    versions = D.clean_versions(read_panel(spark, input_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _apply_feed(spark, versions, input_dir, table_path)
+    finally:
+        versions.unpersist()
+
+
+def _apply_feed(spark: SparkSession, versions: DataFrame, input_dir: str, table_path: str) -> DataFrame:
     from panelkit.operators.updates import feed_rows, latest_values, merge_feed, orphan_updates
     from panelkit.schema import PANEL_COLUMNS
     from panelkit.sources.sinks import read_if_exists, read_newest, write_batch
     from panelkit.sources.tables import read_places, read_updates
 
-    raw = read_panel(spark, input_dir)
-    keyed, quarantine = D.keyed_with_quarantine(raw)
+    keyed, quarantine = D.split_versions(versions)
     panel_table = f"{table_path.rstrip('/')}/panel"
     taken_path = f"{table_path.rstrip('/')}/panel_days"  # written after the rows, so a write that stopped is done again
     taken = read_if_exists(spark, taken_path)

@@ -180,6 +180,21 @@ def test_feed_merge_in_place_is_idempotent(spark, scratch):
     assert len(keys) == len(set(keys))
 
 
+def test_feed_merge_keeps_the_panel_for_rows_and_quarantine(spark, scratch, monkeypatch):
+    from panelkit.plans import jobs
+
+    seen, merge = [], jobs._apply_feed
+
+    def watched(session, versions, *rest):
+        seen.append((versions, versions.is_cached))
+        return merge(session, versions, *rest)
+
+    monkeypatch.setattr(jobs, "_apply_feed", watched)
+    assert jobs.apply_feed(spark, data_dir("odd"), f"{scratch}/t").count()
+    ((versions, kept),) = seen
+    assert kept and not versions.is_cached
+
+
 @pytest.mark.parametrize(
     "query, side_tables",
     [
