@@ -125,8 +125,7 @@ def test_tree_with_slots_equals_one_over_all_slots(spark):
     label = 3.0 * (a > 0.5) + 20.0 * (place == 7) - 9.0 * (place == 31) * (a < 0) + 2.0 * (place == 12) + noise
     rows = [(float(x), f"p{k:02d}", float(y)) for x, k, y in zip(a, place, label)]
     df = spark.createDataFrame(rows, "a double, place string, label double").coalesce(1).cache()
-    rarest = df.groupBy("place").count().orderBy("count", F.desc("place")).first().place
-    got = M.fit(df, ["a"], "label", M.tree(), "place", rarest)
+    got = M.fit(df, ["a"], "label", M.tree(), "place", df.groupBy("place").count())
     assert got.features == ["a", "place_encoded"] and got.model.numFeatures < 40
     stages = [
         StringIndexer(inputCol="place", outputCol="i", stringOrderType="frequencyDesc"),
