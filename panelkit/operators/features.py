@@ -1,7 +1,7 @@
 """Feature engineering and correlation statistics for the panel models.
 
 Correlations with one target use Spark's co-moment aggregates (``covar_pop``,
-``stddev_pop``) over rows unpivoted by feature; the all-pairs matrix is a
+``stddev_pop``) over rows unpivoted by blocks of features; the all-pairs matrix is a
 standardized cross-product matrix summed from per-partition NumPy products.
 Both are one pass over the rows and centre values before multiplying, so large
 cumulative counts lose no precision.
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,9 @@ from panelkit.operators.sampling import with_split
 from panelkit.operators.timeseries import days_since_start, double_columns
 from panelkit.schema import DEFAULT_SPEC, DOUBLE_COLUMNS, PanelSpec
 
+# Columns whose correlations share a row: their statistics still fit one compiled aggregate.
+_TOGETHER = 10
+
 
 def category_encoding(df: DataFrame, col: str = "location") -> DataFrame:
     """Index a category by falling frequency (ties by name) and give its one-hot slot.
@@ -128,37 +131,33 @@ def target_correlations(
 ) -> DataFrame:
     """Correlation of each column with ``target``: (feature, position, corr).
 
-    Rows are unpivoted into (feature, x, target) triples and grouped by
-    feature, so the aggregate stays three small statistics per group however
-    many candidate columns there are. ``position`` is the column's 1-based
-    position in ``df`` unless a mapping is given.
+    Each row becomes one row for every ``_TOGETHER`` columns, and their statistics
+    are grouped by block: one pass with a small aggregate, however many candidate
+    columns there are. ``position`` is the column's 1-based position in ``df``
+    unless a mapping is given.
     """
     if cols is None:
         cols = [c for c in double_columns(df) if c != target]
     cols = list(cols)
     if positions is None:
         positions = {c: i + 1 for i, c in enumerate(df.columns)}
-    triples = df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("feature"),
-                        F.lit(positions[c]).cast("int").alias("position"),
-                        F.col(c).cast("double").alias("x"),
-                        F.col(target).cast("double").alias("y"),
-                    )
-                    for c in cols
-                ]
-            )
-        )
-    )
-    stats = triples.groupBy("feature", "position").agg(
-        F.covar_pop("x", "y").alias("_cv"), F.stddev_pop("x").alias("_sx"), F.stddev_pop("y").alias("_sy")
+    blocks = [cols[i : i + _TOGETHER] for i in range(0, len(cols), _TOGETHER)]
+    slots = range(max(map(len, blocks), default=0))
+
+    def values(block: list[str]) -> list[Column]:
+        return [(F.col(block[i]) if i < len(block) else F.lit(None)).cast("double").alias(f"x{i}") for i in slots]
+
+    parts = [F.struct(F.lit(k).alias("block"), F.col(target).cast("double").alias("y"), *values(b)) for k, b in enumerate(blocks)]
+    stats = df.select(F.inline(F.array(*parts))).groupBy("block").agg(
+        F.stddev_pop("y").alias("_sy"),
+        *[F.covar_pop(f"x{i}", "y").alias(f"_cv{i}") for i in slots],
+        *[F.stddev_pop(f"x{i}").alias(f"_sx{i}") for i in slots],
     )
-    return stats.select(
-        "feature",
-        "position",
+    at = F.col("block") * _TOGETHER + F.col("slot")
+    cells = [F.struct(F.lit(i).alias("slot"), F.col(f"_cv{i}").alias("_cv"), F.col(f"_sx{i}").alias("_sx")) for i in slots]
+    return stats.select("block", "_sy", F.inline(F.array(*cells))).where(at < len(cols)).select(
+        F.get(F.array(*[F.lit(c) for c in cols]), at).alias("feature"),
+        F.get(F.array(*[F.lit(positions[c]).cast("int") for c in cols]), at).alias("position"),
         safe_corr_from_moments(F.col("_cv"), F.col("_sx"), F.col("_sy")).cast("double").alias("corr"),
     )
 

@@ -12,6 +12,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
+from panelkit.operators.features import target_correlations
 from panelkit.plans import models as M
 from panelkit.plans.least_squares import fit_grouped, fit_least_squares
 
@@ -183,3 +184,19 @@ def test_parameter_sweep_marks_one_best(step_frame):
     assert sum(r.is_best for r in rows.values()) == 1
     assert rows[1.0].is_best  # both fit the step exactly; the first wins the tie
     frame.unpersist()
+
+
+def test_correlations_unpivot_rows_by_blocks(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(0, 1, (500, 23))
+    x[:, 4] = 2.0  # constant: no correlation
+    y = x[:, 0] - x[:, 11] + 0.5 * x[:, 22] + rng.normal(0, 1, 500)
+    names = [f"c{i}" for i in range(23)]
+    df = spark.createDataFrame([(*map(float, r), float(v)) for r, v in zip(x, y)], ", ".join(f"{c} double" for c in [*names, "y"]))
+    result = target_correlations(df, "y", names)
+    got = {r.feature: (r.position, r.corr) for r in result.collect()}
+    assert got.keys() == set(names) and got["c4"] == (5, None)
+    for i in set(range(23)) - {4}:
+        assert got[f"c{i}"] == (i + 1, pytest.approx(np.corrcoef(x[:, i], y)[0, 1], abs=1e-12))
+    # one row for ten columns, not one for each
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("block, ") == 3
