@@ -182,13 +182,17 @@ DEATHS_MODELS = (("linear", lambda: M.linear()), ("tree", lambda: M.tree()), ("f
 
 
 def deaths_models(keyed: DataFrame, label: str = "total_deaths", threshold: float = 0.4) -> dict[str, Experiment]:
-    """Linear, tree, forest and ridge models of deaths on one shared split."""
+    """Linear, tree, forest and ridge models of deaths on one shared split.
+
+    Their shared frame stays persisted; the caller releases it when done with the models' rows.
+    """
     frame = correlation_frame(keyed, 0.7, 42).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         feats = deaths_features(frame, label, threshold)
         return {name: run(name, frame, feats, label, make(), keep_cached=True) for name, make in DEATHS_MODELS}
-    finally:
+    except BaseException:
         frame.unpersist()
+        raise
 
 
 def next_day_cases(keyed: DataFrame, estimator, name: str) -> Experiment:

@@ -137,9 +137,12 @@ def deaths_models(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
 
 def _deaths_models(spark: SparkSession, keyed: DataFrame, output_dir: str) -> DataFrame:
     exps = E.deaths_models(keyed)
+    try:
+        _save(M.tree_leaves(exps["tree"].fitted, exps["tree"].train), output_dir, "tree_leaves")
+    finally:
+        exps["tree"].frame.unpersist()
     _save(M.coefficients(exps["linear"].fitted), output_dir, "linear_coefficients")
     _save(M.coefficients(exps["ridge"].fitted), output_dir, "ridge_coefficients")
-    _save(M.tree_leaves(exps["tree"].fitted, exps["tree"].train), output_dir, "tree_leaves")
     _save(M.feature_importances(exps["forest"].fitted), output_dir, "feature_importances")
     table = None
     for name, exp in exps.items():

@@ -185,3 +185,19 @@ def test_comparison_jobs_hold_the_errors_of_every_model(spark, job, parts):
     for name in alone.keys() & table.keys():
         want = {(r.split, r.metric): r.value for r in alone[name](spark, SMALL).collect()}
         assert table[name] == pytest.approx(want, rel=1e-6, abs=1e-6)
+
+
+def test_leaves_are_read_from_the_persisted_features(spark, monkeypatch):
+    cached = []
+    leaves = M.tree_leaves
+
+    def noted(fitted, train):
+        plan = train._jdf.queryExecution().optimizedPlan().toString()
+        cached.append(plan[: plan.index("InMemoryRelation")].count("Join"))
+        return leaves(fitted, train)
+
+    monkeypatch.setattr(M, "tree_leaves", noted)
+    monkeypatch.setattr(E, "DEATHS_MODELS", [(name, M.tree if name == "forest" else make) for name, make in E.DEATHS_MODELS])
+    monkeypatch.setattr(M, "feature_importances", lambda fitted: spark.range(1))
+    queries.deaths_models_job(spark, SMALL)
+    assert cached == [0]
