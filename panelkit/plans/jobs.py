@@ -192,7 +192,7 @@ def apply_feed(spark: SparkSession, input_dir: str, table_path: str) -> DataFram
     with the same feed gives the same rows. Returns the newest version of each.
     """
     # The panel's versions are shuffled once, for its rows and for the quarantine.
-    versions = D.clean_versions(read_panel(spark, input_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    versions = D.clean_versions(read_panel(spark, input_dir), layout="key").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _apply_feed(spark, versions, input_dir, table_path)
     finally:
@@ -215,17 +215,16 @@ def _apply_feed(spark: SparkSession, versions: DataFrame, input_dir: str, table_
         gained = keyed.join(taken.select("location", "date"), ["location", "date"], "left_anti").select(*PANEL_COLUMNS)
         number = spark.read.parquet(panel_table).agg(F.max("batch_id")).first()[0] + 1
     write_batch(gained, panel_table, number)
-    new_days = spark.read.parquet(panel_table).where(F.col("batch_id") == number).select("location", "date")
-    write_batch(new_days, taken_path, number)
+    # A new table holds just the keyed rows, which are at hand; only an older one is read back.
+    added = keyed if taken is None else spark.read.parquet(panel_table).where(F.col("batch_id") == number)
+    write_batch(added.select("location", "date"), taken_path, number)
     updates, places = read_updates(spark, input_dir), read_places(spark, input_dir)
     wide = feed_rows(latest_values(updates), places, quarantine).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # Only the keys the feed touches are merged; their current rows are
-        # re-read from the table, so a rerun starts from the values in place.
-        current = read_newest(spark, panel_table, ["location", "date"]).select(*PANEL_COLUMNS)
-        touched = current.join(wide.select("location", "date"), ["location", "date"], "left_semi")
-        last = spark.read.parquet(panel_table).agg(F.max("batch_id")).first()[0]
-        write_batch(merge_feed(touched, wide), panel_table, last + 1)
+        # Only the keys the feed touches are merged; a rerun starts from the values in place.
+        current = keyed if taken is None else read_newest(spark, panel_table, ["location", "date"]).select(*PANEL_COLUMNS)
+        touched = current.join(wide.select("location", "date"), ["location", "date"], "left_semi").select(*PANEL_COLUMNS)
+        write_batch(merge_feed(touched, wide), panel_table, number + 1)
     finally:
         wide.unpersist()
     orphan_updates(updates, places).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/orphan_updates")

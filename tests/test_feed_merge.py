@@ -78,3 +78,38 @@ def test_latest_value_counts_each_message_once(spark):
     )
     (row,) = latest_values(feed).collect()
     assert (row.value, row.update_id, row.n_messages) == (2.0, 2, 2)
+
+
+def test_a_new_table_is_read_back_only_for_its_result(spark, scratch, monkeypatch):
+    from panelkit.plans.jobs import apply_feed
+    from panelkit.sources import sinks
+
+    # Made-up panel: a copy, a row without a date and a day with two versions.
+    panel = [
+        panel_row("Alder", D1, new_cases=5.0),
+        panel_row("Alder", D1, new_cases=5.0),
+        panel_row("Alder", None, new_cases=6.0),
+        panel_row("Birch", D1, new_cases=7.0),
+        panel_row("Birch", D1, new_cases=8.0),
+        panel_row("Birch", D2, new_cases=None),
+    ]
+    places = [(1, "AAA", "Alder", "region", "North", 10.0, None, None), (2, "BBB", "Birch", "city", None, 20.0, None, None)]
+    feed = [
+        (10, 1, D1, "new_cases", 50.0, T0, "s", None),
+        (11, 1, D3, "new_cases", 9.0, T0, "s", None),
+        (12, 2, D1, "new_cases", 99.0, T0, "s", None),
+    ]
+    for name, rows, schema in (
+        ("daily_panel", panel, PANEL_SCHEMA),
+        ("places", places, PLACES_SCHEMA),
+        ("indicator_updates", feed, UPDATES_SCHEMA),
+    ):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/in/{name}.parquet")
+    reads, read_newest = [], sinks.read_newest
+    monkeypatch.setattr(sinks, "read_newest", lambda *args: reads.append(args) or read_newest(*args))
+    first = apply_feed(spark, f"{scratch}/in", f"{scratch}/t").collect()
+    assert len(reads) == 1
+    want = {("Alder", D1): 50.0, ("Alder", None): 6.0, ("Alder", D3): 9.0, ("Birch", D2): 0.0}
+    assert {(r.location, r.date): r.new_cases for r in first} == want and len(first) == len(want)
+    again = apply_feed(spark, f"{scratch}/in", f"{scratch}/t").collect()
+    assert sorted(map(repr, again)) == sorted(map(repr, first))
