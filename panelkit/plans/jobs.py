@@ -243,11 +243,18 @@ def corrected_panel(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     from panelkit.sources.sinks import read_version, write_version
     from panelkit.sources.tables import read_places, read_updates
 
-    keyed_rows, quarantine = D.keyed_with_quarantine(read_panel(spark, input_dir))
+    raw = read_panel(spark, input_dir)
     updates, places = read_updates(spark, input_dir), read_places(spark, input_dir)
     _save(orphan_updates(updates, places), output_dir, "orphan_updates")
-    corrected = recompute_derived(apply_updates(keyed_rows, quarantine, latest_values(updates), places))
-    write_version(corrected, _out(output_dir, "panel"), order=("date", "location"))
+    # The merge needs the keyed rows and the quarantine: both come from these versions, made once.
+    versions = D.clean_versions(raw, layout="key").persist(StorageLevel.DISK_ONLY)
+    try:
+        keyed_rows, quarantine = D.keyed_with_quarantine(raw, layout="key")
+        corrected = recompute_derived(apply_updates(keyed_rows, quarantine, latest_values(updates), places))
+        # A version is one folder, so the series are written as they are, without another shuffle.
+        write_version(corrected, _out(output_dir, "panel"))
+    finally:
+        versions.unpersist()
     return read_version(spark, _out(output_dir, "panel"))
 
 

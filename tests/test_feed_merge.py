@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 from panelkit.operators.dedup import keyed_with_quarantine
 from panelkit.operators.updates import apply_updates, latest_values
@@ -80,10 +82,7 @@ def test_latest_value_counts_each_message_once(spark):
     assert (row.value, row.update_id, row.n_messages) == (2.0, 2, 2)
 
 
-def test_a_new_table_is_read_back_only_for_its_result(spark, scratch, monkeypatch):
-    from panelkit.plans.jobs import apply_feed
-    from panelkit.sources import sinks
-
+def write_odd_tables(spark, folder):
     # Made-up panel: a copy, a row without a date and a day with two versions.
     panel = [
         panel_row("Alder", D1, new_cases=5.0),
@@ -104,7 +103,14 @@ def test_a_new_table_is_read_back_only_for_its_result(spark, scratch, monkeypatc
         ("places", places, PLACES_SCHEMA),
         ("indicator_updates", feed, UPDATES_SCHEMA),
     ):
-        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/in/{name}.parquet")
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_a_new_table_is_read_back_only_for_its_result(spark, scratch, monkeypatch):
+    from panelkit.plans.jobs import apply_feed
+    from panelkit.sources import sinks
+
+    write_odd_tables(spark, f"{scratch}/in")
     reads, read_newest = [], sinks.read_newest
     monkeypatch.setattr(sinks, "read_newest", lambda *args: reads.append(args) or read_newest(*args))
     first = apply_feed(spark, f"{scratch}/in", f"{scratch}/t").collect()
@@ -113,3 +119,26 @@ def test_a_new_table_is_read_back_only_for_its_result(spark, scratch, monkeypatc
     assert {(r.location, r.date): r.new_cases for r in first} == want and len(first) == len(want)
     again = apply_feed(spark, f"{scratch}/in", f"{scratch}/t").collect()
     assert sorted(map(repr, again)) == sorted(map(repr, first))
+
+
+def test_corrected_panel_makes_its_versions_once(spark, scratch, monkeypatch):
+    from panelkit.plans.jobs import corrected_panel
+    from panelkit.sources import sinks
+
+    write_odd_tables(spark, f"{scratch}/in")
+    plans, write = [], sinks.write_partitioned
+
+    def watched(rows, *args):
+        with contextlib.redirect_stdout(io.StringIO()) as text:
+            rows.explain()
+        plans.append(text.getvalue())
+        return write(rows, *args)
+
+    monkeypatch.setattr(sinks, "write_partitioned", watched)
+    rows = corrected_panel(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    # The keyed rows and the quarantine both read the stored versions.
+    (plan,) = plans
+    assert plan.count("InMemoryTableScan") == 2
+    got = {(r.location, r.date): (r.new_cases, r.new_cases_smoothed) for r in rows}
+    alder = {("Alder", None): (6.0, 6.0), ("Alder", D1): (50.0, 28.0), ("Alder", D3): (9.0, 65.0 / 3)}
+    assert got == alder | {("Birch", D2): (0.0, 0.0)} and len(rows) == len(got)
