keyed_panel: one shuffle by day serves conflicts, table and quarantine

Symptom: Writing the keyed panel and its quarantine shuffled about ten times the size of the panel.
Evidence: Over 1.8 million rows, 528 MB were shuffled: the distinct rows by location to find conflicts, again by day for the write, and the whole panel was scanned and made distinct a second time for the quarantine.
Fix: Distinct rows are dealt out once, by ranges of date and location. That order finds conflicting versions and also suits a table stored by month. The versions are stored on disk for the run, and both tables are written from them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 995 -> 882 s, shuffle 6.71 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 3.63 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5034 -> 4176 s, shuffle 45.81 -> 28.03 GB, spill 19.82 -> 9.78 GB, read 11.94 -> 21.32 GB, longest task 45 -> 30 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 913 -> 936 s, shuffle 6.71 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 3.63 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -52,11 +52,14 @@ def clean_versions(raw: DataFrame, entity: str = "location", time: str = "date",
     """Clean rows, exact repeats once, with the number of different rows of their key as ``_n_versions``.
 
     ``layout`` says how they are partitioned: ``"series"`` by entity, for windows over its series;
-    ``"key"`` by (entity, time), for joins on the key.
+    ``"key"`` by (entity, time), for joins on the key; ``"days"`` by ranges of (time, entity), for
+    tables stored by month.
     """
     rows = clean_panel(raw).dropDuplicates()
     if layout == "series":
         rows = rows.repartition(entity)
+    elif layout == "days":
+        rows = rows.repartitionByRange(time, entity)
     return rows.withColumn("_n_versions", F.count(F.lit(1)).over(Window.partitionBy(entity, time)))
 
 

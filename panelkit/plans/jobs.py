@@ -325,9 +325,14 @@ def keyed(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write the keyed panel (partitioned by year and month) and its quarantine of
     location-days with conflicting versions; return the panel read back."""
     raw = read_panel(spark, input_dir)
-    keyed_rows, quarantine = D.keyed_with_quarantine(raw)
-    write_partitioned(with_year_month(keyed_rows), _out(output_dir, "keyed_panel"), order=("date", "location"))
-    _save(quarantine, output_dir, "quarantine")
+    # Both tables come from these versions, made once and already in the order of the table's months.
+    versions = D.clean_versions(raw, layout="days").persist(StorageLevel.DISK_ONLY)
+    try:
+        keyed_rows, quarantine = D.keyed_with_quarantine(raw, layout="days")
+        write_partitioned(with_year_month(keyed_rows), _out(output_dir, "keyed_panel"))
+        _save(quarantine, output_dir, "quarantine")
+    finally:
+        versions.unpersist()
     return spark.read.parquet(_out(output_dir, "keyed_panel")).select(*raw.columns)
 
 

@@ -82,6 +82,12 @@ def test_latest_value_counts_each_message_once(spark):
     assert (row.value, row.update_id, row.n_messages) == (2.0, 2, 2)
 
 
+def plan_text(df):
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
 def write_odd_tables(spark, folder):
     # Made-up panel: a copy, a row without a date and a day with two versions.
     panel = [
@@ -129,9 +135,7 @@ def test_corrected_panel_makes_its_versions_once(spark, scratch, monkeypatch):
     plans, write = [], sinks.write_partitioned
 
     def watched(rows, *args):
-        with contextlib.redirect_stdout(io.StringIO()) as text:
-            rows.explain()
-        plans.append(text.getvalue())
+        plans.append(plan_text(rows))
         return write(rows, *args)
 
     monkeypatch.setattr(sinks, "write_partitioned", watched)
@@ -142,3 +146,17 @@ def test_corrected_panel_makes_its_versions_once(spark, scratch, monkeypatch):
     got = {(r.location, r.date): (r.new_cases, r.new_cases_smoothed) for r in rows}
     alder = {("Alder", None): (6.0, 6.0), ("Alder", D1): (50.0, 28.0), ("Alder", D3): (9.0, 65.0 / 3)}
     assert got == alder | {("Birch", D2): (0.0, 0.0)} and len(rows) == len(got)
+
+
+def test_keyed_panel_and_quarantine_share_one_shuffle_by_day(spark, scratch, monkeypatch):
+    from panelkit.plans import jobs
+
+    write_odd_tables(spark, f"{scratch}/in")
+    plans, write, save = [], jobs.write_partitioned, jobs._save
+    monkeypatch.setattr(jobs, "write_partitioned", lambda rows, *args, **named: plans.append(plan_text(rows)) or write(rows, *args, **named))
+    monkeypatch.setattr(jobs, "_save", lambda rows, *args: plans.append(plan_text(rows)) or save(rows, *args))
+    rows = jobs.keyed(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    assert len(plans) == 2 and all("InMemoryTableScan" in p and "rangepartitioning(date" in p for p in plans)
+    got = {(r.location, r.date): r.new_cases for r in rows}
+    assert got == {("Alder", D1): 5.0, ("Alder", None): 6.0, ("Birch", D2): 0.0} and len(rows) == len(got)
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == [("Birch", D1, 2)]
